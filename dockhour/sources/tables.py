@@ -2,19 +2,19 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockhour import storage
+from dockhour.concurrency import run_together
 from dockhour.errors import MissingInputError, require_columns
 from dockhour.operators.cleaning import conform_schema, union_parts
 from dockhour.schemas import INPUT_TABLES, text_struct
 
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
-FOOTER_READERS = 8
 
 
 def scan_parquet(
@@ -54,11 +54,10 @@ def scan_monthly_parts(spark: SparkSession, folder: str, schema: StructType) ->
     parts = storage.matching_paths(spark, storage.child(folder, "*"))
     if not parts:
         raise MissingInputError(f"no monthly file was found in {folder}")
-    with ThreadPoolExecutor(FOOTER_READERS) as pool:
-        layouts = list(pool.map(lambda part: spark.read.parquet(part).schema, parts))
+    opened = run_together(spark, [partial(spark.read.parquet, part) for part in parts])
     parts_by_layout = defaultdict(list)
-    for part, layout in zip(parts, layouts):
-        parts_by_layout[layout].append(part)
+    for part, scan in zip(parts, opened):
+        parts_by_layout[scan.schema].append(part)
     scans = [
         spark.read.schema(layout).option("basePath", str(folder)).parquet(*alike)
         for layout, alike in parts_by_layout.items()
