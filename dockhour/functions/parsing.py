@@ -1,8 +1,8 @@
 """Tolerant readers for raw text. Whatever cannot be read becomes null; nothing raises."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import BooleanType, DataType, StringType, VariantType
 
 from dockhour.schemas import struct
 
@@ -49,15 +49,40 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def complete_json(text: Column, schema: DataType) -> Column:
-    """``text`` read against ``schema``; null unless it is exactly one complete JSON value.
+def parsed_once(**columns: Column) -> Column:
+    """Select costly ``columns`` so that each is computed once per row.
 
-    On its own, ``from_json`` salvages the start of a cut-off document and overlooks trailing
-    text. Inside an envelope, either fault keeps the parser from reaching the closing field.
+    Spark copies an ordinary column's expression into every later filter on it. It cannot do so
+    with the output of a generator, and this one yields exactly one row.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}')),
-        struct(document=schema, closed=BooleanType()),
-        {"allowSingleQuotes": "false"},
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
+def _enveloped_json(text: str, schema: DataType) -> Column:
+    """A struct of the ``document`` in ``text``, and a ``fault`` that is null if all of it fits.
+
+    On its own, ``from_json`` overlooks whatever follows the first value. In an envelope that must
+    be closed, trailing text is as much a fault as a document that was cut off.
+    """
+    return F.from_json(
+        F.concat(F.lit('{"document":'), F.col(text), F.lit(',"closed":true}')),
+        struct(document=schema, closed=BooleanType(), fault=StringType()),
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+    )
+
+
+def with_json_document(df: DataFrame, schema: DataType, text: str = "json_text") -> DataFrame:
+    """Replace ``text`` by the ``document`` that it holds; null unless it is one complete value.
+
+    One misshapen element makes ``from_json`` drop its whole list. The rare documents that do not
+    fit ``schema`` are therefore read again as a variant, where a misfit nulls only itself.
+    """
+    typed = df.select("*", parsed_once(typed=_enveloped_json(text, schema)))
+    fits = F.col("typed.closed") & F.col("typed.fault").isNull()
+    second_try = F.when(fits, None).otherwise(_enveloped_json(text, VariantType()))
+    loose = typed.select("*", parsed_once(loose=second_try))
+    is_json = F.col("loose.closed") & F.col("loose.fault").isNull()
+    document = F.when(fits, F.col("typed.document")).when(
+        is_json, F.col("loose.document").try_cast(schema)
     )
-    return F.when(envelope["closed"], envelope["document"])
+    return loose.withColumn("document", document).drop(text, "typed", "loose")

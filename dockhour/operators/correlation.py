@@ -15,63 +15,56 @@ SIGNAL_COLUMNS = (BIKES, DOCKS, OBS_COUNT, *WEATHER, *HISTORY)
 TIE_DECIMALS = 9
 MAX_BROADCAST_RANKS = 4_000_000
 
-Pair = tuple[int, int]
+# What the column with the first index contributes to its pair with the second.
+Operand = Callable[[Column, Column], Column]
+
+
+def _as_array(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(F.array(*[F.col(name).cast("double") for name in columns]).alias("values"))
+
+
+def _own_value(own: Column, partner: Column) -> Column:
+    return F.col("values")[own]
+
+
+def _rank_beside(own: Column, partner: Column) -> Column:
+    return F.col("ranks")[own][partner]
 
 
 def _correlate(
-    df: DataFrame, pairs: Sequence[Pair], operand: Callable[[int, int], Column]
+    rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], operand: Operand
 ) -> DataFrame:
-    """``a``, ``b``, ``n_pairs`` and Pearson's ``correlation`` for each pair of column indexes.
+    """``n_pairs`` and Pearson's ``correlation`` for each listed pair of column indexes.
 
-    ``operand(a, b)`` is what column ``a`` contributes to its pair with ``b``. Every pair is one
-    group of a streaming aggregate, so each task sends one row per pair to the shuffle.
+    Every pair is one group of a running aggregate, so a task sends one row per pair to the shuffle.
     """
-    points = [
-        F.struct(F.lit(index).alias("pair"), operand(a, b).alias("x"), operand(b, a).alias("y"))
-        for index, (a, b) in enumerate(pairs)
-    ]
-    long = df.select(F.inline(F.array(*points)))
-    complete = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    firsts, seconds = (F.lit(list(indexes)) for indexes in zip(*pairs))
+    a, b = F.col("a"), seconds[F.col("pair")]
+    paired = rows.select("*", F.posexplode(firsts).alias("pair", "a"))
+    points = paired.select("pair", operand(a, b).alias("x"), operand(b, a).alias("y"))
     # Rounding can leave a constant column with a tiny variance, so the extremes decide.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = complete.groupBy("pair").agg(
+    coefficient = F.try_divide(F.regr_sxy("x", "y"), F.sqrt(F.regr_sxy("x", "x") * F.regr_sxy("y", "y")))
+    measured = points.dropna().groupBy("pair").agg(
         F.count("*").alias("n_pairs"),
-        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias("r"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias("correlation"),
     )
-    listed = literal_table(
-        df.sparkSession, [(index, *pair) for index, pair in enumerate(pairs)], "pair int, a int, b int"
-    )
-    on_diagonal = (F.col("a") == F.col("b")) & F.col("r").isNotNull()
-    return listed.join(F.broadcast(measured), "pair", "left").select(
-        "a",
-        "b",
-        F.zeroifnull("n_pairs").alias("n_pairs"),
-        F.when(on_diagonal, 1.0).otherwise(F.col("r")).alias("correlation"),
-    )
-
+    names = [(pair, columns[first], columns[second]) for pair, (first, second) in enumerate(pairs)]
+    listed = literal_table(rows.sparkSession, names, "pair int, column_a string, column_b string")
+    return listed.join(F.broadcast(measured), "pair", "left").drop("pair").fillna(0, ["n_pairs"])
 
-def _name(columns: Sequence[str], index: Column) -> Column:
-    return F.get(F.lit(list(columns)), index)
 
-
-def _matrix(df: DataFrame, columns: Sequence[str], operand: Callable[[int, int], Column]) -> DataFrame:
+def _matrix(rows: DataFrame, columns: Sequence[str], operand: Operand) -> DataFrame:
     """Compute one triangle of the matrix and mirror it."""
-    triangle = _correlate(df, list(combinations_with_replacement(range(len(columns)), 2)), operand)
-    cells = triangle.withColumn(
-        "cell", F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a"))))
-    )
-    return cells.select(
-        _name(columns, F.col("cell")[0]).alias("column_a"),
-        _name(columns, F.col("cell")[1]).alias("column_b"),
-        "n_pairs",
-        "correlation",
-    )
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    mirrored = F.struct(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"))
+    cells = F.array_distinct(F.array(F.struct("column_a", "column_b"), mirrored))
+    return _correlate(rows, columns, pairs, operand).select(F.inline(cells), "n_pairs", "correlation")
 
 
 def pearson(df: DataFrame, columns: Sequence[str] = SIGNAL_COLUMNS) -> DataFrame:
     """Pearson's coefficient per ordered pair of ``columns``; null where one is constant."""
-    return _matrix(df, columns, lambda a, _: F.col(columns[a]).cast("double"))
+    return _matrix(_as_array(df, columns), columns, _own_value)
 
 
 def spearman(
@@ -83,20 +76,20 @@ def spearman(
 
     A value's rank depends on the partner column, whose nulls remove rows. So each distinct value
     gets one rank per partner, and the rows look these up: by broadcast for a column with few
-    enough distinct values, and by a shuffle join otherwise. No row is ever sorted.
+    enough distinct values, and by a shuffle join otherwise. Only distinct values are sorted.
     """
-    indexes = range(len(columns))
     rounded = [F.rint(F.col(name).cast("double") * 10.0**TIE_DECIMALS) for name in columns]
     rows = checkpoint(df.select([value.alias(f"value{i}") for i, value in enumerate(rounded)]))
     ranks = checkpoint(_ranks_per_partner(rows))
     n_distinct = dict(ranks.groupBy("series").count().collect())
-    for index in indexes:
+    for index in range(len(columns)):
         lookup = ranks.where(F.col("series") == index).select(
             F.col("value").alias(f"value{index}"), F.col("ranks").alias(f"ranks{index}")
         )
         is_small = n_distinct.get(index, 0) * len(columns) <= max_broadcast_ranks
         rows = rows.join(lookup.hint("broadcast" if is_small else "merge"), f"value{index}", "left")
-    return _matrix(rows, columns, lambda a, b: F.col(f"ranks{a}")[b])
+    ranked = rows.select(F.array(*[f"ranks{index}" for index in range(len(columns))]).alias("ranks"))
+    return _matrix(ranked, columns, _rank_beside)
 
 
 def _ranks_per_partner(rows: DataFrame) -> DataFrame:
@@ -116,6 +109,6 @@ def strongest_correlates(
     """The ``n`` of ``columns`` with the highest signed Pearson correlation with ``target``."""
     names = list(dict.fromkeys([*columns, target]))
     pairs = [(index, names.index(target)) for index in range(len(columns))]
-    measured = _correlate(df, pairs, lambda a, _: F.col(names[a]).cast("double"))
-    named = measured.select(_name(names, F.col("a")).alias("column_name"), "correlation")
+    measured = _correlate(_as_array(df, names), names, pairs, _own_value)
+    named = measured.select(F.col("column_a").alias("column_name"), "correlation")
     return top_ranked(named, [F.desc_nulls_last("correlation"), "column_name"], n)

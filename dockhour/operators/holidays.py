@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from dockhour.functions.holidays import easter_sunday
 
-FIRST_GREGORIAN_YEAR = 1583
-
 # Language codes that a calendar's file name may carry, in order of precedence.
 LANGUAGES = ("ca", "es", "en", "fr")
 
@@ -80,7 +78,6 @@ def holidays_by_rule(
     years: DataFrame, rules: Sequence[FixedHoliday | MovableHoliday] = PUBLIC_HOLIDAYS
 ) -> DataFrame:
     """List the holidays of each Gregorian ``year``. One that falls on a weekend does not move."""
-    gregorian = years.select("year").distinct().where(F.col("year") >= FIRST_GREGORIAN_YEAR)
     holidays = [
         F.struct(
             rule.date(F.col("year"), F.col("easter")).alias("date"),
@@ -89,7 +86,7 @@ def holidays_by_rule(
         )
         for rule in rules
     ]
-    return movable_feasts(gregorian).select(F.inline(F.array(*holidays)))
+    return movable_feasts(years).select(F.inline(F.array(*holidays)))
 
 
 def merge_holidays(holidays: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ class ExactSampler:
         self._df, self._order, self._max_boundary_rows = df, order, max_boundary_rows
         self._stratum = F.lit(None).cast("int") if stratum is None else stratum
         self._histograms = defaultdict(dict)
-        for member, prefix, count in df.groupBy(self._stratum, order.prefix(BITS_PER_PASS)).count().collect():
+        buckets = df.groupBy(self._stratum, order.prefix(BITS_PER_PASS)).count()
+        for member, prefix, count in buckets.collect():
             self._histograms[member][prefix] = count
 
     def available(self, member: Hashable = None) -> int:
@@ -108,36 +109,16 @@ def sample_rows(df: DataFrame, n: int, keys: Sequence[str] = KEY, seed: int = SE
     return df.where(ExactSampler(df, HashOrder.seeded(keys, seed)).first(n))
 
 
-def _one_row_per_sample(df: DataFrame, drawn: Mapping[int, Column]) -> DataFrame:
-    sizes = F.array_compact(F.array(*[F.when(is_drawn, size) for size, is_drawn in drawn.items()]))
-    return df.where(reduce(or_, drawn.values())).select(F.explode(sizes).alias("sample_size"), "*")
-
-
-def sample_sizes(
-    df: DataFrame, sizes: Sequence[int], keys: Sequence[str] = KEY, seed: int = SEED
-) -> DataFrame:
-    """Several uniform samples, told apart by ``sample_size``. Larger ones contain the smaller."""
-    sampler = ExactSampler(df, HashOrder.seeded(keys, seed))
-    return _one_row_per_sample(df, {size: sampler.first(size) for size in sizes})
-
-
 def sample_stratified(
-    df: DataFrame,
-    flag_column: str,
-    quotas: Mapping[int, int],
-    keys: Sequence[str] = KEY,
-    seed: int = SEED,
+    df: DataFrame, flag_column: str, n: int, quota: int, keys: Sequence[str] = KEY, seed: int = SEED
 ) -> DataFrame:
-    """Samples in which flagged rows get a fixed quota. ``quotas`` maps each size to its quota.
+    """A sample of ``n`` rows, of which ``quota`` are drawn from those whose flag is 1.
 
-    If flagged rows run short, other rows make up the difference, but not the other way round.
+    If flagged rows run short, other rows make up the difference, but not the other way around.
     """
     sampler = ExactSampler(df, HashOrder.seeded(keys, seed), flag(F.col(flag_column) == 1))
-    drawn = {}
-    for size, quota in quotas.items():
-        n_flagged = min(quota, size, sampler.available(1))
-        drawn[size] = sampler.first(n_flagged, 1) | sampler.first(size - n_flagged, 0)
-    return _one_row_per_sample(df, drawn)
+    n_flagged = min(quota, n, sampler.available(1))
+    return df.where(sampler.first(n_flagged, 1) | sampler.first(n - n_flagged, 0))
 
 
 def sample_by_key_hash(
@@ -152,9 +133,9 @@ def sample_by_key_hash(
     Any other tool can repeat this choice. Adds ``key_hash``, and ``in_preview`` for the first
     ``preview_sizes`` rows.
     """
-    hashed = df.withColumn("key_hash", F.md5(F.concat_ws("|", *[F.col(key).cast("string") for key in keys])))
+    key_text = F.concat_ws("|", *[F.col(key).cast("string") for key in keys])
     number = F.conv(F.substring("key_hash", 1, HASH_BITS // 4), 16, 10).cast("long")
-    hashed = checkpoint(hashed.withColumn("_number", number))
+    hashed = checkpoint(df.withColumn("key_hash", F.md5(key_text)).withColumn("_number", number))
     sampler = ExactSampler(hashed, HashOrder(F.col("_number"), ["key_hash", *keys]), F.col(by))
 
     def among_first(limits: Mapping[Hashable, int]) -> Column:

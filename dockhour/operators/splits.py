@@ -70,11 +70,23 @@ def split_at_quantile(df: DataFrame, rule: str, share: float = TRAIN_SHARE) -> D
     return split_at_time(df, quantile_cuts(df, share)[rule])
 
 
+def number_and_split(df: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
+    """Add each row's ``position`` by hour and station, and train on exactly the first ``share``."""
+    numbered, n_rows = number_rows(df, [HOUR, STATION])
+    n_train = math.floor(_share_of(n_rows, share))
+    return numbered.withColumn("split", _side(F.col("position") <= n_train))
+
+
 def split_at_position(df: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
-    """Train on exactly the first ``share`` of the rows by hour and station; adds ``position``."""
+    """Split as ``number_and_split`` does, sorting only the keys of a wide table."""
     require_columns(df, KEY)
-    numbered, n_rows = number_rows(df, [HOUR, STATION])
-    return numbered.withColumn("split", _side(F.col("position") <= math.floor(_share_of(n_rows, share))))
+    training_keys, _ = sides(number_and_split(df.select(*KEY), share))
+    last = training_keys.orderBy(F.desc("position")).first()
+    if last is None:
+        return df.withColumn("split", F.lit(TEST))
+    hour, last_hour = F.col(HOUR), wall_clock(last[HOUR])
+    trains = (hour < last_hour) | ((hour == last_hour) & (F.col(STATION) <= last[STATION]))
+    return df.withColumn("split", _side(trains))
 
 
 def split_at_random(

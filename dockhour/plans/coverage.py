@@ -64,6 +64,11 @@ def station_row_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFram
     return coverage.station_row_quantiles(_hours_per_station(spark, data_dir))
 
 
+def station_row_quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the exact, interpolated quartiles of the hours of history per station."""
+    return coverage.station_row_quantiles(_hours_per_station(spark, data_dir), exact=True)
+
+
 def station_first_seen_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count stations by the year in which they first report."""
     return coverage.first_seen_cohorts(Inputs(spark, data_dir).station_hours_in_period())

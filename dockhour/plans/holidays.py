@@ -11,13 +11,15 @@ from dockhour.plans.inputs import Inputs
 from dockhour.schemas import HOUR
 from dockhour.sources.calendars import calendar_events
 from dockhour.sources.sinks import Outputs
-from dockhour.storage import checkpoint
+
+FIRST_GREGORIAN_YEAR = 1583
 
 
 def years_to_cover(hours: DataFrame) -> DataFrame:
-    """The years of the valid period, and any other year that an hourly row falls in."""
+    """The years of the valid period, and any other Gregorian year that an hourly row falls in."""
     fixed = literal_table(hours.sparkSession, zip(VALID_PERIOD.years), "year int")
-    return hours.select(F.year(HOUR).alias("year")).union(fixed)
+    seen = hours.select(F.year(HOUR).alias("year")).where(F.col("year") >= FIRST_GREGORIAN_YEAR)
+    return seen.union(fixed).distinct()
 
 
 def holiday_ics_by_language(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,9 +34,8 @@ def holiday_ics_by_language(spark: SparkSession, data_dir: str, out_dir: str | N
 def holiday_ics_by_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the iCalendar files into one regional holiday list, with names as they are written."""
     events = calendar_events(Inputs(spark, data_dir).table("calendar_files"), "ics")
-    listed = checkpoint(holidays.holidays_by_scope(events))
-    Outputs(spark, out_dir).csv("regional_holidays", listed, order=["date", "name"])
-    return listed
+    listed = holidays.holidays_by_scope(events)
+    return Outputs(spark, out_dir).csv("regional_holidays", listed, order=["date", "name"])
 
 
 def holiday_calendar_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,6 +46,11 @@ def holiday_calendar_build(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored
 
 
+def movable_feast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List Easter and the feasts that move with it for every year of the telemetry."""
+    return holidays.movable_feasts(years_to_cover(Inputs(spark, data_dir).hours()))
+
+
 def holiday_calendar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the range, years and repeated dates of the hand-kept holiday list."""
     return calendar_summary(Inputs(spark, data_dir).holidays())

@@ -6,22 +6,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhour import storage
+from dockhour.errors import MissingInputError
 from dockhour.operators.catalogue import filter_codes, search_values
 from dockhour.operators.cleaning import union_parts
 from dockhour.operators.quality import readings_summary
 from dockhour.operators.stations import check_against_capacity, station_directory
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import HOUR, SOURCE_MONTH
-from dockhour.sources import snapshots, status_csv, weather
+from dockhour.sources import landing, snapshots, status_csv, weather
 from dockhour.sources.sensors import sensor_readings
 from dockhour.sources.sinks import Outputs
 from dockhour.sources.upsert import UpsertTable
-from dockhour.storage import cached
 
 # The sensor sites that serve the city.
 CITY_SITES = ("X2", "X4", "X8", "D5")
 
 
+def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pack folders of small raw files into the input tables that the ingest jobs read.
+
+    The folders are ``status_files``, ``feed_snapshots``, ``calendar_files``,
+    ``weather_responses/<place>`` and ``sensor_responses/<site>``; absent ones are left out.
+    Returns the number of files per table.
+    """
+    out, counts = Outputs(spark, out_dir), []
+    for name in landing.LANDED_TABLES:
+        if storage.exists(spark, folder := storage.child(data_dir, name)):
+            stored = out.table(f"{name}.parquet", landing.read_landed(spark, folder, name))
+            counts.append(stored.agg(F.lit(name).alias("table"), F.count("*").alias("n_files")))
+    if not counts:
+        raise MissingInputError(f"no folder of landed files was found in {data_dir}")
+    return union_parts(counts)
+
+
 def _replace_files(out: Outputs, name: str, rows: DataFrame, files: DataFrame) -> DataFrame:
     """Store ``rows`` in place of whatever the table holds for ``files``, and return the table."""
     month = status_csv.file_month(F.col("file_name"))
@@ -37,7 +55,7 @@ def _replace_files(out: Outputs, name: str, rows: DataFrame, files: DataFrame) -
 
 def publish_silver(lines: DataFrame, out: Outputs) -> DataFrame:
     """Merge the lines of some status files into the silver table and its manifest."""
-    with cached(status_csv.tally_lines(lines)) as tally:
+    with storage.cached(status_csv.tally_lines(lines)) as tally:
         manifest = status_csv.ingest_manifest(tally)
         files = manifest.select("file_name")
         silver = _replace_files(out, "silver_hourly", status_csv.accepted_hours(tally), files)
@@ -55,6 +73,11 @@ def status_csv_to_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish_silver(status_csv.status_lines(files), Outputs(spark, out_dir))
 
 
+def status_folder_to_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the same silver table straight from a folder of CSV exports, however large each is."""
+    return publish_silver(status_csv.read_status_csv(spark, data_dir), Outputs(spark, out_dir))
+
+
 def status_csv_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log whether each status file can be processed, and how many of its lines are usable."""
     lines = status_csv.status_lines(Inputs(spark, data_dir).documents("status_files"))
@@ -74,7 +97,7 @@ def _timed_snapshots(spark: SparkSession, data_dir: str, kind: str) -> DataFrame
 def snapshot_status_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten live-feed status snapshots into a bronze table, and name the unreadable files."""
     out = Outputs(spark, out_dir)
-    with cached(_timed_snapshots(spark, data_dir, "status")) as parsed:
+    with storage.cached(_timed_snapshots(spark, data_dir, "status")) as parsed:
         out.csv("unreadable_status_snapshots", snapshots.unreadable_snapshots(parsed))
         return out.table("bronze_snapshots", snapshots.snapshot_stations(parsed, "status").drop("fetch"))
 
@@ -82,7 +105,7 @@ def snapshot_status_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
 def snapshot_station_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each station's latest name, place and capacity, and name the unreadable files."""
     out = Outputs(spark, out_dir)
-    with cached(_timed_snapshots(spark, data_dir, "information")) as parsed:
+    with storage.cached(_timed_snapshots(spark, data_dir, "information")) as parsed:
         out.csv("unreadable_information_snapshots", snapshots.unreadable_snapshots(parsed))
         listings = snapshots.snapshot_stations(parsed, "information")
         return out.table("station_directory", station_directory(listings))
@@ -94,18 +117,31 @@ def snapshot_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_against_capacity(_listed_stations(files, "status"), _listed_stations(files, "information"))
 
 
+def snapshot_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every fetch of the live feed with the source that answered and those that failed."""
+    return snapshots.fetch_attempts(Inputs(spark, data_dir).table("feed_snapshots"))
+
+
 def weather_json_to_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a weather archive's answers as rows by year, and report the answers that failed."""
     out = Outputs(spark, out_dir)
-    with cached(weather.parse_weather(Inputs(spark, data_dir).documents("weather_responses"))) as parsed:
+    responses = Inputs(spark, data_dir).documents("weather_responses")
+    with storage.cached(weather.parse_weather(responses)) as parsed:
         out.csv("weather_errors", weather.weather_errors(parsed))
         rows = weather.weather_rows(parsed).withColumn("year", F.year(HOUR))
         return out.table("weather_hourly", rows, part="year").drop("year")
 
 
+def weather_area_hourly(spark: SparkSession, data_dir: str, grid_cell: str | None = None) -> DataFrame:
+    """Reduce the archive's overlapping answers to one row per hour, for one place or over all."""
+    responses = Inputs(spark, data_dir).documents("weather_responses")
+    return weather.area_weather(weather.weather_rows(weather.parse_weather(responses)), grid_cell)
+
+
 def sensor_json_to_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the validated sensor readings as a long table, ordered by site, variable and time."""
-    with cached(sensor_readings(Inputs(spark, data_dir).documents("sensor_responses"))) as readings:
+    responses = Inputs(spark, data_dir).documents("sensor_responses")
+    with storage.cached(sensor_readings(responses)) as readings:
         # Sorting by response as well lets the copies of a repeated answer go to several tasks.
         ordered = readings.orderBy("codi_estacio", "codi_variable", "data", "response_id")
         return Outputs(spark, out_dir).table("sensor_readings", ordered.drop("response_id"))

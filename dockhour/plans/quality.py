@@ -54,6 +54,11 @@ def sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.count_faults(rows, quality.value_faults() | quality.capacity_faults())
 
 
+def holiday_row_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the hourly rows in total, on any holiday and per holiday scope."""
+    return quality.holiday_totals(_hours_with_holidays(Inputs(spark, data_dir)))
+
+
 def top_holiday_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the commonest holiday scope values among the hourly rows, to spot odd spellings."""
     return quality.commonest_scopes(_hours_with_holidays(Inputs(spark, data_dir)))

@@ -1,46 +1,69 @@
 """Jobs that draw samples and split the hourly rows for training."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhour.functions.clock import wall_clock
 from dockhour.functions.holidays import SCOPE_FLAGS
 from dockhour.operators import sampling, splits
-from dockhour.operators.enrich import calendar_features, join_holiday_scopes
+from dockhour.operators.cleaning import drop_incomplete, union_parts
+from dockhour.operators.enrich import calendar_features, join_holiday_scopes, join_weather
 from dockhour.operators.quality import holiday_totals
 from dockhour.operators.splits import TEST, TRAIN
 from dockhour.plans.gold import SPREADSHEET_ROWS
 from dockhour.plans.inputs import Inputs
-from dockhour.schemas import KEY, ROW_ID, SOURCE_MONTH, STATION
+from dockhour.schemas import BIKES, KEY, ROW_ID, SOURCE_MONTH, STATION
 from dockhour.sources.sinks import Outputs
 
 ANALYSIS_ROWS = 1_000_000
+SCATTER_ROWS = 80_000
 PLOT_ROWS = 5_000
 HOLIDAY_QUOTAS = {ANALYSIS_ROWS: 300_000, PLOT_ROWS: 1_500}
 REPEATABLE_ROWS = {TRAIN: 3_000_000, TEST: 1_000_000}
 PREVIEW_ROWS = {TRAIN: 3_000, TEST: 1_000}
 
 
+def _labelled(samples: Mapping[int, DataFrame]) -> DataFrame:
+    return union_parts(
+        sample.select(F.lit(size).alias("sample_size"), "*") for size, sample in samples.items()
+    )
+
+
 def sample_uniform(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Draw uniform samples of exact size for analysis, spreadsheets and plots."""
+    """Draw uniform samples of exact size for analysis, spreadsheets and plots.
+
+    Only the largest is drawn from the whole table; the others are drawn from it.
+    """
     hours, out = Inputs(spark, data_dir).hours(), Outputs(spark, out_dir)
-    samples = sampling.sample_sizes(hours, [ANALYSIS_ROWS, SPREADSHEET_ROWS, PLOT_ROWS], [ROW_ID])
-    stored = out.table("uniform_samples", samples, part="sample_size")
-    out.csv("uniform_sample", stored.where(F.col("sample_size") == SPREADSHEET_ROWS).select(hours.columns))
-    return stored
+    largest = out.table("analysis_sample", sampling.sample_rows(hours, ANALYSIS_ROWS, [ROW_ID]))
+    smaller = {n: sampling.sample_rows(largest, n, [ROW_ID]) for n in (SPREADSHEET_ROWS, PLOT_ROWS)}
+    out.csv("spreadsheet_sample", smaller[SPREADSHEET_ROWS])
+    return _labelled({ANALYSIS_ROWS: largest} | smaller)
 
 
 def sample_stratified_holidays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Draw samples of exact size in which the rare holiday hours get a fixed quota."""
+    """Draw a sample, and from it a preview, in which the rare holiday hours get a fixed quota."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
     hours = inputs.hours()
     flagged = join_holiday_scopes(calendar_features(hours), inputs.holidays())
-    flagged = flagged.select(*hours.columns, "holiday_any", *SCOPE_FLAGS)
-    samples = sampling.sample_stratified(flagged, "holiday_any", HOLIDAY_QUOTAS, [ROW_ID])
+    pool, samples = flagged.select(*hours.columns, "holiday_any", *SCOPE_FLAGS), {}
     shuffled = [F.xxhash64(F.lit("shuffle"), ROW_ID)]
-    stored = out.table("stratified_samples", samples, order=shuffled, part="sample_size")
-    out.csv("stratified_samples_report", holiday_totals(stored, by=["sample_size"]))
-    return stored.drop(*SCOPE_FLAGS)
+    for size, quota in HOLIDAY_QUOTAS.items():
+        drawn = sampling.sample_stratified(pool, "holiday_any", size, quota, [ROW_ID])
+        pool = samples[size] = out.table(f"stratified_sample_{size}", drawn, order=shuffled)
+    both = _labelled(samples)
+    out.csv("stratified_samples_report", holiday_totals(both, by=["sample_size"]))
+    return both.drop(*SCOPE_FLAGS)
+
+
+def sample_for_weather_scatter(spark: SparkSession, data_dir: str, n_rows: int = SCATTER_ROWS) -> DataFrame:
+    """Draw the points for scatter plots of availability against temperature, rain and wind."""
+    inputs = Inputs(spark, data_dir)
+    drawn = sampling.sample_rows(drop_incomplete(inputs.hours_in_period(), [BIKES]), n_rows, [ROW_ID])
+    points = join_weather(drawn, inputs.weather())
+    return points.select(ROW_ID, BIKES, "temperature_2m", "precipitation", "wind_speed_10m")
 
 
 def sample_train_test_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +82,7 @@ def split_at_time_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split station-hours exactly 80/20 by their position in time and station order."""
-    return splits.split_at_position(Inputs(spark, data_dir).panel().select(*KEY))
+    return splits.number_and_split(Inputs(spark, data_dir).panel().select(*KEY))
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:

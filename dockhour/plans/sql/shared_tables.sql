@@ -2,7 +2,7 @@
 WITH
 hours AS (
     SELECT row_id, source_month, station_id, time_hour,
-           nullif(COLUMNS('_mean$'), 'NaN'::DOUBLE), obs_count
+           CASE WHEN NOT isnan(COLUMNS('_mean$')) THEN COLUMNS('_mean$') END, obs_count
     FROM station_hours
 ),
 keyed_hours AS (
@@ -64,7 +64,9 @@ time_cuts AS (
           FROM panel)
 ),
 weather AS (
-    SELECT time_hour, nullif(COLUMNS(* EXCLUDE (row_id, time_hour)), 'NaN'::DOUBLE)
+    SELECT time_hour,
+           CASE WHEN NOT isnan(COLUMNS(* EXCLUDE (row_id, time_hour)))
+                THEN COLUMNS(* EXCLUDE (row_id, time_hour)) END
     FROM weather_hours
     QUALIFY row_number() OVER (PARTITION BY time_hour ORDER BY row_id) = 1
 ),
@@ -171,12 +173,29 @@ feed_elements AS (
                                 ['kind', 'stem']) AS parts
           FROM feed_snapshots)
 ),
+archive_arrays AS (
+    SELECT response_id, grid_cell,
+           unnest(from_json(try_cast(json_text AS JSON) -> 'hourly', '{
+               "time": ["VARCHAR"], "temperature_2m": ["DOUBLE"],
+               "relative_humidity_2m": ["DOUBLE"], "precipitation": ["DOUBLE"],
+               "wind_speed_10m": ["DOUBLE"], "pressure_msl": ["DOUBLE"]}'))
+    FROM weather_responses
+),
+archive_rows AS (
+    SELECT response_id, position, grid_cell, try_strptime(time, '%Y-%m-%dT%H:%M') AS time,
+           date_trunc('hour', try_strptime(time, '%Y-%m-%dT%H:%M')) AS time_hour,
+           temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m, pressure_msl
+    FROM (SELECT response_id, grid_cell, generate_subscripts(time, 1)::INT AS position,
+                 unnest(COLUMNS(* EXCLUDE (response_id, grid_cell)))
+          FROM archive_arrays)
+    WHERE position IS NOT NULL
+),
 readings AS (
-    SELECT codi_estacio, try_cast(variable ->> 'codi' AS BIGINT) AS codi_variable,
+    SELECT codi_estacio, codi_variable,
            try_strptime(reading ->> 'data', '%Y-%m-%dT%H:%MZ') AS data,
            try_cast(reading ->> 'valor' AS DOUBLE) AS valor,
            reading ->> 'estat' AS codi_estat, reading ->> 'baseHoraria' AS codi_base
-    FROM (SELECT codi_estacio, json_object('codi', variable -> 'codi') AS variable,
+    FROM (SELECT codi_estacio, try_cast(variable ->> 'codi' AS BIGINT) AS codi_variable,
                  unnest(json_extract(variable, '$.lectures[*]')) AS reading
           FROM (SELECT codi_estacio,
                        unnest(json_extract(try_cast(json_text AS JSON), '$[*]')) AS variable

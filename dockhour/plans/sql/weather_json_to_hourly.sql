@@ -1,17 +1 @@
-WITH arrays AS (
-    SELECT response_id, grid_cell,
-           unnest(from_json(try_cast(json_text AS JSON) -> 'hourly', '{
-               "time": ["VARCHAR"], "temperature_2m": ["DOUBLE"], "relative_humidity_2m": ["DOUBLE"],
-               "precipitation": ["DOUBLE"], "wind_speed_10m": ["DOUBLE"], "pressure_msl": ["DOUBLE"]}'))
-    FROM weather_responses
-),
-steps AS (
-    SELECT response_id, grid_cell, generate_subscripts(time, 1)::INT AS position,
-           unnest(COLUMNS(* EXCLUDE (response_id, grid_cell)))
-    FROM arrays
-)
-SELECT response_id, position, grid_cell, try_strptime(time, '%Y-%m-%dT%H:%M') AS time,
-       date_trunc('hour', try_strptime(time, '%Y-%m-%dT%H:%M')) AS time_hour,
-       temperature_2m, relative_humidity_2m, precipitation, wind_speed_10m, pressure_msl
-FROM steps
-WHERE position IS NOT NULL
+SELECT * FROM archive_rows

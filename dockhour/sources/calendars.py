@@ -13,7 +13,7 @@ _EVENT = r"(?md)^BEGIN:VEVENT((?:\n(?!(?:BEGIN|END):VEVENT$).*+)*+)\nEND:VEVENT$
 
 def _unfolded(text: Column) -> Column:
     """The text with one line feed between non-empty lines, and continued lines joined."""
-    lines = F.regexp_replace(F.ltrim(text, F.lit("﻿")), r"[\r\n]+", "\n")
+    lines = F.regexp_replace(F.ltrim(text, F.lit("\ufeff")), r"[\r\n]+", "\n")
     return F.regexp_replace(lines, r"\n[ \t]", "")
 
 

@@ -6,17 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhour import storage
+from dockhour.operators.cleaning import conform_schema
+from dockhour.schemas import INPUT_TABLES
 
-
-def _landed(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
-    for path in paths:
-        storage.require_path(spark, path, "an input")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load([str(path) for path in paths])
+# The input tables that hold one raw file per row, and the files that belong in each.
+LANDED_TABLES = {
+    "status_files": "*.csv",
+    "feed_snapshots": "*.json",
+    "calendar_files": "*",
+    "weather_responses": "*.json",
+    "sensor_responses": "*.json",
+}
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1).alias("file_name")
+def _files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
+    for path in paths:
+        storage.require_path(spark, path, "the input")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.load([str(path) for path in paths], format="binaryFile")
 
 
 def decoded(content: Column) -> Column:
@@ -24,31 +31,32 @@ def decoded(content: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(content.cast("string")), F.decode(content, "ISO-8859-1"))
 
 
-def landed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved live-feed answers in the shape of the ``feed_snapshots`` table."""
-    files = _landed(spark, [folder], "*.json")
-    return files.select(_file_name(), decoded(F.col("content")).alias("json_text"))
-
-
-def landed_calendars(spark: SparkSession, folder: str) -> DataFrame:
-    """Calendar files in the shape of the ``calendar_files`` table."""
-    return _landed(spark, [folder]).select(_file_name(), F.col("content").alias("ics_bytes"))
-
-
-def landed_responses(spark: SparkSession, folder: str, subject: str) -> DataFrame:
-    """Service answers saved as ``<folder>/<place or site>/<any name>.json``.
+def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The files below ``folder`` in the shape of one of the ``LANDED_TABLES``.
 
-    An answer does not say what was asked for, so the column ``subject`` comes from its folder.
+    A service's answer does not say what was asked for, so the place or site is the name of the
+    file's own folder, and the year is the first in the file's name. Spark does not list files
+    that are empty or whose name starts with an underscore.
     """
-    return _landed(spark, [folder], "*.json").select(
-        F.xxhash64(F.substring_index("path", "/", -2)).alias("response_id"),
-        F.element_at(F.split("path", "/"), -2).alias(subject),
-        decoded(F.col("content")).alias("json_text"),
+    file_name, subject = (F.element_at(F.split("path", "/"), index) for index in (-1, -2))
+    text = decoded(F.col("content"))
+    described = _files(spark, [folder], LANDED_TABLES[table]).withColumns(
+        {
+            "file_name": file_name,
+            "response_id": F.xxhash64(subject, file_name),
+            "grid_cell": subject,
+            "codi_estacio": subject,
+            "request_year": F.regexp_extract(file_name, r"\d{4}", 0),
+            "csv_text": text,
+            "json_text": text,
+            "ics_bytes": F.col("content"),
+        }
     )
+    return conform_schema(described, INPUT_TABLES[table])
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A stamp that changes when a file below ``paths`` does. It reads listings, not content."""
     file_stamp = F.xxhash64("path", "length", "modificationTime")
-    n_files, stamp = _landed(spark, paths).agg(F.count("*"), F.bit_xor(file_stamp)).first()
+    n_files, stamp = _files(spark, paths).agg(F.count("*"), F.bit_xor(file_stamp)).first()
     return f"{n_files}:{stamp}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from dockhour.functions.parsing import complete_json, finite_number, iso_minute, whole_number
+from dockhour.functions.parsing import finite_number, iso_minute, parsed_once, whole_number, with_json_document
 from dockhour.operators.catalogue import filter_codes
 from dockhour.operators.cleaning import drop_incomplete
 from dockhour.schemas import struct, text_struct
@@ -28,9 +28,8 @@ ANSWER_SCHEMA = ArrayType(
 
 def flatten_sensor_answers(responses: DataFrame) -> DataFrame:
     """One row per reading, with time and value still as text. Unreadable answers give none."""
-    variables = responses.select(
-        "response_id", "codi_estacio", F.inline(complete_json(F.col("json_text"), ANSWER_SCHEMA))
-    )
+    answers = with_json_document(responses, ANSWER_SCHEMA)
+    variables = answers.select("response_id", "codi_estacio", F.inline("document"))
     coded = variables.withColumn("codi_variable", whole_number(F.col("codi")))
     return coded.select("response_id", "codi_estacio", "codi_variable", F.inline("lectures"))
 
@@ -42,8 +41,7 @@ def clean_sensor_readings(raw: DataFrame, names: Mapping[int, str] = VARIABLE_NA
         "response_id",
         "codi_estacio",
         "codi_variable",
-        iso_minute(F.col("data"), suffix="Z").alias("data"),
-        finite_number(F.col("valor")).alias("valor"),
+        parsed_once(data=iso_minute(F.col("data"), "Z"), valor=finite_number(F.col("valor"))),
         F.col("estat").alias("codi_estat"),
         F.col("baseHoraria").alias("codi_base"),
         F.coalesce(*named, F.lit("UNKNOWN")).alias("nom_variable"),

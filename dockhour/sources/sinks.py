@@ -72,8 +72,10 @@ class Outputs:
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
     def csv(self, name: str, df: DataFrame, order: Order = ()) -> DataFrame:
-        """Write a report or export as CSV and return it as stored. Empty text reads as null."""
+        """Write a report or export as CSV and return it as stored."""
         path = self.path(f"{name}.csv")
         write_csv(df, path, order)
         log.info("wrote %s", path)
-        return self.spark.read.options(**CSV_DIALECT).csv(path, df.schema, multiLine=True)
+        # With a null marker that never occurs, Spark tells quoted empty text from a missing value.
+        reader = self.spark.read.options(**CSV_DIALECT, multiLine=True, nullValue="\0")
+        return reader.csv(path, df.schema)

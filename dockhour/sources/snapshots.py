@@ -1,14 +1,14 @@
 """Saved answers of the live feed, in the General Bikeshare Feed Specification's layout.
 
 A file is named ``station_<kind>_<source>_<yyyyMMddTHHmmssZ>.json``. Source and time together
-identify the fetch that the status file and the information file share.
+identify the fetch, which also leaves a ``_meta_`` file that names the sources that failed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from dockhour.functions.parsing import complete_json, finite_number, whole_number
+from dockhour.functions.parsing import finite_number, whole_number, with_json_document
 from dockhour.schemas import struct, text_struct
 
 _FETCH = r"(?s)^(.+)_((?!0000)\d{8}T\d{6})Z\z"
@@ -40,28 +40,45 @@ STATION_FIELDS = {
 }
 
 
+def _parse(files: DataFrame, prefix: str, schema: DataType) -> DataFrame:
+    """The ``document`` of each file with ``prefix``, and what its name says about the fetch."""
+    name = F.col("file_name")
+    documents = with_json_document(files.where(name.startswith(prefix) & name.endswith(".json")), schema)
+    fetch = F.regexp_extract(name, rf"(?s)^{prefix}(.*)\.json\z", 1)
+    stamp = F.regexp_replace(F.regexp_extract(fetch, _FETCH, 2), _COMPACT_TIME, "$1-$2-$3 $4:$5:$6")
+    return documents.withColumns(
+        {
+            "fetch": fetch,
+            "source": F.regexp_extract(fetch, _FETCH, 1),
+            "fetched_at": stamp.try_cast("timestamp_ntz"),
+        }
+    )
+
+
 def parse_snapshots(files: DataFrame, kind: str) -> DataFrame:
     """One row per file of ``kind``, with its fetch and its ``stations``; null if unreadable."""
-    prefix = f"station_{kind}_"
     stations = ArrayType(text_struct(*STATION_FIELDS[kind]))
     schema = struct(last_updated=StringType(), data=struct(stations=stations))
-    name = F.col("file_name")
-    documents = files.where(name.startswith(prefix) & name.endswith(".json")).select(
-        name,
-        F.regexp_extract(name, rf"(?s)^{prefix}(.*)\.json\z", 1).alias("fetch"),
-        complete_json(F.col("json_text"), schema).alias("document"),
-    )
-    stamp = F.regexp_replace(F.regexp_extract("fetch", _FETCH, 2), _COMPACT_TIME, "$1-$2-$3 $4:$5:$6")
-    return documents.select(
-        name,
+    return _parse(files, f"station_{kind}_", schema).select(
+        "file_name",
         "fetch",
-        F.regexp_extract("fetch", _FETCH, 1).alias("source"),
-        stamp.try_cast("timestamp_ntz").alias("fetched_at"),
+        "source",
+        "fetched_at",
         whole_number(F.col("document.last_updated")).alias("last_updated"),
         F.col("document.data.stations").alias("stations"),
     )
 
 
+def fetch_attempts(files: DataFrame) -> DataFrame:
+    """One row per fetch and source that failed before ``source`` answered, with its ``error``.
+
+    A fetch that succeeded at once has one row with neither.
+    """
+    notes = _parse(files, "_meta_", struct(errors=MapType(StringType(), StringType())))
+    failures = F.explode_outer("document.errors").alias("failed_source", "error")
+    return with_fetch_time(notes).select("fetched_at", "source", failures)
+
+
 def with_fetch_time(snapshots: DataFrame) -> DataFrame:
     """Keep the snapshots whose file name holds a source and a real time."""
     return snapshots.where(F.col("fetched_at").isNotNull())
@@ -74,10 +91,7 @@ def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_stations(snapshots: DataFrame, kind: str) -> DataFrame:
     """One typed row per listed station, with its ``position`` in the list from 1."""
-    listed = snapshots.select(
-        "file_name", "fetch", "source", "fetched_at", "last_updated",
-        F.posexplode("stations").alias("index", "station"),
-    )
+    listed = snapshots.select("*", F.posexplode("stations").alias("index", "station"))
     return listed.select(
         "file_name",
         (F.col("index") + 1).alias("position"),

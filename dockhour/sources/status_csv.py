@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from dockhour import storage
 from dockhour.functions.numbers import total
-from dockhour.functions.parsing import csv_fields, unquote, whole_number
+from dockhour.functions.parsing import csv_fields, parsed_once, unquote, whole_number
 from dockhour.operators.rollup import hourly_rollup, is_usable_report
 from dockhour.schemas import COUNTS, OBS_COUNT, STATION
 
 REPORT_FIELDS = (STATION, "last_reported", *COUNTS)
 UNKNOWN_MONTH = 0
+MAX_BROADCAST_HEADERS = 100_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def file_month(file_name: Column) -> Column:
@@ -50,19 +51,13 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
 
 
 def _typed_lines(lines: DataFrame, *kept: str) -> DataFrame:
-    def value(index: int) -> Column:
-        place = F.col("places")[index]
-        return F.get("fields", place - 1)
-
-    split = lines.withColumn("fields", csv_fields(F.col("line")))
-    raw = split.select(
-        "file_name",
-        *kept,
-        "has_clock",
-        "is_line",
-        (F.col("is_line") & F.col("has_clock") & (F.size("fields") == F.col("width"))).alias("is_complete"),
-        *[unquote(value(index)).alias(name) for index, name in enumerate(REPORT_FIELDS)],
-    )
+    split = lines.select("*", parsed_once(fields=csv_fields(F.col("line"))))
+    is_complete = F.col("is_line") & F.col("has_clock") & (F.size("fields") == F.col("width"))
+    texts = [
+        unquote(F.get("fields", F.col("places")[index] - 1)).alias(name)
+        for index, name in enumerate(REPORT_FIELDS)
+    ]
+    raw = split.select("file_name", *kept, "has_clock", "is_line", is_complete.alias("is_complete"), *texts)
     return raw.withColumns({name: whole_number(F.col(name)) for name in REPORT_FIELDS})
 
 
@@ -85,18 +80,23 @@ def status_lines(files: DataFrame) -> DataFrame:
 
 
 def read_status_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the non-empty ``*.csv`` files in a folder. A file of any size is split."""
+    """The lines of the non-empty ``*.csv`` files in a folder, read in blocks whatever their size.
+
+    Lines are not numbered, so a repeat of the header counts as header too.
+    """
     pattern = storage.child(folder, "*.csv")
     storage.require_path(spark, pattern, "a status export")
-    lines = spark.read.text(pattern).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        _without_marks(F.col("value")).alias("line"),
-    ).where(F.col("line") != "")
-    # Ids rise in reading order inside a block, and a header lies in its file's first block.
-    first_blocks = lines.where(F.col("block_start") == 0).withColumn("id", F.monotonically_increasing_id())
-    headers = first_blocks.groupBy("file_name").agg(F.min_by("line", "id").alias("header"))
+    text = spark.read.text(pattern).select(
+        "_metadata.file_name", "_metadata.file_block_start", _without_marks(F.col("value")).alias("line")
+    )
+    lines = text.where(F.col("line") != "")
+    # A header lies in its file's first block, and ids rise in reading order inside a block.
+    starts = lines.where(F.col("file_block_start") == 0)
+    numbered = starts.withColumn("id", F.monotonically_increasing_id())
+    headers = numbered.groupBy("file_name").agg(F.min_by("line", "id").alias("header"))
     layouts = storage.checkpoint(_with_layout(headers, F.col("header")))
+    if layouts.count() <= MAX_BROADCAST_HEADERS:
+        layouts = F.broadcast(layouts)
     joined = lines.join(layouts, "file_name")
     return _typed_lines(joined.withColumn("is_line", F.col("line") != F.col("header")))
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from dockhour import storage
 from dockhour.concurrency import run_together
 from dockhour.errors import MissingInputError, require_columns
-from dockhour.operators.cleaning import conform_schema, union_parts
+from dockhour.operators.cleaning import coerce_types, conform_schema, union_parts
 from dockhour.schemas import INPUT_TABLES, text_struct
 
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
@@ -23,7 +23,7 @@ def scan_parquet(
     """Read files, folders or globs that share one schema, optionally only some columns."""
     paths = [paths] if isinstance(paths, str) else paths
     for path in paths:
-        storage.require_path(spark, path, "a Parquet table")
+        storage.require_path(spark, path, "the table")
     table = spark.read.parquet(*paths)
     if columns is None:
         return table
@@ -38,11 +38,12 @@ def with_reading_order(scan: DataFrame, name: str = "reading_order") -> DataFram
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV with a header. Values that misfit ``schema`` are null; without one, infer types."""
-    storage.require_path(spark, path, "a CSV table")
+    storage.require_path(spark, path, "the table")
     reader = spark.read.options(**CSV_DIALECT)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    return conform_schema(reader.csv(path, text_struct(*schema.names), enforceSchema=False), schema)
+    text = reader.csv(path, text_struct(*schema.names), enforceSchema=False)
+    return coerce_types(text, {field.name: field.dataType for field in schema})
 
 
 def scan_monthly_parts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -72,11 +73,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, with NaN as null."""
-    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
-    storage.require_path(spark, path, f"the input table {name}")
-    table = spark.read.parquet(path)
-    require_columns(table, schema.names, f"the input table {name}")
-    return conform_schema(table, schema)
+    schema = INPUT_TABLES[name]
+    return conform_schema(scan_parquet(spark, table_path(data_dir, name), schema.names), schema)
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from dockhour.functions.clock import floor_hour
-from dockhour.functions.parsing import complete_json, finite_number, iso_minute
+from dockhour.functions.parsing import finite_number, iso_minute, with_json_document
 from dockhour.operators.cleaning import drop_incomplete
 from dockhour.schemas import HOUR, WEATHER, struct
 
@@ -15,9 +15,8 @@ from dockhour.schemas import HOUR, WEATHER, struct
 def parse_weather(responses: DataFrame, measures: Sequence[str] = WEATHER) -> DataFrame:
     """One row per response with its arrays as columns; ``time`` is null if it is unreadable."""
     arrays = struct(**dict.fromkeys(["time", *measures], ArrayType(StringType())))
-    document = complete_json(F.col("json_text"), struct(hourly=arrays))
-    parsed = responses.select("response_id", "grid_cell", document["hourly"].alias("hourly"))
-    return parsed.select("response_id", "grid_cell", "hourly.*")
+    parsed = with_json_document(responses, struct(hourly=arrays))
+    return parsed.select("response_id", "grid_cell", "document.hourly.*")
 
 
 def weather_errors(parsed: DataFrame) -> DataFrame:
