@@ -5,12 +5,39 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dockhour.plans import coverage, deliveries, exploration, gold, holidays, ingest, monitoring, quality, refresh, samples, training, views
+from dockhour.plans import (
+    coverage,
+    deliveries,
+    exploration,
+    gold,
+    holidays,
+    ingest,
+    monitoring,
+    quality,
+    refresh,
+    samples,
+    training,
+    views,
+)
 from dockhour.streaming import jobs as streams
 
 Job = Callable[..., DataFrame]
 
-JOB_MODULES = (ingest, holidays, gold, views, refresh, deliveries, quality, coverage, exploration, samples, training, monitoring, streams)
+JOB_MODULES = (
+    ingest,
+    holidays,
+    gold,
+    views,
+    refresh,
+    deliveries,
+    quality,
+    coverage,
+    exploration,
+    samples,
+    training,
+    monitoring,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Job]:

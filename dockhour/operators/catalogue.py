@@ -21,5 +21,9 @@ def search_values(df: DataFrame, column_like: str, text: str, n: int = 50) -> Da
     column = next((name for name in df.columns if column_like.lower() in name.lower()), None)
     if column is None:
         raise MissingColumnError(f"no column name contains {column_like!r}")
-    values = df.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
-    return values.where(F.lower("value").contains(text.lower())).distinct().orderBy("value").limit(n)
+    values = df.select(
+        F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")
+    )
+    return values.where(
+        F.lower("value").contains(text.lower())
+    ).distinct().orderBy("value").limit(n)

@@ -44,10 +44,14 @@ def _correlate(
     points = paired.select("pair", operand(a, b).alias("x"), operand(b, a).alias("y"))
     # Rounding can leave a constant column with a tiny variance, so the extremes decide.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.try_divide(F.regr_sxy("x", "y"), F.sqrt(F.regr_sxy("x", "x") * F.regr_sxy("y", "y")))
+    coefficient = F.try_divide(
+        F.regr_sxy("x", "y"), F.sqrt(F.regr_sxy("x", "x") * F.regr_sxy("y", "y"))
+    )
     measured = points.dropna().groupBy("pair").agg(
         F.count("*").alias("n_pairs"),
-        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias("correlation"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias(
+            "correlation"
+        ),
     )
     names = [(pair, columns[first], columns[second]) for pair, (first, second) in enumerate(pairs)]
     listed = literal_table(rows.sparkSession, names, "pair int, column_a string, column_b string")
@@ -59,7 +63,9 @@ def _matrix(rows: DataFrame, columns: Sequence[str], operand: Operand) -> DataFr
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
     mirrored = F.struct(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"))
     cells = F.array_distinct(F.array(F.struct("column_a", "column_b"), mirrored))
-    return _correlate(rows, columns, pairs, operand).select(F.inline(cells), "n_pairs", "correlation")
+    return _correlate(rows, columns, pairs, operand).select(
+        F.inline(cells), "n_pairs", "correlation"
+    )
 
 
 def pearson(df: DataFrame, columns: Sequence[str] = SIGNAL_COLUMNS) -> DataFrame:
@@ -88,7 +94,9 @@ def spearman(
         )
         is_small = n_distinct.get(index, 0) * len(columns) <= max_broadcast_ranks
         rows = rows.join(lookup.hint("broadcast" if is_small else "merge"), f"value{index}", "left")
-    ranked = rows.select(F.array(*[f"ranks{index}" for index in range(len(columns))]).alias("ranks"))
+    ranked = rows.select(
+        F.array(*[f"ranks{index}" for index in range(len(columns))]).alias("ranks")
+    )
     return _matrix(ranked, columns, _rank_beside)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from dockhour.functions.clock import hours_spanned
 from dockhour.functions.numbers import total
-from dockhour.operators.cleaning import union_parts
 from dockhour.operators.distributions import QUARTILES, describe
 from dockhour.operators.ordering import top_ranked
 from dockhour.operators.quality import table_extent
@@ -61,7 +60,9 @@ def station_coverage(df: DataFrame) -> DataFrame:
         F.count("date").alias("n_days"),
         hours_spanned(first, last).alias("expected_hours"),
     )
-    return stations.withColumn("coverage_ratio", F.col("n_distinct_hours") / F.col("expected_hours"))
+    return stations.withColumn(
+        "coverage_ratio", F.col("n_distinct_hours") / F.col("expected_hours")
+    )
 
 
 def with_global_coverage(coverage: DataFrame) -> DataFrame:
@@ -70,7 +71,10 @@ def with_global_coverage(coverage: DataFrame) -> DataFrame:
     expected = F.lit(span).cast("long")
     local = coverage.drop("n_days").withColumnRenamed("expected_hours", "expected_hours_local")
     return local.withColumns(
-        {"expected_hours_global": expected, "coverage_ratio_global": F.col("n_distinct_hours") / expected}
+        {
+            "expected_hours_global": expected,
+            "coverage_ratio_global": F.col("n_distinct_hours") / expected,
+        }
     )
 
 
@@ -88,7 +92,7 @@ def tag_coverage(coverage: DataFrame, limits: CoverageLimits = DEFAULT_LIMITS) -
 
 
 def tag_quality(coverage: DataFrame, limits: CoverageLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Add a stricter ``coverage_tag``: full coverage must also hold over the span of all stations."""
+    """Add a stricter ``coverage_tag``: full coverage must also hold over the whole span."""
     is_dense = (F.col("coverage_ratio") >= limits.full_ratio) & (
         F.col("coverage_ratio_global") >= limits.full_ratio
     )
@@ -111,7 +115,10 @@ def stations_below(
 ) -> DataFrame:
     """For each threshold, how many stations have fewer ``n_hours``."""
     counts = [
-        F.struct(F.lit(limit).alias("threshold"), F.count_if(F.col("n_hours") < limit).alias("n_stations"))
+        F.struct(
+            F.lit(limit).alias("threshold"),
+            F.count_if(F.col("n_hours") < limit).alias("n_stations"),
+        )
         for limit in thresholds
     ]
     totals = stations.agg(F.array(*counts).alias("counts"), F.count("*").alias("total_stations"))
@@ -122,7 +129,9 @@ def station_row_quantiles(stations: DataFrame, exact: bool = False) -> DataFrame
     """One row with the extremes and quartiles of ``n_hours``, from a sketch unless ``exact``."""
     if exact:
         figures = describe(stations, ["n_hours"]).select(
-            "n", F.col("min_value").cast("long"), "p25", "p50", "p75", F.col("max_value").cast("long")
+            "n", F.col("min_value").cast("long"), "p25", "p50", "p75", F.col("max_value").cast(
+                "long"
+            )
         )
     else:
         sketch = F.percentile_approx(F.col("n_hours").cast("double"), list(QUARTILES))
@@ -176,7 +185,9 @@ def stage_profile(
     """Size and range of the data as ``delivered``, ``clean``, and kept for ``bi`` and ``ml``."""
     null_bikes = F.count_if(F.col(BIKES).isNull()).alias("null_bikes")
     stations = panel.groupBy(STATION).agg(
-        F.count("*").alias("n_rows"), null_bikes, F.min(HOUR).alias("first"), F.max(HOUR).alias("last")
+        F.count("*").alias("n_rows"), null_bikes, F.min(HOUR).alias("first"), F.max(HOUR).alias(
+            "last"
+        )
     )
     n_rows = F.col("n_rows")
     ratio = n_rows / hours_spanned(F.col("first"), F.col("last"))
@@ -200,9 +211,12 @@ def stage_profile(
     return later.unionByName(table_extent(delivered, null_bikes, F.lit("delivered").alias("stage")))
 
 
-def monthly_availability_by_tag(panel: DataFrame, limits: CoverageLimits = DEFAULT_LIMITS) -> DataFrame:
+def monthly_availability_by_tag(
+    panel: DataFrame, limits: CoverageLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Stations, rows and mean availability per coverage tag and calendar month."""
-    months = panel.groupBy(STATION, F.trunc(F.col(HOUR).cast("date"), "month").alias("month_start")).agg(
+    month_start = F.trunc(F.col(HOUR).cast("date"), "month").alias("month_start")
+    months = panel.groupBy(STATION, month_start).agg(
         F.count("*").alias("month_rows"),
         F.sum(BIKES).alias("sum"),
         F.count(BIKES).alias("count"),
@@ -213,7 +227,11 @@ def monthly_availability_by_tag(panel: DataFrame, limits: CoverageLimits = DEFAU
     n_rows = F.sum("month_rows").over(station)
     first, last = F.min("first").over(station), F.max("last").over(station)
     measured = months.withColumns(
-        {"n_rows": n_rows, "first_year": F.year(first), "coverage_ratio": n_rows / hours_spanned(first, last)}
+        {
+            "n_rows": n_rows,
+            "first_year": F.year(first),
+            "coverage_ratio": n_rows / hours_spanned(first, last),
+        }
     )
     return tag_coverage(measured, limits).groupBy("coverage_tag", "month_start").agg(
         F.count("*").alias("n_stations"),

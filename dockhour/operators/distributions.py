@@ -20,7 +20,7 @@ EDGE_TOLERANCE = 1e-9
 
 
 def _distribution(values: DataFrame) -> DataFrame:
-    """Per integer ``series`` and distinct ``value``: its count ``n``, ``n_before`` and ``n_total``."""
+    """Per integer ``series`` and ``value``: its count ``n``, ``n_before`` and ``n_total``."""
     present = values.where(F.col("value").isNotNull())
     counts = present.groupBy("series", "value").agg(F.count("*").alias("n"))
     return running_counts(counts, "series", "value", ["n"])

@@ -28,12 +28,16 @@ def _std_bikes() -> Column:
     return (F.stddev_samp(BIKES) * flag(F.min(BIKES) < F.max(BIKES))).alias("std_bikes")
 
 
-def seasonal_profile(df: DataFrame, by: Sequence[str] = ("hour", "dayofweek", "month")) -> DataFrame:
+def seasonal_profile(
+    df: DataFrame, by: Sequence[str] = ("hour", "dayofweek", "month")
+) -> DataFrame:
     """Rows and mean availability for each ``value`` of each calendar ``dimension`` in ``by``."""
     cells = df.groupBy(*by).agg(_n_rows(), F.sum(BIKES).alias("sum"), F.count(BIKES).alias("count"))
     long = cells.unpivot(["n_rows", "sum", "count"], list(by), "dimension", "value")
     return long.groupBy("dimension", "value").agg(
-        F.sum("n_rows").alias("n_rows"), F.try_divide(F.sum("sum"), F.sum("count")).alias("mean_bikes")
+        F.sum("n_rows").alias("n_rows"), F.try_divide(F.sum("sum"), F.sum("count")).alias(
+            "mean_bikes"
+        )
     )
 
 
@@ -133,7 +137,7 @@ def station_percentiles_approx(
     levels: Sequence[float] = (0.01, 0.05, 0.5, 0.95, 0.99),
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Per station: exact count and extremes of ``column``, and quantiles from a mergeable sketch."""
+    """Per station: exact count and extremes of ``column``, and quantiles from a sketch."""
     present = df.where(F.col(STATION).isNotNull() & F.col(column).isNotNull())
     sketched = present.groupBy(STATION).agg(
         F.count("*").alias("n_reports"),

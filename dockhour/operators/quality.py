@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockhour.errors import DataQualityError, require_columns
 from dockhour.functions import clock
 from dockhour.functions.clock import VALID_PERIOD, Period
-from dockhour.functions.holidays import SCOPE_FLAGS, SCOPES
+from dockhour.functions.holidays import SCOPES, SCOPE_FLAGS
 from dockhour.functions.numbers import total
 from dockhour.operators.cleaning import union_parts
 from dockhour.operators.ordering import top_ranked
@@ -64,7 +64,9 @@ def _as_source(df: DataFrame, label: Column, part: str) -> DataFrame:
     return df.select(label.cast("string").alias("source"), *figures)
 
 
-def range_audit(df: DataFrame, period: Period = VALID_PERIOD, part: str = SOURCE_MONTH) -> DataFrame:
+def range_audit(
+    df: DataFrame, period: Period = VALID_PERIOD, part: str = SOURCE_MONTH
+) -> DataFrame:
     """What ``period`` keeps and why it removes the rest, per ``part`` and in ``total``."""
     hour = F.col(HOUR)
     kept = period.contains(hour)
@@ -89,7 +91,9 @@ def range_audit(df: DataFrame, period: Period = VALID_PERIOD, part: str = SOURCE
     return _as_source(parts, F.col(part), part).union(_as_source(overall, F.lit("total"), part))
 
 
-def duplicate_audit(df: DataFrame, keys: Sequence[str] = KEY, part: str = SOURCE_MONTH) -> DataFrame:
+def duplicate_audit(
+    df: DataFrame, keys: Sequence[str] = KEY, part: str = SOURCE_MONTH
+) -> DataFrame:
     """The rows that de-duplication removes per ``part``, ``within_months`` and ``global``."""
     copies = df.groupBy(part, *keys).count()
     figures = [total("count").alias("rows_in"), F.count("*").alias("rows_out")]
@@ -208,7 +212,9 @@ def readings_summary(readings: DataFrame) -> DataFrame:
         member = F.col(*by).cast("string") if by else F.lit(name)
         return figures.select(F.lit(name).alias("level"), member.alias("member"), "*").drop(*by)
 
-    return union_parts([level("site", "codi_estacio"), level("variable", "codi_variable"), level("total")])
+    return union_parts(
+        [level("site", "codi_estacio"), level("variable", "codi_variable"), level("total")]
+    )
 
 
 def delivery_profile_approx(reports: DataFrame, part: str = SOURCE_MONTH) -> DataFrame:
@@ -226,7 +232,9 @@ def delivery_profile_approx(reports: DataFrame, part: str = SOURCE_MONTH) -> Dat
         *[F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()],
     )
     overall = parts.agg(
-        total("n_reports").alias("n_reports"), *[F.hll_union_agg(name).alias(name) for name in counted]
+        total("n_reports").alias("n_reports"), *[
+            F.hll_union_agg(name).alias(name) for name in counted
+        ]
     )
     sketches = _as_source(parts, F.col(part), part).union(_as_source(overall, F.lit("total"), part))
     return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in counted})

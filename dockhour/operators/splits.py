@@ -2,10 +2,10 @@
 
 import math
 from bisect import bisect_left
+from collections.abc import Sequence
 from datetime import datetime
 from fractions import Fraction
 from itertools import accumulate
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,10 @@ def quantile_cuts(df: DataFrame, share: float = TRAIN_SHARE) -> dict[str, dateti
         return dict.fromkeys(CUT_RULES)
     rows_so_far = list(accumulate(count for _, count in hours))
     wanted = _share_of(rows_so_far[-1], share)
-    return {name: hours[bisect_left(rows_so_far, rule(wanted))][HOUR] for name, rule in CUT_RULES.items()}
+    return {
+        name: hours[bisect_left(rows_so_far, rule(wanted))][HOUR]
+        for name, rule in CUT_RULES.items()
+    }
 
 
 def split_at_quantile(df: DataFrame, rule: str, share: float = TRAIN_SHARE) -> DataFrame:
@@ -94,4 +97,6 @@ def split_at_random(
 ) -> DataFrame:
     """Train on a uniform sample of exactly ``share`` of the rows. ``keys`` must be unique."""
     sampler = ExactSampler(df, HashOrder.seeded(keys, seed))
-    return df.withColumn("split", _side(sampler.first(round(_share_of(sampler.available(), share)))))
+    return df.withColumn(
+        "split", _side(sampler.first(round(_share_of(sampler.available(), share))))
+    )

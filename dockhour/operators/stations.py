@@ -45,6 +45,6 @@ def check_against_capacity(status: DataFrame, information: DataFrame) -> DataFra
 
 
 def latest_status(reports: DataFrame) -> DataFrame:
-    """Each station's newest report. Ties go to the larger values, so arrival order never matters."""
+    """Each station's newest report. Ties go to the larger values, never by arrival order."""
     report = F.struct("last_reported", "last_updated", *COUNTS)
     return reports.groupBy(STATION).agg(F.max(report).alias("latest")).select(STATION, "latest.*")

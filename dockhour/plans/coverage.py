@@ -25,7 +25,9 @@ def _stations_per_tag(tagged: DataFrame) -> DataFrame:
     return value_counts(tagged, "coverage_tag").withColumnRenamed("n_rows", "n_stations")
 
 
-def station_coverage_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def station_coverage_tags(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tag each station as noise, new, gappy or full by the coverage of its own lifetime.
 
     Tags are given to the published CSV, so that they always agree with what analysts see.
@@ -42,7 +44,9 @@ def station_quality(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Rate each station's coverage against its own lifetime and against the whole data set's."""
     out = Outputs(spark, out_dir)
     with cached(_coverage(spark, data_dir)) as measured:
-        rated = out.table("station_quality", coverage.tag_quality(coverage.with_global_coverage(measured)))
+        rated = out.table(
+            "station_quality", coverage.tag_quality(coverage.with_global_coverage(measured))
+        )
     out.csv("station_quality", rated)
     out.csv("station_quality_report", _stations_per_tag(rated))
     return rated
@@ -53,7 +57,9 @@ def coverage_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.stations_below(_hours_per_station(spark, data_dir))
 
 
-def station_lag_null_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def station_lag_null_rates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show per station how often the lag inputs are missing."""
     rates = coverage.lag_null_rates(add_history(Inputs(spark, data_dir).panel()))
     return Outputs(spark, out_dir).csv("station_lag_null_rates", rates)

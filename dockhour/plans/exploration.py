@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from dockhour.functions.weather import weather_flags_bi
 from dockhour.operators import correlation, distributions, profiles
 from dockhour.operators.cleaning import drop_incomplete
-from dockhour.operators.enrich import calendar_features, join_holiday_flag, join_holiday_scopes, join_weather, occupancy
+from dockhour.operators.enrich import (
+    calendar_features,
+    join_holiday_flag,
+    join_holiday_scopes,
+    join_weather,
+    occupancy,
+)
 from dockhour.operators.rollup import local_hour_rollup, valid_reports
 from dockhour.operators.series import add_history
 from dockhour.operators.views import with_conditions
@@ -33,7 +39,9 @@ def _hours_with_weather(inputs: Inputs) -> DataFrame:
 
 
 def _with_flags(hours: DataFrame, inputs: Inputs) -> DataFrame:
-    return with_conditions(hours, inputs.weather(), inputs.holidays()).withColumns(weather_flags_bi())
+    return with_conditions(hours, inputs.weather(), inputs.holidays()).withColumns(
+        weather_flags_bi()
+    )
 
 
 def _signals(inputs: Inputs) -> DataFrame:
@@ -55,14 +63,20 @@ def occupancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise station capacity, occupancy ratio and rows per station."""
     hours = Inputs(spark, data_dir).hours()
     per_row = occupancy(hours).select("capacity_mean", "occ_ratio")
-    per_station = distributions.value_counts(hours, STATION).select(F.col("n_rows").alias("rows_per_station"))
+    per_station = distributions.value_counts(hours, STATION).select(
+        F.col("n_rows").alias("rows_per_station")
+    )
     measures = per_row.unionByName(per_station, allowMissingColumns=True)
     return distributions.describe(measures, measures.columns)
 
 
-def measure_percentiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def measure_percentiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give exact percentiles of availability, temperature, rain and wind over all station-hours."""
-    row = distributions.percentiles(_hours_with_weather(Inputs(spark, data_dir)), REPORTED_PERCENTILES)
+    row = distributions.percentiles(
+        _hours_with_weather(Inputs(spark, data_dir)), REPORTED_PERCENTILES
+    )
     return Outputs(spark, out_dir).csv("percentiles", row)
 
 
@@ -79,7 +93,9 @@ def bikes_unit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bikes_clipped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a 60-bin histogram of availability, with negative values raised to zero."""
-    return distributions.clipped_histogram(Inputs(spark, data_dir).hours(), BIKES, bins=60, lower=0.0)
+    return distributions.clipped_histogram(
+        Inputs(spark, data_dir).hours(), BIKES, bins=60, lower=0.0
+    )
 
 
 def box_stats_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +105,9 @@ def box_stats_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.box_stats(rows, BIKES, ["holiday_any", "is_rain", "is_windy"])
 
 
-def most_variable_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def most_variable_stations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """List the 50 stations whose availability varies most."""
     stations = profiles.stations_by_variability(Inputs(spark, data_dir).station_hours_in_period())
     return Outputs(spark, out_dir).csv("most_variable_stations", stations)
@@ -100,10 +118,14 @@ def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.seasonal_profile(calendar_features(Inputs(spark, data_dir).hours_in_period()))
 
 
-def hourly_weather_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hourly_weather_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give mean availability, temperature and rain for each hour of the day."""
     rows = calendar_features(_hours_with_weather(Inputs(spark, data_dir)))
-    return Outputs(spark, out_dir).csv("hourly_weather_profile", profiles.weather_by_hour(rows), ["hour"])
+    return Outputs(spark, out_dir).csv(
+        "hourly_weather_profile", profiles.weather_by_hour(rows), ["hour"]
+    )
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ def years_to_cover(hours: DataFrame) -> DataFrame:
     return seen.union(fixed).distinct()
 
 
-def holiday_ics_by_language(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def holiday_ics_by_language(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the holidays of the iCalendar files per date, name and language."""
     out = Outputs(spark, out_dir)
     events = calendar_events(Inputs(spark, data_dir).table("calendar_files"), ".ics", unescape=True)
@@ -31,14 +33,18 @@ def holiday_ics_by_language(spark: SparkSession, data_dir: str, out_dir: str | N
     return stored
 
 
-def holiday_ics_by_scope(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def holiday_ics_by_scope(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the iCalendar files into one regional holiday list, with names as they are written."""
     events = calendar_events(Inputs(spark, data_dir).table("calendar_files"), "ics")
     listed = holidays.holidays_by_scope(events)
     return Outputs(spark, out_dir).csv("regional_holidays", listed, order=["date", "name"])
 
 
-def holiday_calendar_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def holiday_calendar_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the rule-based calendar of public holidays for every year of the telemetry."""
     calendar = holidays.holiday_calendar(years_to_cover(Inputs(spark, data_dir).hours()))
     stored = Outputs(spark, out_dir).csv("holiday_calendar", calendar, order=["date"])

@@ -63,7 +63,9 @@ def publish_silver(lines: DataFrame, out: Outputs) -> DataFrame:
     return silver
 
 
-def status_csv_to_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def status_csv_to_hourly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build the silver table of hourly availability per status file and station.
 
     Files without a ``last_reported`` column are skipped. A file that is processed again
@@ -73,12 +75,16 @@ def status_csv_to_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish_silver(status_csv.status_lines(files), Outputs(spark, out_dir))
 
 
-def status_folder_to_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def status_folder_to_hourly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build the same silver table straight from a folder of CSV exports, however large each is."""
     return publish_silver(status_csv.read_status_csv(spark, data_dir), Outputs(spark, out_dir))
 
 
-def status_csv_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def status_csv_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Log whether each status file can be processed, and how many of its lines are usable."""
     lines = status_csv.status_lines(Inputs(spark, data_dir).documents("status_files"))
     manifest = status_csv.ingest_manifest(status_csv.tally_lines(lines))
@@ -94,15 +100,21 @@ def _timed_snapshots(spark: SparkSession, data_dir: str, kind: str) -> DataFrame
     return snapshots.with_fetch_time(snapshots.parse_snapshots(files, kind))
 
 
-def snapshot_status_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def snapshot_status_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Flatten live-feed status snapshots into a bronze table, and name the unreadable files."""
     out = Outputs(spark, out_dir)
     with storage.cached(_timed_snapshots(spark, data_dir, "status")) as parsed:
         out.csv("unreadable_status_snapshots", snapshots.unreadable_snapshots(parsed))
-        return out.table("bronze_snapshots", snapshots.snapshot_stations(parsed, "status").drop("fetch"))
+        return out.table(
+            "bronze_snapshots", snapshots.snapshot_stations(parsed, "status").drop("fetch")
+        )
 
 
-def snapshot_station_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def snapshot_station_directory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish each station's latest name, place and capacity, and name the unreadable files."""
     out = Outputs(spark, out_dir)
     with storage.cached(_timed_snapshots(spark, data_dir, "information")) as parsed:
@@ -114,7 +126,9 @@ def snapshot_station_directory(spark: SparkSession, data_dir: str, out_dir: str
 def snapshot_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per station the live bike counts that its published capacity cannot explain."""
     files = Inputs(spark, data_dir).documents("feed_snapshots")
-    return check_against_capacity(_listed_stations(files, "status"), _listed_stations(files, "information"))
+    return check_against_capacity(
+        _listed_stations(files, "status"), _listed_stations(files, "information")
+    )
 
 
 def snapshot_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +136,9 @@ def snapshot_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.fetch_attempts(Inputs(spark, data_dir).table("feed_snapshots"))
 
 
-def weather_json_to_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def weather_json_to_hourly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a weather archive's answers as rows by year, and report the answers that failed."""
     out = Outputs(spark, out_dir)
     responses = Inputs(spark, data_dir).documents("weather_responses")
@@ -132,13 +148,17 @@ def weather_json_to_hourly(spark: SparkSession, data_dir: str, out_dir: str | No
         return out.table("weather_hourly", rows, part="year").drop("year")
 
 
-def weather_area_hourly(spark: SparkSession, data_dir: str, grid_cell: str | None = None) -> DataFrame:
+def weather_area_hourly(
+    spark: SparkSession, data_dir: str, grid_cell: str | None = None
+) -> DataFrame:
     """Reduce the archive's overlapping answers to one row per hour, for one place or over all."""
     responses = Inputs(spark, data_dir).documents("weather_responses")
     return weather.area_weather(weather.weather_rows(weather.parse_weather(responses)), grid_cell)
 
 
-def sensor_json_to_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sensor_json_to_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the validated sensor readings as a long table, ordered by site, variable and time."""
     responses = Inputs(spark, data_dir).documents("sensor_responses")
     with storage.cached(sensor_readings(responses)) as readings:
@@ -152,7 +172,9 @@ def sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings_summary(sensor_readings(Inputs(spark, data_dir).documents("sensor_responses")))
 
 
-def sensor_sites_by_code(spark: SparkSession, data_dir: str, codes: Sequence[str] = CITY_SITES) -> DataFrame:
+def sensor_sites_by_code(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] = CITY_SITES
+) -> DataFrame:
     """List the catalogue entries of the sensor sites that serve the city."""
     return filter_codes(Inputs(spark, data_dir).table("sensor_sites"), "codi_estacio", codes)
 

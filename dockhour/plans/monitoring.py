@@ -18,12 +18,16 @@ from dockhour.sources.sinks import Outputs
 MONITORED_SEGMENTS = ("holiday_any", "is_heavy_rain", "is_windy", "is_weekend", "hour")
 
 
-def forecasts_enrich_for_bi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecasts_enrich_for_bi(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish every issued forecast with its outcome, holiday and weather, for the dashboard."""
     inputs = Inputs(spark, data_dir)
     forecasts = inputs.table("forecast_log")
     outcomes = monitoring.outcomes_for(forecasts, inputs.panel())
-    enriched = monitoring.enrich_predictions(forecasts, outcomes, inputs.weather(), inputs.holidays())
+    enriched = monitoring.enrich_predictions(
+        forecasts, outcomes, inputs.weather(), inputs.holidays()
+    )
     return Outputs(spark, out_dir).table("forecasts_for_bi", enriched)
 
 
@@ -31,8 +35,12 @@ def forecast_segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each model's error down by holiday, heavy rain, wind, weekend and hour."""
     inputs = Inputs(spark, data_dir)
     forecasts = inputs.table("forecast_log")
-    judged = monitoring.judged_forecasts(forecasts, monitoring.outcomes_for(forecasts, inputs.panel()))
-    rows = with_conditions(judged, inputs.weather(), inputs.holidays()).withColumns(weather_flags_ml())
+    judged = monitoring.judged_forecasts(
+        forecasts, monitoring.outcomes_for(forecasts, inputs.panel())
+    )
+    rows = with_conditions(judged, inputs.weather(), inputs.holidays()).withColumns(
+        weather_flags_ml()
+    )
     return evaluation.segment_errors(rows, MONITORED_SEGMENTS, by=["model_name"])
 
 
@@ -45,7 +53,9 @@ def forecast_errors_by_station_hour(spark: SparkSession, data_dir: str) -> DataF
     recent = trailing_days(inputs.table("forecast_log"), SCORING_DAYS)
     outcomes = monitoring.outcomes_for(recent, inputs.panel())
     judged = monitoring.judged_forecasts(monitoring.latest_forecasts(recent), outcomes)
-    return evaluation.regression_metrics(judged, ["model_name", STATION, F.hour(HOUR).alias("hour")])
+    return evaluation.regression_metrics(
+        judged, ["model_name", STATION, F.hour(HOUR).alias("hour")]
+    )
 
 
 def naive_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,16 @@ def _hours_with_holidays(inputs: Inputs) -> DataFrame:
     return join_holiday_scopes(calendar_features(inputs.hours()), inputs.holidays())
 
 
-def duplicate_key_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def duplicate_key_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Measure how far station and hour are from being a unique key."""
     report = quality.duplicate_report(drop_incomplete(Inputs(spark, data_dir).hours()))
     return Outputs(spark, out_dir).csv("duplicate_keys", report)
 
 
 def time_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for the rows that the valid period keeps and removes, per monthly file and overall."""
+    """Account for the rows that the valid period keeps and removes, per month and overall."""
     return quality.range_audit(Inputs(spark, data_dir).hours())
 
 
@@ -70,5 +72,5 @@ def first_holiday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each raw delivery in one pass: exact reports, estimated stations and station-hours."""
+    """Profile each raw delivery: exact reports, estimated stations and station-hours."""
     return quality.delivery_profile_approx(Inputs(spark, data_dir).table("status_reports"))

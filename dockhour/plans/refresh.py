@@ -50,9 +50,15 @@ def status_to_gold_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     Started again with the same ``out_dir``, it goes on from the layers that were finished.
     """
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    reports, weather, holiday_list = inputs.table("status_reports"), inputs.weather(), inputs.holidays()
-    paths = [table_path(data_dir, name) for name in ("status_reports", "weather_hours", "holiday_days")]
-    return _reports_to_gold(Layers(out, "status_to_gold", paths), out, reports, weather, holiday_list)
+    reports, weather, holiday_list = inputs.table(
+        "status_reports"
+    ), inputs.weather(), inputs.holidays()
+    paths = [
+        table_path(data_dir, name) for name in ("status_reports", "weather_hours", "holiday_days")
+    ]
+    return _reports_to_gold(
+        Layers(out, "status_to_gold", paths), out, reports, weather, holiday_list
+    )
 
 
 def full_refresh_from_landed_files(
@@ -70,21 +76,32 @@ def full_refresh_from_landed_files(
     ``out_dir``, the job goes on from the layers that were finished.
     """
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    landed = {name: inputs.documents(name) for name in ("status_files", "weather_responses", "calendar_files")}
+    landed = {
+        name: inputs.documents(name)
+        for name in ("status_files", "weather_responses", "calendar_files")
+    }
     paths = [table_path(data_dir, name) for name in landed]
     layers = Layers(out, "full_refresh", paths, settings=f"{grid_cell} {boosting}")
 
     lines = status_csv.bronze_reports(status_csv.status_lines(landed["status_files"]))
     events = calendar_events(landed["calendar_files"], ".ics", unescape=True)
-    reports = layers.table("bronze_status", lines.withColumn(SOURCE_MONTH, status_csv.file_month(F.col("file_name"))))
-    readings = layers.table("bronze_weather", weather_rows(parse_weather(landed["weather_responses"])))
+    reports = layers.table(
+        "bronze_status", lines.withColumn(SOURCE_MONTH, status_csv.file_month(F.col("file_name")))
+    )
+    readings = layers.table(
+        "bronze_weather", weather_rows(parse_weather(landed["weather_responses"]))
+    )
     listed = layers.table("bronze_holidays", holidays.holidays_by_language(events))
 
-    weather = layers.table("silver_weather", area_weather(readings, grid_cell)).withColumn(ROW_ID, F.col(HOUR))
+    weather = layers.table("silver_weather", area_weather(readings, grid_cell)).withColumn(
+        ROW_ID, F.col(HOUR)
+    )
     gold = _reports_to_gold(layers, out, reports, weather, listed)
 
     by_rule = holidays.holidays_by_rule(years_to_cover(gold))
-    scoped = layers.table("silver_holidays", by_rule.unionByName(holidays.holidays_by_scope(listed)))
+    scoped = layers.table(
+        "silver_holidays", by_rule.unionByName(holidays.holidays_by_scope(listed))
+    )
     panel = gold.select(*KEY, *MEASURES)
     layers.table("bi_view", bi_view(panel, weather, scoped))
     features = layers.table("ml_features", ml_features(panel, weather, scoped))

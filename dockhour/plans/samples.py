@@ -43,7 +43,9 @@ def sample_uniform(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _labelled({ANALYSIS_ROWS: largest} | smaller)
 
 
-def sample_stratified_holidays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sample_stratified_holidays(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Draw a sample, and from it a preview, in which the rare holiday hours get a fixed quota."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
     hours = inputs.hours()
@@ -58,10 +60,14 @@ def sample_stratified_holidays(spark: SparkSession, data_dir: str, out_dir: str
     return both.drop(*SCOPE_FLAGS)
 
 
-def sample_for_weather_scatter(spark: SparkSession, data_dir: str, n_rows: int = SCATTER_ROWS) -> DataFrame:
+def sample_for_weather_scatter(
+    spark: SparkSession, data_dir: str, n_rows: int = SCATTER_ROWS
+) -> DataFrame:
     """Draw the points for scatter plots of availability against temperature, rain and wind."""
     inputs = Inputs(spark, data_dir)
-    drawn = sampling.sample_rows(drop_incomplete(inputs.hours_in_period(), [BIKES]), n_rows, [ROW_ID])
+    drawn = sampling.sample_rows(
+        drop_incomplete(inputs.hours_in_period(), [BIKES]), n_rows, [ROW_ID]
+    )
     points = join_weather(drawn, inputs.weather())
     return points.select(ROW_ID, BIKES, "temperature_2m", "precipitation", "wind_speed_10m")
 
@@ -77,7 +83,9 @@ def split_at_time_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = Inputs(spark, data_dir).panel().select(*KEY)
     cuts = splits.quantile_cuts(keys)
     times = {f"cut_{rule}": wall_clock(cut) for rule, cut in cuts.items()}
-    return keys.withColumns(times | {f"split_{rule}": splits.side_of(cut) for rule, cut in cuts.items()})
+    return keys.withColumns(
+        times | {f"split_{rule}": splits.side_of(cut) for rule, cut in cuts.items()}
+    )
 
 
 def split_by_position(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def bi_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bi_totals(dashboard_rows(Inputs(spark, data_dir)))
 
 
-def reliable_station_views(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reliable_station_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the hours of the stations with enough history for dashboards and for training."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
     coverage = station_coverage(inputs.station_hours_in_period())

@@ -31,7 +31,9 @@ def _unescaped(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, r"\\\\"), unescape), "\\")
 
 
-def calendar_events(files: DataFrame, name_contains: str = "ics", unescape: bool = False) -> DataFrame:
+def calendar_events(
+    files: DataFrame, name_contains: str = "ics", unescape: bool = False
+) -> DataFrame:
     """``date``, ``name`` and ``source_file`` of every complete event that has a real date.
 
     Only files whose lower-cased name contains ``name_contains`` are read, and it is an error

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from dockhour.functions.parsing import finite_number, iso_minute, parsed_once, whole_number, with_json_document
+from dockhour.functions.parsing import (
+    finite_number,
+    iso_minute,
+    parsed_once,
+    whole_number,
+    with_json_document,
+)
 from dockhour.operators.catalogue import filter_codes
 from dockhour.operators.cleaning import drop_incomplete
 from dockhour.schemas import struct, text_struct
@@ -22,7 +28,9 @@ VARIABLE_NAMES = {
 VALIDATED = "V"
 
 ANSWER_SCHEMA = ArrayType(
-    struct(codi=StringType(), lectures=ArrayType(text_struct("data", "valor", "estat", "baseHoraria")))
+    struct(
+        codi=StringType(), lectures=ArrayType(text_struct("data", "valor", "estat", "baseHoraria"))
+    )
 )
 
 

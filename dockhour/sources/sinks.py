@@ -16,7 +16,11 @@ Order = Sequence[Column | str]
 
 
 def write_parquet(
-    df: DataFrame, path: str, order: Order = (), part: str | None = None, keep_other_parts: bool = False
+    df: DataFrame,
+    path: str,
+    order: Order = (),
+    part: str | None = None,
+    keep_other_parts: bool = False,
 ) -> None:
     """Replace a Snappy Parquet table, optionally sorted and with one folder per ``part``.
 

@@ -43,7 +43,9 @@ STATION_FIELDS = {
 def _parse(files: DataFrame, prefix: str, schema: DataType) -> DataFrame:
     """The ``document`` of each file with ``prefix``, and what its name says about the fetch."""
     name = F.col("file_name")
-    documents = with_json_document(files.where(name.startswith(prefix) & name.endswith(".json")), schema)
+    documents = with_json_document(
+        files.where(name.startswith(prefix) & name.endswith(".json")), schema
+    )
     fetch = F.regexp_extract(name, rf"(?s)^{prefix}(.*)\.json\z", 1)
     stamp = F.regexp_replace(F.regexp_extract(fetch, _FETCH, 2), _COMPACT_TIME, "$1-$2-$3 $4:$5:$6")
     return documents.withColumns(

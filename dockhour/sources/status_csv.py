@@ -57,7 +57,9 @@ def _typed_lines(lines: DataFrame, *kept: str) -> DataFrame:
         unquote(F.get("fields", F.col("places")[index] - 1)).alias(name)
         for index, name in enumerate(REPORT_FIELDS)
     ]
-    raw = split.select("file_name", *kept, "has_clock", "is_line", is_complete.alias("is_complete"), *texts)
+    raw = split.select(
+        "file_name", *kept, "has_clock", "is_line", is_complete.alias("is_complete"), *texts
+    )
     return raw.withColumns({name: whole_number(F.col(name)) for name in REPORT_FIELDS})
 
 
@@ -87,7 +89,9 @@ def read_status_csv(spark: SparkSession, folder: str) -> DataFrame:
     pattern = storage.child(folder, "*.csv")
     storage.require_path(spark, pattern, "a status export")
     text = spark.read.text(pattern).select(
-        "_metadata.file_name", "_metadata.file_block_start", _without_marks(F.col("value")).alias("line")
+        "_metadata.file_name", "_metadata.file_block_start", _without_marks(
+            F.col("value")
+        ).alias("line")
     )
     lines = text.where(F.col("line") != "")
     # A header lies in its file's first block, and ids rise in reading order inside a block.
@@ -113,7 +117,9 @@ def tally_lines(lines: DataFrame) -> DataFrame:
     serves both ``accepted_hours`` and ``ingest_manifest``.
     """
     accepted = F.col("is_complete") & is_usable_report()
-    keyed = lines.withColumns({name: F.when(accepted, F.col(name)) for name in (STATION, "last_reported")})
+    keyed = lines.withColumns(
+        {name: F.when(accepted, F.col(name)) for name in (STATION, "last_reported")}
+    )
     return hourly_rollup(keyed, by=["file_name", "has_clock", "is_line"])
 
 

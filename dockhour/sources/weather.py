@@ -22,16 +22,22 @@ def parse_weather(responses: DataFrame, measures: Sequence[str] = WEATHER) -> Da
 def weather_errors(parsed: DataFrame) -> DataFrame:
     """The responses that gave no rows because they have no readable list of times."""
     failed = parsed.where(F.col("time").isNull())
-    return failed.select("response_id", "grid_cell", F.lit("no readable hourly.time").alias("error"))
+    return failed.select(
+        "response_id", "grid_cell", F.lit("no readable hourly.time").alias("error")
+    )
 
 
 def weather_rows(parsed: DataFrame, measures: Sequence[str] = WEATHER) -> DataFrame:
     """One row per listed time. Bad times, and measures that an array lacks, are null."""
     aligned = [
-        F.coalesce(F.slice(name, 1, F.array_size("time")), F.array()).alias(name) for name in measures
+        F.coalesce(
+            F.slice(name, 1, F.array_size("time")), F.array()
+        ).alias(name) for name in measures
     ]
     steps = parsed.select(
-        "response_id", "grid_cell", F.posexplode(F.arrays_zip("time", *aligned)).alias("index", "step")
+        "response_id", "grid_cell", F.posexplode(F.arrays_zip("time", *aligned)).alias(
+            "index", "step"
+        )
     )
     typed = steps.withColumn("time", iso_minute(F.col("step.time")))
     return typed.select(

@@ -45,7 +45,9 @@ def append_stream(stream: DataFrame, table_dir: str) -> DataFrame:
 def replace_from_stream(aggregate: DataFrame, table_dir: str) -> DataFrame:
     """Keep a streaming aggregate with few keys in Spark's state store, and publish it whole."""
     writer = aggregate.writeStream.outputMode("complete")
-    run_until_caught_up(writer.foreachBatch(lambda rows, _: write_parquet(rows, table_dir)), table_dir)
+    run_until_caught_up(
+        writer.foreachBatch(lambda rows, _: write_parquet(rows, table_dir)), table_dir
+    )
     spark = aggregate.sparkSession
     if not storage.exists(spark, table_dir):
         return empty_table(spark, aggregate.schema)

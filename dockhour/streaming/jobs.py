@@ -18,24 +18,39 @@ from dockhour.schemas import EVENT_MONTH, HOUR, KEY, MEASURES, STATION, WEATHER
 from dockhour.sources.sinks import Outputs
 from dockhour.sources.status_csv import bronze_reports, status_lines
 from dockhour.streaming import totals
-from dockhour.streaming.arrivals import append_stream, merge_stream, read_arrivals, replace_from_stream
+from dockhour.streaming.arrivals import (
+    append_stream,
+    merge_stream,
+    read_arrivals,
+    replace_from_stream,
+)
 
 STATION_BUCKETS = 16
 
 
 def stream_status_files_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append the lines of each newly landed status file to the bronze table exactly once.
 
     The stream remembers file names, so a file that is delivered again is not ingested again.
     """
-    files = read_arrivals(spark, data_dir, "status_files", files_per_batch).dropDuplicates(["file_name"])
-    return append_stream(bronze_reports(status_lines(files)), Outputs(spark, out_dir).path("bronze_lines"))
+    files = read_arrivals(spark, data_dir, "status_files", files_per_batch).dropDuplicates(
+        ["file_name"]
+    )
+    return append_stream(
+        bronze_reports(status_lines(files)), Outputs(spark, out_dir).path("bronze_lines")
+    )
 
 
 def stream_hourly_rollup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep hourly availability per station current; a late report corrects its hour."""
     stored = merge_stream(
@@ -49,12 +64,17 @@ def stream_hourly_rollup(
 
 
 def stream_latest_station_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each station's current availability; old, repeated and future-dated reports never win."""
+    """Keep each station's current availability; old and future-dated reports never win."""
 
     def newest(reports: DataFrame) -> DataFrame:
-        return latest_status(reports).withColumn("bucket", F.pmod(F.hash(STATION), F.lit(STATION_BUCKETS)))
+        return latest_status(reports).withColumn(
+            "bucket", F.pmod(F.hash(STATION), F.lit(STATION_BUCKETS))
+        )
 
     stored = merge_stream(
         valid_reports(read_arrivals(spark, data_dir, "status_reports", files_per_batch)),
@@ -67,12 +87,17 @@ def stream_latest_station_status(
 
 
 def stream_gold_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Merge arriving hourly files into a gold table with one row per station and hour."""
     weather = Inputs(spark, data_dir).weather()
     stored = merge_stream(
-        drop_incomplete(filter_time_range(read_arrivals(spark, data_dir, "station_hours", files_per_batch))),
+        drop_incomplete(
+            filter_time_range(read_arrivals(spark, data_dir, "station_hours", files_per_batch))
+        ),
         Outputs(spark, out_dir).path("live_gold"),
         EVENT_MONTH,
         reduce_batch=totals.station_hour_sums,
@@ -82,15 +107,23 @@ def stream_gold_upsert(
 
 
 def stream_status_quality_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count bad clocks, missing stations, impossible counts and late reports per arrival day."""
-    counts = faults_per_arrival_day(read_arrivals(spark, data_dir, "status_reports", files_per_batch))
+    counts = faults_per_arrival_day(
+        read_arrivals(spark, data_dir, "status_reports", files_per_batch)
+    )
     return replace_from_stream(counts, Outputs(spark, out_dir).path("report_faults"))
 
 
 def stream_forecast_error_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep daily MAE and RMSE per model current as forecasts meet the recorded outcomes.
 

@@ -19,7 +19,9 @@ from dockhour.schemas import COUNTS, EVENT_MONTH, HOUR, KEY, MEANS, OBS_COUNT, S
 
 def _add_up(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = [*keys, EVENT_MONTH]
-    return sums.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums.columns if name not in keys])
+    return sums.groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in sums.columns if name not in keys]
+    )
 
 
 def report_sums(reports: DataFrame) -> DataFrame:
@@ -39,9 +41,13 @@ def hourly_means(sums: DataFrame) -> DataFrame:
 def station_hour_sums(hours: DataFrame) -> DataFrame:
     """Weighted and plain sums of hourly rows per station and hour."""
     sums = [
-        value.alias(name) for mean in MEANS for name, value in weighted_sums(mean, F.col(OBS_COUNT)).items()
+        value.alias(name) for mean in MEANS for name, value in weighted_sums(
+            mean, F.col(OBS_COUNT)
+        ).items()
     ]
-    merged = hours.groupBy(*KEY).agg(*sums, total(OBS_COUNT).alias(OBS_COUNT), F.count("*").alias("n_merged"))
+    merged = hours.groupBy(*KEY).agg(
+        *sums, total(OBS_COUNT).alias(OBS_COUNT), F.count("*").alias("n_merged")
+    )
     return merged.withColumn(EVENT_MONTH, month_number(F.col(HOUR)))
 
 

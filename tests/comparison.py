@@ -17,14 +17,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in INPUT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                database.read_parquet(
+                    str(path / "*.parquet" if path.is_dir() else path)
+                ).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     rounded = [name for name in table.column_names if name not in exact]
-    keys = {name: table[name] for name in exact} | {name: pc.round(table[name], 6) for name in rounded}
+    keys = {name: table[name] for name in exact} | {
+        name: pc.round(table[name], 6) for name in rounded
+    }
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
@@ -39,6 +43,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         got, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), f"nulls of {field.name} differ"
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
+            np.testing.assert_allclose(
+                got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name
+            )
         else:
             assert got.equals(wanted), f"{field.name} differs"

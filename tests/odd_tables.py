@@ -1,4 +1,4 @@
-"""Input tables with every kind of odd row. All of it, the broken files too, is made up for the tests."""
+"""Input tables with every kind of odd row. All of it, broken files too, is made up for tests."""
 
 import json
 import math
@@ -27,7 +27,9 @@ def _sometimes(rng: random.Random, value, *odd_values):
 
 def station_hours() -> list[tuple]:
     rng = random.Random(1)
-    keys = [(station, time) for station in (1, 2, -3, 2**40) for time in HOURS if rng.random() < 0.9]
+    keys = [
+        (station, time) for station in (1, 2, -3, 2**40) for time in HOURS if rng.random() < 0.9
+    ]
     keys += rng.choices(keys, k=150) + [(1, HOURS[50])] * 300
     keys += [(None, HOURS[30]), (1, None), (None, None), (5, HOURS[40])]
     keys += [(1, datetime(1970, 1, 1, 1)), (6, datetime(2036, 2, 7, 7))]
@@ -37,7 +39,10 @@ def station_hours() -> list[tuple]:
             row_id * 7 - 100,
             rng.choice([202403, 202404, 202405]),
             *key,
-            *[_sometimes(rng, rng.randrange(400) / 12, None, math.nan, -1.0, 0.0, 60.0) for _ in range(4)],
+            *[
+                _sometimes(rng, rng.randrange(400) / 12, None, math.nan, -1.0, 0.0, 60.0)
+                for _ in range(4)
+            ],
             _sometimes(rng, rng.randrange(1, 13), None, 0, -2, 10**6),
         )
         for row_id, key in enumerate(keys)
@@ -121,14 +126,16 @@ _AUTUMN = epoch("2024-10-27T00:30")
 STATUS_FILES = [
     (
         "2024_10_status_1.csv",
-        f"{_HEADER}\n1,{_AUTUMN},4,6,3,1\n1,{_AUTUMN},4,6,3,1\n\n1,{_AUTUMN + 3600},12.0,NA,7.5,-1\n"
+        f"{_HEADER}\n1,{_AUTUMN},4,6,3,1\n1,{_AUTUMN},4,6,3,1\n\n"
+        f"1,{_AUTUMN + 3600},12.0,NA,7.5,-1\n"
         f"{_HEADER}\n1,{_AUTUMN},4\n1,{_AUTUMN},4,6,3,1,9\n,{_AUTUMN},4,6,3,1\n2,0,1,1,1,0\n"
         f"2,-1,1,1,1,0\n2,2147483647,,,,\n2,2147483648,1,1,1,0\n3,{_AUTUMN},{10**20},1,1,1",
     ),
     (
         "2024_10_status_2.csv",
         f'\ufeff\r\n"note","last_reported","station_id","bikes_available"\r\n'
-        f'"a ""b"", c",{_AUTUMN},"7",5\r\n\r\n"",{_AUTUMN}.0,7,"8.0"\r\n"cut, off,{_AUTUMN},7,1\r\n',
+        f'"a ""b"", c",{_AUTUMN},"7",5\r\n\r\n"",{_AUTUMN}.0,7,"8.0"\r\n'
+        f'"cut, off,{_AUTUMN},7,1\r\n',
     ),
     ("undated.csv", f"last_reported,bikes_available\n{_AUTUMN},3\n"),
     ("2024_11_list.csv", "station_id,name\n1,One\n2,Two\n"),
@@ -161,9 +168,15 @@ _INFORMATION = _feed(
 FEED_SNAPSHOTS = [
     ("station_status_primary_20240310T023000Z.json", _STATUS),
     ("station_information_primary_20240310T023000Z.json", _INFORMATION),
-    ("station_information_mirror_20240310T023000Z.json", _feed({"station_id": 7, "name": "Mirror"})),
+    (
+        "station_information_mirror_20240310T023000Z.json",
+        _feed({"station_id": 7, "name": "Mirror"}),
+    ),
     ("station_information_mirror_20240101T000000Z.json", _INFORMATION),
-    ("station_status_my_mirror_20240102T000000Z.json", _feed({"station_id": 7}, last_updated="soon")),
+    (
+        "station_status_my_mirror_20240102T000000Z.json",
+        _feed({"station_id": 7}, last_updated="soon"),
+    ),
     ("station_status_primary_20240103T000000Z.json", _STATUS[:-1]),
     ("station_status_primary_20240104T000000Z.json", _STATUS[:150]),
     ("station_status_primary_20240105T000000Z.json", _STATUS + " and more"),
@@ -180,7 +193,14 @@ FEED_SNAPSHOTS = [
 _ARCHIVE = json.dumps(
     {
         "hourly": {
-            "time": ["2024-03-31T02:30", "2024-03-10T02:00", None, "n/a", "2023-02-29T00:00", "2024-03-31T02:00"],
+            "time": [
+                "2024-03-31T02:30",
+                "2024-03-10T02:00",
+                None,
+                "n/a",
+                "2023-02-29T00:00",
+                "2024-03-31T02:00",
+            ],
             "temperature_2m": [1, 2.5, None, 4, 5, 6, 7, 8],
             "relative_humidity_2m": [50, 60.5],
             "precipitation": None,
@@ -202,13 +222,24 @@ WEATHER_RESPONSES = [
 _TIME = "2024-03-10T02:30Z"
 _READINGS = [
     *[{"data": _TIME, "valor": value, "estat": "V"} for value in (1.5, 1.5, "2.5", -3, "1e2")],
-    *[{"data": _TIME, "valor": value, "estat": "V"} for value in ("1,5", "NaN", "inf", "1d", "", None)],
-    *[{"data": time, "valor": 1, "estat": "V"} for time in ("2023-02-29T00:00Z", "2024-01-01T00:00", None)],
+    *[
+        {"data": _TIME, "valor": value, "estat": "V"}
+        for value in ("1,5", "NaN", "inf", "1d", "", None)
+    ],
+    *[
+        {"data": time, "valor": 1, "estat": "V"}
+        for time in ("2023-02-29T00:00Z", "2024-01-01T00:00", None)
+    ],
     *[{"data": _TIME, "valor": 1, "estat": state} for state in ("v", "T", None)],
     {"data": "2024-01-01T00:00Z", "valor": 0, "estat": "V", "baseHoraria": "SH"},
 ]
 _ANSWER = json.dumps(
-    [{"codi": 32, "lectures": _READINGS}, {"codi": 33}, {"codi": 36, "lectures": _READINGS}, {"codi": 34, "lectures": _READINGS}]
+    [
+        {"codi": 32, "lectures": _READINGS},
+        {"codi": 33},
+        {"codi": 36, "lectures": _READINGS},
+        {"codi": 34, "lectures": _READINGS},
+    ]
 )
 
 SENSOR_RESPONSES = [
@@ -226,8 +257,10 @@ _CALENDAR = "\n".join(
     [
         "BEGIN:VCALENDAR",
         "DTSTART:19700101",
-        "BEGIN:VEVENT\nDTSTART;VALUE=DATE:20240106\nSUMMARY;LANGUAGE=es:  Día: de\n\n  Re\n\tyes \nEND:VEVENT",
-        "BEGIN:VEVENT\nDTSTART:20240101\nDTSTART:2024-01-02\nSUMMARY:First\nSUMMARY:Last\nEND:VEVENT",
+        "BEGIN:VEVENT\nDTSTART;VALUE=DATE:20240106",
+        "SUMMARY;LANGUAGE=es:  Día: de\n\n  Re\n\tyes \nEND:VEVENT",
+        "BEGIN:VEVENT\nDTSTART:20240101\nDTSTART:2024-01-02",
+        "SUMMARY:First\nSUMMARY:Last\nEND:VEVENT",
         "BEGIN:VEVENT\nDTSTART:20240301T230000Z\nEND:VEVENT",
         "BEGIN:VEVENT\nDTSTART:20240401\nSUMMARY:Cut off",
         "BEGIN:VEVENT\nSUMMARY:No date\nEND:VEVENT",
