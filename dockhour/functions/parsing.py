@@ -6,17 +6,22 @@ from pyspark.sql.types import BooleanType, DataType, StringType, VariantType
 
 from dockhour.schemas import struct
 
-_ZERO_FRACTION = r"^\s*([+-]?\d+)\.0*\s*\z"
+_ZERO_FRACTION = r"\.0*+(?=\s*+(?:,|\z))"
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 _ISO_MINUTE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
 _CALENDAR_DATE = r"^(?!0000)(\d{4}-\d\d-\d\d\z|\d{8})"
-_CSV_FIELD = r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)'
+_QUOTED_FIELD = r'"(?<![^,]")(?:([^",]*+)"(?=,|\z)|(?:[^"]++|"")*+"?[^,]*+)'
+
+
+def plain_integer(text: Column) -> Column:
+    """The bigint in text that has only a sign and digits."""
+    return F.when(text != "", text.try_cast("long"))
 
 
 def whole_number(text: Column) -> Column:
     """The bigint in ``text``: ``12`` and ``12.0`` are whole numbers, ``7.5`` and ``NA`` are not."""
-    digits = F.when(text.contains("."), F.regexp_extract(text, _ZERO_FRACTION, 1)).otherwise(text)
-    return F.when(text != "", digits.try_cast("long"))
+    without_fraction = F.regexp_replace(text, _ZERO_FRACTION, "").try_cast("long")
+    return F.when(text.contains("."), without_fraction).otherwise(plain_integer(text))
 
 
 def finite_number(text: Column) -> Column:
@@ -38,15 +43,16 @@ def calendar_date(text: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one comma-separated line, with their quotes still on."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The fields of a comma-separated line of names or counts, ready for ``plain_integer``.
 
-
-def unquote(field: Column) -> Column:
-    """A CSV field without the double quotes around it."""
-    inner = F.regexp_replace(field, r'(?s)^"(.*?)"?\z', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    Quotes are taken off and ``12.0`` becomes ``12``. A quoted field that holds a comma or a
+    quote is neither a name nor a count, and comes back empty. Working on the whole line keeps
+    the generated code small enough for the JVM to compile.
+    """
+    unquoted = F.when(
+        line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")
+    ).otherwise(line)
+    return F.split(F.regexp_replace(unquoted, _ZERO_FRACTION, ""), ",")
 
 
 def parsed_once(**columns: Column) -> Column:

@@ -1,122 +1,133 @@
 """Correlation matrices in which each pair of columns uses all the rows where both are present."""
 
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Sequence
+from itertools import combinations, combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dockhour.literals import literal_table
+from dockhour.operators.cleaning import drop_incomplete
 from dockhour.operators.ordering import running_counts, top_ranked
 from dockhour.schemas import BIKES, DOCKS, HISTORY, OBS_COUNT, WEATHER
 from dockhour.storage import checkpoint
 
 SIGNAL_COLUMNS = (BIKES, DOCKS, OBS_COUNT, *WEATHER, *HISTORY)
 TIE_DECIMALS = 9
-MAX_BROADCAST_RANKS = 4_000_000
+MAX_BROADCAST_VALUES = 300_000
 
-# What the column with the first index contributes to its pair with the second.
-Operand = Callable[[Column, Column], Column]
-
-
-def _as_array(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(F.array(*[F.col(name).cast("double") for name in columns]).alias("values"))
-
-
-def _own_value(own: Column, partner: Column) -> Column:
-    return F.col("values")[own]
-
-
-def _rank_beside(own: Column, partner: Column) -> Column:
-    return F.col("ranks")[own][partner]
+_MATRIX_SCHEMA = "column_a string, column_b string, n_pairs long, correlation double"
 
 
 def _correlate(
-    rows: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], operand: Operand
+    df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
 ) -> DataFrame:
     """``n_pairs`` and Pearson's ``correlation`` for each listed pair of column indexes.
 
     Every pair is one group of a running aggregate, so a task sends one row per pair to the shuffle.
     """
     firsts, seconds = (F.lit(list(indexes)) for indexes in zip(*pairs))
-    a, b = F.col("a"), seconds[F.col("pair")]
-    paired = rows.select("*", F.posexplode(firsts).alias("pair", "a"))
-    points = paired.select("pair", operand(a, b).alias("x"), operand(b, a).alias("y"))
+    rows = df.select(F.array(*[F.col(name).cast("double") for name in columns]).alias("values"))
+    points = rows.select("values", F.posexplode(firsts).alias("pair", "first")).select(
+        "pair",
+        F.col("values")[F.col("first")].alias("x"),
+        F.col("values")[seconds[F.col("pair")]].alias("y"),
+    )
     # Rounding can leave a constant column with a tiny variance, so the extremes decide.
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.try_divide(
-        F.regr_sxy("x", "y"), F.sqrt(F.regr_sxy("x", "x") * F.regr_sxy("y", "y"))
+    spread = F.sqrt(F.regr_sxy("x", "x") * F.regr_sxy("y", "y"))
+    coefficient = F.greatest(
+        F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.regr_sxy("x", "y"), spread))
     )
-    measured = points.dropna().groupBy("pair").agg(
-        F.count("*").alias("n_pairs"),
-        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias(
-            "correlation"
-        ),
+    per_pair = drop_incomplete(points, ["x", "y"]).groupBy("pair")
+    measured = per_pair.agg(
+        F.count("*").alias("n_pairs"), F.when(varies, coefficient).alias("correlation")
     )
     names = [(pair, columns[first], columns[second]) for pair, (first, second) in enumerate(pairs)]
-    listed = literal_table(rows.sparkSession, names, "pair int, column_a string, column_b string")
+    listed = literal_table(df.sparkSession, names, "pair int, column_a string, column_b string")
     return listed.join(F.broadcast(measured), "pair", "left").drop("pair").fillna(0, ["n_pairs"])
 
 
-def _matrix(rows: DataFrame, columns: Sequence[str], operand: Operand) -> DataFrame:
-    """Compute one triangle of the matrix and mirror it."""
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+def pearson(df: DataFrame, columns: Sequence[str] = SIGNAL_COLUMNS) -> DataFrame:
+    """Pearson's coefficient per ordered pair of ``columns``; null where one is constant."""
+    triangle = _correlate(df, columns, list(combinations_with_replacement(range(len(columns)), 2)))
     mirrored = F.struct(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"))
     cells = F.array_distinct(F.array(F.struct("column_a", "column_b"), mirrored))
-    return _correlate(rows, columns, pairs, operand).select(
-        F.inline(cells), "n_pairs", "correlation"
-    )
+    return triangle.select(F.inline(cells), "n_pairs", "correlation")
 
 
-def pearson(df: DataFrame, columns: Sequence[str] = SIGNAL_COLUMNS) -> DataFrame:
-    """Pearson's coefficient per ordered pair of ``columns``; null where one is constant."""
-    return _matrix(_as_array(df, columns), columns, _own_value)
+def strongest_correlates(
+    df: DataFrame, target: str = BIKES, columns: Sequence[str] = SIGNAL_COLUMNS, n: int = 10
+) -> DataFrame:
+    """The ``n`` of ``columns`` with the highest signed Pearson correlation with ``target``."""
+    names = list(dict.fromkeys([*columns, target]))
+    measured = _correlate(
+        df, names, [(index, names.index(target)) for index in range(len(columns))]
+    )
+    named = measured.select(F.col("column_a").alias("column_name"), "correlation")
+    return top_ranked(named, [F.desc_nulls_last("correlation"), "column_name"], n)
 
 
 def spearman(
     df: DataFrame,
     columns: Sequence[str] = SIGNAL_COLUMNS,
-    max_broadcast_ranks: int = MAX_BROADCAST_RANKS,
+    max_broadcast_values: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
     """Spearman's coefficient per ordered pair of ``columns``, on average ranks.
 
     A value's rank depends on the partner column, whose nulls remove rows. So each distinct value
-    gets one rank per partner, and the rows look these up: by broadcast for a column with few
-    enough distinct values, and by a shuffle join otherwise. Only distinct values are sorted.
+    gets one rank per partner, and the rows look these up. Only distinct values are sorted.
     """
+    indexes = range(len(columns))
     rounded = [F.rint(F.col(name).cast("double") * 10.0**TIE_DECIMALS) for name in columns]
-    rows = checkpoint(df.select([value.alias(f"value{i}") for i, value in enumerate(rounded)]))
+    rows = checkpoint(df.select([value.alias(f"value{a}") for a, value in enumerate(rounded)]))
     ranks = checkpoint(_ranks_per_partner(rows))
-    n_distinct = dict(ranks.groupBy("series").count().collect())
-    for index in range(len(columns)):
-        lookup = ranks.where(F.col("series") == index).select(
-            F.col("value").alias(f"value{index}"), F.col("ranks").alias(f"ranks{index}")
-        )
-        is_small = n_distinct.get(index, 0) * len(columns) <= max_broadcast_ranks
-        rows = rows.join(lookup.hint("broadcast" if is_small else "merge"), f"value{index}", "left")
-    ranked = rows.select(
-        F.array(*[f"ranks{index}" for index in range(len(columns))]).alias("ranks")
+    totals = _rank_totals(ranks, indexes)
+
+    for a, column in totals.items():
+        lookup = ranks.where(F.col("series") == a).select("value", "ranks")
+        strategy = "broadcast" if column.n_distinct <= max_broadcast_values else "merge"
+        rows = rows.join(lookup.toDF(f"value{a}", f"ranks{a}").hint(strategy), f"value{a}", "left")
+    pairs = list(combinations(sorted(totals), 2))
+    sums = [F.sum(F.col(f"ranks{a}")[b] * F.col(f"ranks{b}")[a]) for a, b in pairs]
+    products = dict(zip(pairs, rows.agg(F.array(*sums)).first()[0]))
+
+    def cell(a: int, b: int) -> tuple[int, float | None]:
+        if a not in totals or b not in totals:
+            return 0, None
+        spread = math.sqrt(totals[a].squares[b] * totals[b].squares[a])
+        together = spread if a == b else products[min(a, b), max(a, b)]
+        return totals[a].n_pairs[b], max(-1.0, min(1.0, together / spread)) if spread else None
+
+    cells = [(columns[a], columns[b], *cell(a, b)) for a, b in product(indexes, indexes)]
+    return literal_table(df.sparkSession, cells, _MATRIX_SCHEMA)
+
+
+def _rank_totals(ranks: DataFrame, partners: range) -> dict[int, Row]:
+    """Per column with values: how many differ, and its rows and squared ranks per partner."""
+    counts = [F.col("counts")[partner] for partner in partners]
+    squares = [counts[partner] * F.col("ranks")[partner] ** 2 for partner in partners]
+    per_column = ranks.groupBy("series").agg(
+        F.count("*").alias("n_distinct"),
+        F.array(*map(F.sum, counts)).alias("n_pairs"),
+        F.array(*map(F.sum, squares)).alias("squares"),
     )
-    return _matrix(ranked, columns, _rank_beside)
+    return {column.series: column for column in per_column.collect()}
 
 
 def _ranks_per_partner(rows: DataFrame) -> DataFrame:
-    """Per column (``series``) and distinct ``value``: its average rank beside each column."""
+    """Per column (``series``) and ``value``: its ``counts`` and ``ranks`` beside each column.
+
+    Ranks are measured from the middle one, so their sums of products are already centred.
+    """
     long = rows.select("*", F.posexplode(F.array(*rows.columns)).alias("series", "value"))
-    counts = long.where(F.col("value").isNotNull()).groupBy("series", "value").agg(
-        *[F.count(name).alias(name) for name in rows.columns]
+    per_value = drop_incomplete(long, ["value"]).groupBy("series", "value")
+    counts = per_value.agg(*[F.count(name).alias(name) for name in rows.columns])
+    ranks = [
+        F.col(f"{name}_before") + (F.col(name) - F.col(f"{name}_total")) / 2
+        for name in rows.columns
+    ]
+    return running_counts(counts, "series", "value", rows.columns).select(
+        "series", "value", F.array(*rows.columns).alias("counts"), F.array(*ranks).alias("ranks")
     )
-    ranks = [F.col(f"{name}_before") + (F.col(name) + 1) / 2 for name in rows.columns]
-    accumulated = running_counts(counts, "series", "value", rows.columns)
-    return accumulated.select("series", "value", F.array(*ranks).alias("ranks"))
-
-
-def strongest_correlates(
-    df: DataFrame, target: str = BIKES, columns: Sequence[str] = SIGNAL_COLUMNS, n: int = 10
-) -> DataFrame:
-    """The ``n`` of ``columns`` with the highest signed Pearson correlation with ``target``."""
-    names = list(dict.fromkeys([*columns, target]))
-    pairs = [(index, names.index(target)) for index in range(len(columns))]
-    measured = _correlate(_as_array(df, names), names, pairs, _own_value)
-    named = measured.select(F.col("column_a").alias("column_name"), "correlation")
-    return top_ranked(named, [F.desc_nulls_last("correlation"), "column_name"], n)

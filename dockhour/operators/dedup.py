@@ -60,20 +60,24 @@ def dedup_any_value(
     return df.groupBy(*keys).agg(*filled)
 
 
-def weighted_sums(name: str, weight: Column) -> dict[str, Column]:
-    """The four aggregates behind ``weighted_mean``. They can be added up across deliveries."""
-    value = F.col(name)
-    usable_weight = F.when(value.isNotNull() & (weight > 0), weight.cast("double"))
-    return {
-        f"{name}_weighted_sum": F.sum(value * usable_weight),
-        f"{name}_weight": F.sum(usable_weight),
-        f"{name}_sum": F.sum(value),
-        f"{name}_count": F.count(value),
-    }
+def usable_weight(name: str, weight: Column) -> Column:
+    """A row's say in the mean of ``name``; null unless it has a value and a positive weight."""
+    return F.when(F.col(name).isNotNull() & (weight > 0), weight.cast("double"))
+
+
+def weighted_terms(weight: Column) -> dict[str, Column]:
+    """What a row adds to the four sums behind the ``weighted_mean`` of each measure."""
+    terms = {}
+    for name in MEANS:
+        terms[f"{name}_weighted_sum"] = F.col(name) * usable_weight(name, weight)
+        terms[f"{name}_weight"] = usable_weight(name, weight)
+        terms[f"{name}_sum"] = F.col(name)
+        terms[f"{name}_count"] = F.col(name).isNotNull().cast("long")
+    return terms
 
 
 def weighted_mean(name: str) -> Column:
-    """The mean by weight from ``weighted_sums``, or the plain mean if no value has a weight."""
+    """The mean from summed ``weighted_terms``: by weight, or plain if no value has a weight."""
     return F.coalesce(
         F.try_divide(f"{name}_weighted_sum", f"{name}_weight"),
         F.try_divide(f"{name}_sum", f"{name}_count"),
@@ -95,11 +99,7 @@ def dedup_weighted(
     require_columns(df, [*keys, *MEANS])
     row_weight = F.col(weight) if weight in df.columns else F.lit(1)
     carried = [name for name in carry if name in df.columns]
-    sums = [
-        value.alias(name)
-        for mean in MEANS
-        for name, value in weighted_sums(mean, row_weight).items()
-    ]
+    sums = [F.sum(term).alias(name) for name, term in weighted_terms(row_weight).items()]
     merged = df.groupBy(*keys).agg(
         *sums, total(row_weight).alias(weight), *[_first_present(name, order) for name in carried]
     )

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from dockhour.functions.clock import VALID_PERIOD, Period
 from dockhour.operators.cleaning import drop_incomplete, filter_time_range
-from dockhour.operators.dedup import dedup_any_value, dedup_keep_first, dedup_weighted
+from dockhour.operators.dedup import (
+    dedup_any_value,
+    dedup_keep_first,
+    dedup_weighted,
+    usable_weight,
+)
 from dockhour.operators.enrich import calendar_features, join_holiday_flag, join_weather
 from dockhour.operators.series import add_history, add_history_with_repeats
 from dockhour.schemas import HISTORY, KEY, MEANS, MEASURES, OBS_COUNT, ROW_ID, SOURCE_MONTH, STATION
@@ -55,26 +60,19 @@ def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     A key in both is ``merged``: its means are weighted by report counts, or stay as stored if
     no side has a weighted value. Other rows are unchanged, and new ones are ``inserted``.
     """
-    old = stored.select(*KEY, F.struct(*MEASURES, "origin").alias("old"))
-    new = delivery.select(*KEY, F.struct(*MEASURES, F.lit("inserted").alias("origin")).alias("new"))
-
-    def weight(side: str, name: str) -> Column:
-        count = F.col(side)[OBS_COUNT].cast("double")
-        return F.when(F.col(side)[name].isNotNull() & (count > 0), count)
-
-    def add(left: Column, right: Column) -> Column:
-        return F.zeroifnull(left) + F.zeroifnull(right)
-
-    def merged_mean(name: str) -> Column:
-        old_weight, new_weight = weight("old", name), weight("new", name)
-        weighted = add(F.col("old")[name] * old_weight, F.col("new")[name] * new_weight)
-        return F.coalesce(F.try_divide(weighted, add(old_weight, new_weight)), F.col("old")[name])
-
-    merged = F.struct(
-        *[merged_mean(name).alias(name) for name in MEANS],
-        add(F.col("old")[OBS_COUNT], F.col("new")[OBS_COUNT]).alias(OBS_COUNT),
-        F.lit("merged").alias("origin"),
+    old = stored.select(*KEY, *MEASURES, "origin", F.lit(True).alias("is_stored"))
+    new = delivery.select(*KEY, *MEASURES, F.lit("inserted"), F.lit(False))
+    in_both = F.count("*") > 1
+
+    def mean(name: str) -> Column:
+        weight = usable_weight(name, F.col(OBS_COUNT))
+        weighted = F.sum(F.col(name) * weight) / F.sum(weight)
+        return F.coalesce(F.when(in_both, weighted), F.max_by(name, "is_stored")).alias(name)
+
+    # Unique keys bound a station's rows, so one shuffle can serve this merge and the lags after it.
+    per_key = old.union(new).repartition(STATION).groupBy(*KEY)
+    return per_key.agg(
+        *map(mean, MEANS),
+        F.sum(OBS_COUNT).alias(OBS_COUNT),
+        F.when(in_both, "merged").otherwise(F.max("origin")).alias("origin"),
     )
-    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
-    row = F.when(in_both, merged).otherwise(F.coalesce("old", "new"))
-    return old.join(new, list(KEY), "full").select(*KEY, row.alias("row")).select(*KEY, "row.*")

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockhour.functions.numbers import floor_div
+from dockhour.literals import literal_table
 from dockhour.operators.ordering import number_rows
 from dockhour.schemas import BIKES, HOUR, ROW_ID, STATION, TARGET
-from dockhour.storage import checkpoint
 
 HISTORY_LAGS = (1, 24)
 ROLLING_ROWS = 3
 HISTORY_REACH = max(*HISTORY_LAGS, ROLLING_ROWS - 1)
 MAX_SERIES_ROWS = 100_000
+MAX_LISTED_SERIES = 10_000
 
 
 def _station_series() -> WindowSpec:
@@ -80,17 +81,20 @@ def add_history_with_repeats(
 ) -> DataFrame:
     """As ``add_history``, for series of any length. The ``series`` columns must not be null.
 
-    A series with more than ``max_rows`` rows is spread over tasks in blocks of that size. The
-    result is the same either way.
+    A series with more than ``max_rows`` rows is spread over tasks in blocks of that size. If
+    there are too many such series to list, all series are. The result is the same either way.
     """
     if max_rows < HISTORY_REACH:
         raise ValueError(f"max_rows must be at least {HISTORY_REACH}")
     series = list(series)
     history = _history(Window.partitionBy(*series).orderBy(*order))
-    oversized = df.groupBy(*series).count().where(F.col("count") > max_rows).select(*series)
-    if oversized.isEmpty():
+    too_long = df.groupBy(*series).count().where(F.col("count") > max_rows).select(*series)
+    listed = too_long.take(MAX_LISTED_SERIES + 1)
+    if not listed:
         return df.withColumns(history)
-    oversized = checkpoint(oversized)
+    if len(listed) > MAX_LISTED_SERIES:
+        return _history_in_blocks(df, series, order, max_rows)
+    oversized = F.broadcast(literal_table(df.sparkSession, listed, too_long.schema.toDDL()))
     short = df.join(oversized, series, "left_anti").withColumns(history)
     long = _history_in_blocks(df.join(oversized, series, "left_semi"), series, order, max_rows)
     return short.unionByName(long).select(*df.columns, *history)

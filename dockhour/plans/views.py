@@ -15,7 +15,6 @@ from dockhour.operators.views import bi_view
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import BIKES, HISTORY, KEY, MEASURES, TARGET, WEATHER
 from dockhour.sources.sinks import Outputs
-from dockhour.storage import checkpoint
 
 
 def dashboard_rows(inputs: Inputs) -> DataFrame:
@@ -71,7 +70,8 @@ def model_matrix_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill measures and weather with training medians and standardise them by training moments."""
     inputs, columns = Inputs(spark, data_dir), [*MEASURES, *WEATHER]
-    rows = checkpoint(split_at_time(join_weather(inputs.panel(), inputs.weather())))
-    filled = preparation.impute_median(rows, preparation.fit_medians(sides(rows)[0], columns))
-    scaled = preparation.standardize(filled, preparation.fit_scaling(sides(filled)[0], columns))
+    rows = split_at_time(join_weather(inputs.panel(), inputs.weather()))
+    train, _ = sides(rows)
+    medians, scaling = preparation.fit_medians_and_scaling(train, columns)
+    scaled = preparation.standardize(preparation.impute_median(rows, medians), scaling)
     return scaled.select(*KEY, "split", *[F.col(name).alias(f"z_{name}") for name in columns])

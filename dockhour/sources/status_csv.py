@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dockhour import storage
 from dockhour.functions.numbers import total
-from dockhour.functions.parsing import csv_fields, parsed_once, unquote, whole_number
+from dockhour.functions.parsing import csv_fields, parsed_once, plain_integer
 from dockhour.operators.rollup import hourly_rollup, is_usable_report
 from dockhour.schemas import COUNTS, OBS_COUNT, STATION
 
@@ -34,12 +34,12 @@ def file_month(file_name: Column) -> Column:
 
 
 def _without_marks(text: Column) -> Column:
-    return F.replace(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), F.lit("\r"))
+    return F.ltrim(F.regexp_replace(text, "\r", ""), F.lit(_BYTE_ORDER_MARK))
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add the header's ``width`` and the ``places`` of the report fields in it, 0 if absent."""
-    named = files.withColumn("names", F.transform(csv_fields(header), unquote))
+    named = files.withColumn("names", csv_fields(header))
     places = [F.array_position("names", name).cast("int") for name in REPORT_FIELDS]
     return named.withColumns(
         {
@@ -53,30 +53,29 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
 def _typed_lines(lines: DataFrame, *kept: str) -> DataFrame:
     split = lines.select("*", parsed_once(fields=csv_fields(F.col("line"))))
     is_complete = F.col("is_line") & F.col("has_clock") & (F.size("fields") == F.col("width"))
-    texts = [
-        unquote(F.get("fields", F.col("places")[index] - 1)).alias(name)
+    numbers = [
+        plain_integer(F.get("fields", F.get("places", index) - 1)).alias(name)
         for index, name in enumerate(REPORT_FIELDS)
     ]
-    raw = split.select(
-        "file_name", *kept, "has_clock", "is_line", is_complete.alias("is_complete"), *texts
+    return split.select(
+        "file_name", *kept, "has_clock", "is_line", is_complete.alias("is_complete"), *numbers
     )
-    return raw.withColumns({name: whole_number(F.col(name)) for name in REPORT_FIELDS})
 
 
 def status_lines(files: DataFrame) -> DataFrame:
     """The lines of whole files held in ``csv_text``, with ``line_no`` from 1 after the header."""
-    text = F.btrim(_without_marks(F.col("csv_text")), F.lit("\n"))
-    cleaned = files.select("file_name", text.alias("text"))
-    laid_out = _with_layout(cleaned, F.substring_index("text", "\n", 1))
+    records = F.array_remove(F.split(_without_marks(F.col("csv_text")), "\n"), "")
+    split = files.select("file_name", parsed_once(records=records))
+    laid_out = _with_layout(split, F.get("records", 0))
     lines = laid_out.select(
         "file_name",
         "has_clock",
         "width",
         "places",
-        F.posexplode(F.split("text", "\n+")).alias("line_no", "line"),
+        F.posexplode_outer("records").alias("line_no", "line"),
     )
     numbered = lines.withColumns(
-        {"line_no": F.col("line_no").cast("long"), "is_line": F.col("line_no") > 0}
+        {"line_no": F.col("line_no").cast("long"), "is_line": F.zeroifnull("line_no") > 0}
     )
     return _typed_lines(numbered, "line_no")
 

@@ -4,17 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from dockhour.functions.clock import floor_hour
-from dockhour.functions.parsing import finite_number, iso_minute, with_json_document
+from dockhour.functions.numbers import nan_to_null
+from dockhour.functions.parsing import iso_minute, with_json_document
 from dockhour.operators.cleaning import drop_incomplete
 from dockhour.schemas import HOUR, WEATHER, struct
 
 
 def parse_weather(responses: DataFrame, measures: Sequence[str] = WEATHER) -> DataFrame:
     """One row per response with its arrays as columns; ``time`` is null if it is unreadable."""
-    arrays = struct(**dict.fromkeys(["time", *measures], ArrayType(StringType())))
+    arrays = struct(
+        time=ArrayType(StringType()), **dict.fromkeys(measures, ArrayType(DoubleType()))
+    )
     parsed = with_json_document(responses, struct(hourly=arrays))
     return parsed.select("response_id", "grid_cell", "document.hourly.*")
 
@@ -46,7 +49,7 @@ def weather_rows(parsed: DataFrame, measures: Sequence[str] = WEATHER) -> DataFr
         "grid_cell",
         "time",
         floor_hour(F.col("time")).alias(HOUR),
-        *[finite_number(F.col("step")[name]).alias(name) for name in measures],
+        *[nan_to_null(F.col("step")[name]).alias(name) for name in measures],
     )
 
 

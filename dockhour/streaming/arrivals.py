@@ -58,25 +58,25 @@ def merge_stream(
     stream: DataFrame,
     table_dir: str,
     part: str,
-    reduce_batch: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Fold each batch into a stored table exactly once, and return the table.
 
-    ``reduce_batch`` shrinks a batch to one row per key. ``combine`` gets those rows together with
-    the stored rows of the same parts and must again give one row per key. The table is the only
-    state, so a row may arrive however late without a state store that grows for ever.
+    ``prepare`` gives a batch's rows their ``part`` and a form that can be combined. ``combine``
+    gets them together with the stored rows of those parts and gives one row per key. The table
+    is the only state, so a row may arrive however late without a state store that never shrinks.
     """
     spark = stream.sparkSession
-    schema = combine(reduce_batch(empty_table(spark, stream.schema))).schema
+    schema = combine(prepare(empty_table(spark, stream.schema))).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with storage.cached(reduce_batch(batch)) as arrived:
-            UpsertTable(batch.sparkSession, table_dir, schema, part).merge(
-                f"batch-{batch_id}",
-                touched=arrived,
-                combine=lambda stored: combine(stored.select(arrived.columns).union(arrived)),
-            )
+        arrived = prepare(batch)
+        UpsertTable(batch.sparkSession, table_dir, schema, part).merge(
+            f"batch-{batch_id}",
+            touched=arrived,
+            combine=lambda stored: combine(stored.select(arrived.columns).union(arrived)),
+        )
 
     run_until_caught_up(stream.writeStream.foreachBatch(merge), table_dir)
     return UpsertTable(spark, table_dir, schema, part).read()

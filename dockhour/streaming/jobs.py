@@ -57,7 +57,7 @@ def stream_hourly_rollup(
         valid_reports(read_arrivals(spark, data_dir, "status_reports", files_per_batch)),
         Outputs(spark, out_dir).path("live_hourly"),
         EVENT_MONTH,
-        reduce_batch=totals.report_sums,
+        prepare=totals.report_sums,
         combine=totals.hourly_means,
     )
     return stored.select(STATION, "utc_hour", HOUR, *MEASURES)
@@ -80,7 +80,7 @@ def stream_latest_station_status(
         valid_reports(read_arrivals(spark, data_dir, "status_reports", files_per_batch)),
         Outputs(spark, out_dir).path("current_status"),
         "bucket",
-        reduce_batch=newest,
+        prepare=newest,
         combine=newest,
     )
     return stored.drop("bucket")
@@ -100,7 +100,7 @@ def stream_gold_upsert(
         ),
         Outputs(spark, out_dir).path("live_gold"),
         EVENT_MONTH,
-        reduce_batch=totals.station_hour_sums,
+        prepare=totals.station_hour_sums,
         combine=lambda sums: join_weather(totals.weighted_means(sums), weather),
     )
     return stored.select(*KEY, *MEASURES, "n_merged", *WEATHER)
@@ -138,7 +138,7 @@ def stream_forecast_error_monitor(
         read_arrivals(spark, data_dir, "forecast_log", files_per_batch),
         Outputs(spark, out_dir).path("daily_forecast_errors"),
         EVENT_MONTH,
-        reduce_batch=batch_errors,
+        prepare=batch_errors,
         combine=totals.daily_errors,
     )
     return stored.select("model_name", "date", "n_rows", "mae", "rmse")

@@ -1,6 +1,6 @@
 """Aggregates in a form that later arrivals can be added to.
 
-Each table has a pair of functions. The first reduces arrived rows to sums and counts. The second
+Each table has a pair of functions. The first turns arrived rows into sums and counts. The second
 adds such rows up per key and derives the published figures, keeping the sums for the next time.
 """
 
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from dockhour.forecast.evaluation import absolute_error
 from dockhour.functions.clock import month_number
-from dockhour.functions.numbers import total
-from dockhour.operators.dedup import weighted_mean, weighted_sums
+from dockhour.operators.dedup import weighted_mean, weighted_terms
 from dockhour.operators.rollup import per_utc_hour
 from dockhour.schemas import COUNTS, EVENT_MONTH, HOUR, KEY, MEANS, OBS_COUNT, STATION
 
@@ -39,16 +38,15 @@ def hourly_means(sums: DataFrame) -> DataFrame:
 
 
 def station_hour_sums(hours: DataFrame) -> DataFrame:
-    """Weighted and plain sums of hourly rows per station and hour."""
-    sums = [
-        value.alias(name) for mean in MEANS for name, value in weighted_sums(
-            mean, F.col(OBS_COUNT)
-        ).items()
-    ]
-    merged = hours.groupBy(*KEY).agg(
-        *sums, total(OBS_COUNT).alias(OBS_COUNT), F.count("*").alias("n_merged")
+    """Each hourly row as its own sums; keys rarely repeat, so grouping them first would not pay."""
+    terms = [term.alias(name) for name, term in weighted_terms(F.col(OBS_COUNT)).items()]
+    return hours.select(
+        *KEY,
+        *terms,
+        F.zeroifnull(OBS_COUNT).alias(OBS_COUNT),
+        F.lit(1).cast("long").alias("n_merged"),
+        month_number(F.col(HOUR)).alias(EVENT_MONTH),
     )
-    return merged.withColumn(EVENT_MONTH, month_number(F.col(HOUR)))
 
 
 def weighted_means(sums: DataFrame) -> DataFrame:

@@ -121,8 +121,9 @@ def test_windows_count_rows_across_gaps(spark):
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("max_rows", [24, 25, 170])
-def test_history_of_a_hot_series_equals_a_plain_loop(spark, max_rows):
+@pytest.mark.parametrize(("max_rows", "max_listed"), [(24, 10), (25, 1), (170, 10)])
+def test_history_of_a_hot_series_equals_a_plain_loop(spark, monkeypatch, max_rows, max_listed):
+    monkeypatch.setattr(series, "MAX_LISTED_SERIES", max_listed)
     rng = random.Random(max_rows)
     keys = [(1, hour(7))] * 300 + [
         (rng.choice([1, 2, 2, 3]), hour(rng.randrange(40))) for _ in range(400)

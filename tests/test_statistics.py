@@ -70,7 +70,7 @@ def test_describe_equals_pandas(values, frame):
     [
         ("pearson", correlation.pearson),
         ("spearman", correlation.spearman),
-        ("spearman", lambda df, columns: correlation.spearman(df, columns, max_broadcast_ranks=0)),
+        ("spearman", lambda df, columns: correlation.spearman(df, columns, max_broadcast_values=0)),
     ],
 )
 def test_correlations_equal_pandas(values, frame, method, operator):
