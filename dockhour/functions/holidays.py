@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dockhour.functions.numbers import flag, floor_div
+from dockhour.functions.parsing import mentions
 
 # Narrowest first: a date in several scopes is reported under the first that applies.
 SCOPES = ("city", "catalunya", "spain")
@@ -13,8 +14,7 @@ SCOPE_FLAGS = tuple(f"is_holiday_{scope}" for scope in SCOPES)
 
 def scope_flags(scope_text: Column) -> dict[str, Column]:
     """One flag per scope that the text mentions in any case. No scope implies another."""
-    lowered = F.lower(scope_text)
-    return {name: flag(lowered.contains(scope)) for name, scope in zip(SCOPE_FLAGS, SCOPES)}
+    return {name: flag(mentions(scope_text, scope)) for name, scope in zip(SCOPE_FLAGS, SCOPES)}
 
 
 def holiday_any() -> Column:

@@ -1,5 +1,7 @@
 """Tolerant readers for raw text. Whatever cannot be read becomes null; nothing raises."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, VariantType
@@ -13,6 +15,11 @@ _CALENDAR_DATE = r"^(?!0000)(\d{4}-\d\d-\d\d\z|\d{8})"
 _QUOTED_FIELD = r'"(?<![^,]")(?:([^",]*+)"(?=,|\z)|(?:[^"]++|"")*+"?[^,]*+)'
 
 
+def mentions(text: Column, fragment: str) -> Column:
+    """Whether ``text`` contains ``fragment``, ignoring case but not accents."""
+    return text.rlike(f"(?iu){re.escape(fragment)}")
+
+
 def plain_integer(text: Column) -> Column:
     """The bigint in text that has only a sign and digits."""
     return F.when(text != "", text.try_cast("long"))

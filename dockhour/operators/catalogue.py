@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhour.errors import MissingColumnError
+from dockhour.functions.parsing import mentions
 
 
 def filter_codes(df: DataFrame, column: str, codes: Iterable) -> DataFrame:
@@ -21,9 +22,6 @@ def search_values(df: DataFrame, column_like: str, text: str, n: int = 50) -> Da
     column = next((name for name in df.columns if column_like.lower() in name.lower()), None)
     if column is None:
         raise MissingColumnError(f"no column name contains {column_like!r}")
-    values = df.select(
-        F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")
-    )
-    return values.where(
-        F.lower("value").contains(text.lower())
-    ).distinct().orderBy("value").limit(n)
+    value = F.col(column).cast("string")
+    spellings = df.where(mentions(value, text)).select(value.alias("value")).distinct()
+    return spellings.orderBy("value").limit(n).select(F.lit(column).alias("column_name"), "value")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockhour.functions.numbers import total
 from dockhour.literals import literal_table
+from dockhour.operators.cleaning import drop_incomplete
 from dockhour.operators.ordering import number_rows, running_counts
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -98,7 +99,7 @@ def box_stats(df: DataFrame, column: str, conditions: Sequence[str]) -> DataFram
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """``n_rows`` per non-null value of ``column``."""
-    return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n_rows"))
+    return drop_incomplete(df, [column]).groupBy(column).agg(F.count("*").alias("n_rows"))
 
 
 def unit_histogram(df: DataFrame, column: str, low: int = 0, high: int = 60) -> DataFrame:

@@ -12,7 +12,7 @@ from dockhour.operators.dedup import (
     usable_weight,
 )
 from dockhour.operators.enrich import calendar_features, join_holiday_flag, join_weather
-from dockhour.operators.series import add_history, add_history_with_repeats
+from dockhour.operators.series import add_history, add_history_of_any_length
 from dockhour.schemas import HISTORY, KEY, MEANS, MEASURES, OBS_COUNT, ROW_ID, SOURCE_MONTH, STATION
 
 LAG_SCOPES = {"series": (STATION,), "part": (STATION, SOURCE_MONTH)}
@@ -40,7 +40,7 @@ def build_gold(
 
     Lags follow each station's whole ``series``, or restart in every monthly ``part``.
     """
-    lagged = add_history_with_repeats(drop_incomplete(silver), LAG_SCOPES[lag_scope])
+    lagged = add_history_of_any_length(drop_incomplete(silver), LAG_SCOPES[lag_scope])
     return add_context(lagged, weather, holidays)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhour.functions.holidays import easter_sunday
+from dockhour.functions.parsing import mentions
 
 # Language codes that a calendar's file name may carry, in order of precedence.
 LANGUAGES = ("ca", "es", "en", "fr")
@@ -109,8 +110,7 @@ def holiday_calendar(
 
 def tag_language(df: DataFrame, file_name: str = "source_file") -> DataFrame:
     """Add ``lang``: the first known code that follows an underscore in the file name."""
-    lowered = F.lower(file_name)
-    matches = [F.when(lowered.contains(f"_{code}"), code) for code in LANGUAGES]
+    matches = [F.when(mentions(F.col(file_name), f"_{code}"), code) for code in LANGUAGES]
     return df.withColumn("lang", F.coalesce(*matches, F.lit("unknown")))
 
 

@@ -3,9 +3,10 @@
 Offsets count rows, not hours: gaps are never filled, so after a gap the previous row is simply
 the last hour that was observed.
 
-Most functions here expect one row per station and hour. The calendar then bounds a series at
-8,784 rows a year however much the station reported, and all their windows share one sort.
-``add_history_with_repeats`` is for tables whose keys still repeat, which have no such bound.
+Most functions here expect a panel: one row per station and hour of the valid period. The calendar
+bounds such a series at 8,784 rows a year, however much the station reported, and all windows
+share one sort. ``add_history_of_any_length`` is for tables whose keys repeat or whose years are
+open, where one series could be a large share of all rows.
 """
 
 from collections.abc import Sequence
@@ -73,22 +74,25 @@ def series_tails(panel: DataFrame, rows: int = HISTORY_REACH) -> DataFrame:
     return ranked.where(F.col("_age") <= rows).drop("_age")
 
 
-def add_history_with_repeats(
+def add_history_of_any_length(
     df: DataFrame,
     series: Sequence[str] = (STATION,),
     order: Sequence[str] = (HOUR, ROW_ID),
     max_rows: int = MAX_SERIES_ROWS,
+    unbounded: Column | None = None,
 ) -> DataFrame:
-    """As ``add_history``, for series of any length. The ``series`` columns must not be null.
+    """As ``add_history``, for series that nothing bounds. ``series`` columns must not be null.
 
     A series with more than ``max_rows`` rows is spread over tasks in blocks of that size. If
     there are too many such series to list, all series are. The result is the same either way.
+    Where only some rows can make a series long, ``unbounded`` spares counting the others.
     """
     if max_rows < HISTORY_REACH:
         raise ValueError(f"max_rows must be at least {HISTORY_REACH}")
     series = list(series)
     history = _history(Window.partitionBy(*series).orderBy(*order))
-    too_long = df.groupBy(*series).count().where(F.col("count") > max_rows).select(*series)
+    lengths = (df if unbounded is None else df.where(unbounded)).groupBy(*series).count()
+    too_long = lengths.where(F.col("count") > max_rows).select(*series)
     listed = too_long.take(MAX_LISTED_SERIES + 1)
     if not listed:
         return df.withColumns(history)

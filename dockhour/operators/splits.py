@@ -1,19 +1,18 @@
 """Divide rows into training and test sets. Every split adds a ``split`` column."""
 
 import math
-from bisect import bisect_left
+import operator
 from collections.abc import Sequence
 from datetime import datetime
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhour.errors import require_columns
 from dockhour.functions.clock import wall_clock
-from dockhour.operators.cleaning import drop_incomplete
-from dockhour.operators.ordering import number_rows
+from dockhour.operators.distributions import value_counts
+from dockhour.operators.ordering import number_rows, running_counts
 from dockhour.operators.sampling import SEED, ExactSampler, HashOrder
 from dockhour.schemas import HOUR, KEY, STATION
 
@@ -21,15 +20,15 @@ TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.8
 TEST_FROM = datetime(2025, 1, 1)
 
-# Which row, counted from 1 in time order, supplies the cut when a share of the rows should train.
-CUT_RULES = {"ridge": math.ceil, "boosting": lambda rows: math.floor(rows) + 1}
+# The cut is the first hour by whose end the rows so far reach, or exceed, the training share.
+CUT_RULES = {"ridge": operator.ge, "boosting": operator.gt}
 
 
-def _share_of(n_rows: int, share: float) -> Fraction:
-    """``share * n_rows`` without the rounding error that could move a split by one row."""
+def _exact(share: float) -> Fraction:
+    """The share without the rounding error that could move a split by one row."""
     if not 0 < share < 1:
         raise ValueError("the training share must lie between 0 and 1")
-    return Fraction(str(share)) * n_rows
+    return Fraction(str(share))
 
 
 def _side(is_training: Column) -> Column:
@@ -53,19 +52,16 @@ def split_at_time(df: DataFrame, cut: datetime | None = TEST_FROM) -> DataFrame:
 
 
 def quantile_cuts(df: DataFrame, share: float = TRAIN_SHARE) -> dict[str, datetime | None]:
-    """The exact cut under each of the ``CUT_RULES``; ``None`` for a table without hours.
-
-    Only one count per hour is gathered, which the calendar bounds at 8,784 a year.
-    """
-    hours = sorted(drop_incomplete(df, [HOUR]).groupBy(HOUR).count().collect())
-    if not hours:
-        return dict.fromkeys(CUT_RULES)
-    rows_so_far = list(accumulate(count for _, count in hours))
-    wanted = _share_of(rows_so_far[-1], share)
-    return {
-        name: hours[bisect_left(rows_so_far, rule(wanted))][HOUR]
+    """The exact cut under each of the ``CUT_RULES``; ``None`` for a table without hours."""
+    hours = value_counts(df, HOUR).withColumn("series", F.lit(0))
+    wanted = _exact(share)
+    reached = (F.col("n_rows_before") + F.col("n_rows")) * wanted.denominator
+    needed = F.col("n_rows_total") * wanted.numerator
+    cuts = [
+        F.min(F.when(rule(reached, needed), F.col(HOUR))).alias(name)
         for name, rule in CUT_RULES.items()
-    }
+    ]
+    return running_counts(hours, "series", HOUR, ["n_rows"]).agg(*cuts).first().asDict()
 
 
 def split_at_quantile(df: DataFrame, rule: str, share: float = TRAIN_SHARE) -> DataFrame:
@@ -76,7 +72,7 @@ def split_at_quantile(df: DataFrame, rule: str, share: float = TRAIN_SHARE) -> D
 def number_and_split(df: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
     """Add each row's ``position`` by hour and station, and train on exactly the first ``share``."""
     numbered, n_rows = number_rows(df, [HOUR, STATION])
-    n_train = math.floor(_share_of(n_rows, share))
+    n_train = math.floor(_exact(share) * n_rows)
     return numbered.withColumn("split", _side(F.col("position") <= n_train))
 
 
@@ -97,6 +93,5 @@ def split_at_random(
 ) -> DataFrame:
     """Train on a uniform sample of exactly ``share`` of the rows. ``keys`` must be unique."""
     sampler = ExactSampler(df, HashOrder.seeded(keys, seed))
-    return df.withColumn(
-        "split", _side(sampler.first(round(_share_of(sampler.available(), share))))
-    )
+    n_train = round(_exact(share) * sampler.available())
+    return df.withColumn("split", _side(sampler.first(n_train)))

@@ -57,10 +57,14 @@ def with_conditions(hours: DataFrame, weather: DataFrame, holidays: DataFrame) -
     return enrich.join_holiday_scopes(with_weather, holidays)
 
 
-def bi_view(panel: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The 30-column dashboard table, from one row per station and hour."""
-    rows = with_conditions(add_history(since(panel)), weather, holidays)
-    return rows.withColumns(weather_flags_bi()).select(*BI_COLUMNS)
+def with_dashboard_flags(hours: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the conditions, and the rain and wind flags that dashboards segment by."""
+    return with_conditions(hours, weather, holidays).withColumns(weather_flags_bi())
+
+
+def bi_view(lagged: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The 30-column dashboard table, from unique hourly rows that have their history columns."""
+    return with_dashboard_flags(since(lagged), weather, holidays).select(*BI_COLUMNS)
 
 
 def ml_features(panel: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockhour.functions.weather import weather_flags_bi
 from dockhour.operators import correlation, distributions, profiles
 from dockhour.operators.cleaning import drop_incomplete
 from dockhour.operators.enrich import (
@@ -15,7 +14,7 @@ from dockhour.operators.enrich import (
 )
 from dockhour.operators.rollup import local_hour_rollup, valid_reports
 from dockhour.operators.series import add_history
-from dockhour.operators.views import with_conditions
+from dockhour.operators.views import with_dashboard_flags
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import BIKES, STATION
 from dockhour.sources.sinks import Outputs
@@ -38,12 +37,6 @@ def _hours_with_weather(inputs: Inputs) -> DataFrame:
     return join_weather(inputs.hours_in_period(), inputs.weather())
 
 
-def _with_flags(hours: DataFrame, inputs: Inputs) -> DataFrame:
-    return with_conditions(hours, inputs.weather(), inputs.holidays()).withColumns(
-        weather_flags_bi()
-    )
-
-
 def _signals(inputs: Inputs) -> DataFrame:
     return join_weather(add_history(inputs.panel()), inputs.weather())
 
@@ -101,7 +94,7 @@ def bikes_clipped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of availability with and without holidays, rain and wind."""
     inputs = Inputs(spark, data_dir)
-    rows = _with_flags(inputs.hours_in_period(), inputs)
+    rows = with_dashboard_flags(inputs.hours_in_period(), inputs.weather(), inputs.holidays())
     return distributions.box_stats(rows, BIKES, ["holiday_any", "is_rain", "is_windy"])
 
 
@@ -155,7 +148,8 @@ def condition_rates(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def dashboard_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the dashboard's daily availability figures by holiday, rain and wind."""
     inputs = Inputs(spark, data_dir)
-    return profiles.daily_kpis(_with_flags(inputs.panel(), inputs))
+    rows = with_dashboard_flags(inputs.panel(), inputs.weather(), inputs.holidays())
+    return profiles.daily_kpis(rows)
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

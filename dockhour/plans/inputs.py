@@ -1,5 +1,6 @@
 """The input tables of a job, and the few standard ways in which jobs look at them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockhour.operators.cleaning import drop_incomplete, filter_time_range
 from dockhour.operators.gold import clean_panel
 from dockhour.operators.views import ml_features
-from dockhour.sources.tables import read_documents, read_table
+from dockhour.sources.tables import fingerprint, read_documents, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,10 @@ class Inputs:
         """A table of raw files or answers, ready to be parsed in parallel."""
         return read_documents(self.spark, self.folder, name)
 
+    def fingerprint(self, names: Sequence[str]) -> str:
+        """A stamp of the files that the named tables consist of now."""
+        return fingerprint(self.spark, [table_path(self.folder, name) for name in names])
+
     def weather(self) -> DataFrame:
         """City-wide hourly weather as delivered."""
         return self.table("weather_hours")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhour.forecast.models import FULL_BOOSTING, Boosting, load_model
-from dockhour.forecast.scoring import score_recent
+from dockhour.forecast.scoring import score_recent, scores_for_dashboard
 from dockhour.functions.clock import VALID_PERIOD
 from dockhour.operators import holidays, quality
 from dockhour.operators.gold import add_context, dedup_and_relag
@@ -18,12 +18,14 @@ from dockhour.schemas import HOUR, KEY, MEASURES, ROW_ID, SOURCE_MONTH, STATION
 from dockhour.sources import status_csv
 from dockhour.sources.calendars import calendar_events
 from dockhour.sources.sinks import Outputs
-from dockhour.sources.tables import table_path
-from dockhour.sources.weather import area_weather, parse_weather, weather_rows
+from dockhour.sources.weather import area_weather, parse_weather, weather_errors, weather_rows
+
+REPORT_INPUTS = ("status_reports", "weather_hours", "holiday_days")
+LANDED_INPUTS = ("status_files", "weather_responses", "calendar_files")
 
 
 def _reports_to_gold(
-    layers: Layers, out: Outputs, reports: DataFrame, weather: DataFrame, holiday_list: DataFrame
+    layers: Layers, reports: DataFrame, weather: DataFrame, holiday_list: DataFrame
 ) -> DataFrame:
     """Store silver and gold, and account for the rows that were removed or merged on the way."""
     hourly = hourly_rollup(valid_reports(reports), by=[SOURCE_MONTH])
@@ -31,16 +33,13 @@ def _reports_to_gold(
     merged = add_context(dedup_and_relag(silver, order=None), weather, holiday_list)
     gold = layers.table("gold", merged, check=quality.require_unique)
 
-    def report() -> None:
-        clock = F.col("last_reported")
-        removed = {
-            "removed_for_bad_time": clock.isNull() | ~VALID_PERIOD.contains_epoch(clock),
-            "removed_for_no_station": VALID_PERIOD.contains_epoch(clock) & F.col(STATION).isNull(),
-        }
-        out.csv("removed_reports", quality.count_faults(reports, removed))
-        out.csv("merged_keys", quality.duplicate_report(silver))
-
-    layers.step("gold_reports", report)
+    good_time = F.coalesce(VALID_PERIOD.contains_epoch(F.col("last_reported")), F.lit(False))
+    removed = {
+        "removed_for_bad_time": ~good_time,
+        "removed_for_no_station": good_time & F.col(STATION).isNull(),
+    }
+    layers.csv("removed_reports", quality.count_faults(reports, removed))
+    layers.csv("merged_keys", quality.duplicate_report(silver))
     return gold
 
 
@@ -49,15 +48,39 @@ def status_to_gold_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Started again with the same ``out_dir``, it goes on from the layers that were finished.
     """
-    inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    reports, weather, holiday_list = inputs.table(
-        "status_reports"
-    ), inputs.weather(), inputs.holidays()
-    paths = [
-        table_path(data_dir, name) for name in ("status_reports", "weather_hours", "holiday_days")
-    ]
-    return _reports_to_gold(
-        Layers(out, "status_to_gold", paths), out, reports, weather, holiday_list
+    inputs = Inputs(spark, data_dir)
+    layers = Layers(Outputs(spark, out_dir), inputs.fingerprint(REPORT_INPUTS))
+    reports = inputs.table("status_reports")
+    return _reports_to_gold(layers, reports, inputs.weather(), inputs.holidays())
+
+
+def _landed_reports(layers: Layers, inputs: Inputs) -> DataFrame:
+    lines = status_csv.bronze_reports(status_csv.status_lines(inputs.documents("status_files")))
+    month = status_csv.file_month(F.col("file_name"))
+    return layers.table("bronze_status", lines.withColumn(SOURCE_MONTH, month))
+
+
+def _landed_weather(layers: Layers, inputs: Inputs, grid_cell: str | None) -> DataFrame:
+    parsed = parse_weather(inputs.documents("weather_responses"))
+    rows = layers.table("bronze_weather", weather_rows(parsed))
+    layers.csv("weather_errors", weather_errors(parsed))
+    hourly = layers.table("silver_weather", area_weather(rows, grid_cell))
+    # No hour comes twice here, so the hour itself can stand in for the reading order.
+    return hourly.withColumn(ROW_ID, F.col(HOUR))
+
+
+def _landed_holidays(layers: Layers, inputs: Inputs) -> DataFrame:
+    events = calendar_events(inputs.table("calendar_files"), ".ics", unescape=True)
+    return layers.table("bronze_holidays", holidays.holidays_by_language(events))
+
+
+def _train_and_score(layers: Layers, features: DataFrame, boosting: Boosting) -> DataFrame:
+    out, model = layers.out, None
+    if can_train(features):
+        layers.step(BOOSTED_MODEL, lambda: publish_boosted_model(features, out, boosting))
+        model = load_model(out.spark, out.path(BOOSTED_MODEL))
+    return layers.table(
+        "forecasts_for_dashboard", scores_for_dashboard(score_recent(features, model))
     )
 
 
@@ -75,39 +98,20 @@ def full_refresh_from_landed_files(
     files count as regional holidays on top of the rule-based ones. Started again with the same
     ``out_dir``, the job goes on from the layers that were finished.
     """
-    inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    landed = {
-        name: inputs.documents(name)
-        for name in ("status_files", "weather_responses", "calendar_files")
-    }
-    paths = [table_path(data_dir, name) for name in landed]
-    layers = Layers(out, "full_refresh", paths, settings=f"{grid_cell} {boosting}")
+    inputs = Inputs(spark, data_dir)
+    stamp = f"{inputs.fingerprint(LANDED_INPUTS)} {grid_cell} {boosting}"
+    layers = Layers(Outputs(spark, out_dir), stamp)
 
-    lines = status_csv.bronze_reports(status_csv.status_lines(landed["status_files"]))
-    events = calendar_events(landed["calendar_files"], ".ics", unescape=True)
-    reports = layers.table(
-        "bronze_status", lines.withColumn(SOURCE_MONTH, status_csv.file_month(F.col("file_name")))
-    )
-    readings = layers.table(
-        "bronze_weather", weather_rows(parse_weather(landed["weather_responses"]))
-    )
-    listed = layers.table("bronze_holidays", holidays.holidays_by_language(events))
-
-    weather = layers.table("silver_weather", area_weather(readings, grid_cell)).withColumn(
-        ROW_ID, F.col(HOUR)
-    )
-    gold = _reports_to_gold(layers, out, reports, weather, listed)
+    listed = _landed_holidays(layers, inputs)
+    weather = _landed_weather(layers, inputs, grid_cell)
+    gold = _reports_to_gold(layers, _landed_reports(layers, inputs), weather, listed)
 
     by_rule = holidays.holidays_by_rule(years_to_cover(gold))
     scoped = layers.table(
         "silver_holidays", by_rule.unionByName(holidays.holidays_by_scope(listed))
     )
-    panel = gold.select(*KEY, *MEASURES)
-    layers.table("bi_view", bi_view(panel, weather, scoped))
-    features = layers.table("ml_features", ml_features(panel, weather, scoped))
-
-    model = None
-    if can_train(features):
-        layers.step(BOOSTED_MODEL, lambda: publish_boosted_model(features, out, boosting))
-        model = load_model(spark, out.path(BOOSTED_MODEL))
-    return layers.table("scored_forecasts", score_recent(features, model))
+    layers.table("bi_view", bi_view(gold, weather, scoped))
+    features = layers.table(
+        "ml_features", ml_features(gold.select(*KEY, *MEASURES), weather, scoped)
+    )
+    return _train_and_score(layers, features, boosting)

@@ -4,36 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhour.forecast import preparation
+from dockhour.functions.clock import VALID_PERIOD, wall_clock
 from dockhour.operators import quality
 from dockhour.operators.cleaning import drop_incomplete
 from dockhour.operators.coverage import flag_reliable_stations, station_coverage
 from dockhour.operators.dedup import dedup_keep_first
 from dockhour.operators.enrich import calendar_features, join_holiday_scopes, join_weather
-from dockhour.operators.series import add_history, add_outcome
+from dockhour.operators.series import add_history, add_history_of_any_length, add_outcome
 from dockhour.operators.splits import sides, split_at_time
-from dockhour.operators.views import bi_view
+from dockhour.operators.views import bi_view, since, with_dashboard_flags
 from dockhour.plans.inputs import Inputs
-from dockhour.schemas import BIKES, HISTORY, KEY, MEASURES, TARGET, WEATHER
+from dockhour.schemas import BIKES, HISTORY, HOUR, KEY, MEASURES, TARGET, WEATHER
 from dockhour.sources.sinks import Outputs
 
 
-def dashboard_rows(inputs: Inputs) -> DataFrame:
-    """The dashboard table, built from the first row of each station and hour."""
-    panel = dedup_keep_first(drop_incomplete(inputs.hours()))
-    return bi_view(panel, inputs.weather(), inputs.holidays())
+def _dashboard_hours(inputs: Inputs) -> DataFrame:
+    return dedup_keep_first(drop_incomplete(since(inputs.hours())))
 
 
 def bi_view_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the 30-column dashboard table and its control totals."""
-    out = Outputs(spark, out_dir)
-    stored = out.table("bi_view", dashboard_rows(Inputs(spark, data_dir)))
+    inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    after_period = F.col(HOUR) > wall_clock(VALID_PERIOD.last_hour)
+    lagged = add_history_of_any_length(
+        _dashboard_hours(inputs), order=[HOUR], unbounded=after_period
+    )
+    stored = out.table("bi_view", bi_view(lagged, inputs.weather(), inputs.holidays()))
     out.csv("bi_view_report", quality.bi_totals(stored))
     return stored
 
 
 def bi_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the dashboard table's control totals from its inputs, to compare a build with."""
-    return quality.bi_totals(dashboard_rows(Inputs(spark, data_dir)))
+    inputs = Inputs(spark, data_dir)
+    rows = with_dashboard_flags(_dashboard_hours(inputs), inputs.weather(), inputs.holidays())
+    return quality.bi_totals(rows)
 
 
 def reliable_station_views(

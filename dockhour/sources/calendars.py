@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockhour.errors import MissingInputError
-from dockhour.functions.parsing import calendar_date
+from dockhour.functions.parsing import calendar_date, mentions
 from dockhour.sources.landing import decoded
 
 # The lines between a BEGIN and the next END, unless another BEGIN shows that it was cut off.
@@ -36,10 +36,10 @@ def calendar_events(
 ) -> DataFrame:
     """``date``, ``name`` and ``source_file`` of every complete event that has a real date.
 
-    Only files whose lower-cased name contains ``name_contains`` are read, and it is an error
+    Only files whose name contains ``name_contains``, in any case, are read, and it is an error
     if there is none. An event without a summary has an empty name.
     """
-    calendars = files.where(F.lower("file_name").contains(name_contains))
+    calendars = files.where(mentions(F.col("file_name"), name_contains))
     if calendars.isEmpty():
         raise MissingInputError(f"no calendar file has {name_contains!r} in its name")
     text = _unfolded(decoded(F.col("ics_bytes")))

@@ -1,11 +1,8 @@
 """Folders in which raw files land."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockhour import storage
 from dockhour.operators.cleaning import conform_schema
 from dockhour.schemas import INPUT_TABLES
 
@@ -18,12 +15,10 @@ LANDED_TABLES = {
     "sensor_responses": "*.json",
 }
 
+# By default a file stream ignores files a week older than its newest, which would lose backfills.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
-def _files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
-    for path in paths:
-        storage.require_path(spark, path, "the input")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load([str(path) for path in paths], format="binaryFile")
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def decoded(content: Column) -> Column:
@@ -31,8 +26,8 @@ def decoded(content: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(content.cast("string")), F.decode(content, "ISO-8859-1"))
 
 
-def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files below ``folder`` in the shape of one of the ``LANDED_TABLES``.
+def watch_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Stream the files below ``folder`` in the shape of one of the ``LANDED_TABLES``.
 
     A service's answer does not say what was asked for, so the place or site is the name of the
     file's own folder, and the year is the first in the file's name. Spark does not list files
@@ -40,7 +35,8 @@ def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     file_name, subject = (F.element_at(F.split("path", "/"), index) for index in (-1, -2))
     text = decoded(F.col("content"))
-    described = _files(spark, [folder], LANDED_TABLES[table]).withColumns(
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=LANDED_TABLES[table])
+    described = reader.load(folder, "binaryFile", _FILE_SCHEMA, **KEEP_OLD_FILES).withColumns(
         {
             "file_name": file_name,
             "response_id": F.xxhash64(subject, file_name),
@@ -53,10 +49,3 @@ def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
         }
     )
     return conform_schema(described, INPUT_TABLES[table])
-
-
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A stamp that changes when a file below ``paths`` does. It reads listings, not content."""
-    file_stamp = F.xxhash64("path", "length", "modificationTime")
-    n_files, stamp = _files(spark, paths).agg(F.count("*"), F.bit_xor(file_stamp)).first()
-    return f"{n_files}:{stamp}"

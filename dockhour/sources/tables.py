@@ -87,3 +87,13 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if storage.count_files(spark, table_path(data_dir, name)) >= cores:
         return documents
     return documents.repartition(cores, documents.columns[0])
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A stamp that changes when a file of these tables does. It reads listings, not content."""
+    for path in paths:
+        storage.require_path(spark, path, "the table")
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    file_stamp = F.xxhash64("path", "length", "modificationTime")
+    n_files, stamp = files.agg(F.count("*"), F.bit_xor(file_stamp)).first()
+    return f"{n_files}:{stamp}"

@@ -9,6 +9,7 @@ from dockhour import storage
 from dockhour.literals import empty_table
 from dockhour.operators.cleaning import conform_schema
 from dockhour.schemas import INPUT_TABLES
+from dockhour.sources.landing import KEEP_OLD_FILES
 from dockhour.sources.sinks import write_parquet
 from dockhour.sources.tables import table_path
 from dockhour.sources.upsert import UpsertTable
@@ -18,12 +19,15 @@ def read_arrivals(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of the input table ``name`` under its declared schema."""
-    storage.require_path(spark, table_path(data_dir, name), f"the input table {name}")
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    path, schema = table_path(data_dir, name), INPUT_TABLES[name]
+    storage.require_path(spark, path, "the table")
+    if not storage.is_folder(spark, path):
+        # A stream takes a folder or a glob, so a single file is named as a glob.
+        path = table_path(data_dir, f"{{{name}}}")
+    reader = spark.readStream.schema(schema).options(**KEEP_OLD_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a glob; written as a glob, the table may also be a single file.
-    return conform_schema(reader.parquet(table_path(data_dir, f"{{{name}}}")), INPUT_TABLES[name])
+    return conform_schema(reader.parquet(path), schema)
 
 
 def run_until_caught_up(writer: DataStreamWriter, table_dir: str) -> None:

@@ -7,16 +7,20 @@ twice. ``files_per_batch`` bounds the work between two commits and never changes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhour import storage
+from dockhour.errors import MissingInputError
 from dockhour.forecast.monitoring import judged_forecasts, outcomes_for
-from dockhour.operators.cleaning import drop_incomplete, filter_time_range
+from dockhour.operators.cleaning import drop_incomplete, filter_time_range, union_parts
 from dockhour.operators.enrich import join_weather
 from dockhour.operators.quality import faults_per_arrival_day
 from dockhour.operators.rollup import valid_reports
 from dockhour.operators.stations import latest_status
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import EVENT_MONTH, HOUR, KEY, MEASURES, STATION, WEATHER
+from dockhour.sources.landing import LANDED_TABLES, watch_landing
 from dockhour.sources.sinks import Outputs
 from dockhour.sources.status_csv import bronze_reports, status_lines
+from dockhour.sources.tables import table_path
 from dockhour.streaming import totals
 from dockhour.streaming.arrivals import (
     append_stream,
@@ -28,6 +32,23 @@ from dockhour.streaming.arrivals import (
 STATION_BUCKETS = 16
 
 
+def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append newly landed raw files to the input tables that the ingest jobs read.
+
+    The files lie in ``status_files``, ``feed_snapshots``, ``calendar_files``,
+    ``weather_responses/<place>`` and ``sensor_responses/<site>``; absent folders are left out.
+    Returns the number of files that each table holds.
+    """
+    out, counts = Outputs(spark, out_dir), []
+    for name in LANDED_TABLES:
+        if storage.exists(spark, folder := storage.child(data_dir, name)):
+            stored = append_stream(watch_landing(spark, folder, name), table_path(out.folder, name))
+            counts.append(stored.agg(F.lit(name).alias("table"), F.count("*").alias("n_files")))
+    if not counts:
+        raise MissingInputError(f"no folder of landed files was found in {data_dir}")
+    return union_parts(counts)
+
+
 def stream_status_files_ingest(
     spark: SparkSession,
     data_dir: str,

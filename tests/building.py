@@ -48,11 +48,16 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def nulls_first(row: Sequence) -> list[tuple]:
+    """A sort key that orders rows as Spark does."""
+    return [(value is not None, value) for value in row]
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     columns = columns or df.columns
     rows = [tuple(row) for row in df.select(*columns).collect()]
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return sorted(rows, key=nulls_first)
 
 
 def csv_records(folder: Path) -> list[dict[str, str]]:

@@ -1,12 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from dockhour.session import build_session
 from tests import odd_tables
 from tests.building import write_tables
+from tests.settings import MANY_TASKS, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +19,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
@@ -28,22 +29,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def many_tasks(configure):
-    """Keep small shuffles in several partitions, as large ones would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(MANY_TASKS)
 
 
 @pytest.fixture(scope="session")

@@ -144,7 +144,9 @@ def test_history_of_a_hot_series_equals_a_plain_loop(spark, monkeypatch, max_row
                 (row[0], past[-1], past[-24], sum(recent) / len(recent) if recent else None)
             )
             past.append(row[4])
-    lagged = series.add_history_with_repeats(table(spark, "station_hours", rows), max_rows=max_rows)
+    lagged = series.add_history_of_any_length(
+        table(spark, "station_hours", rows), max_rows=max_rows
+    )
     assert rows_of(
         lagged, "row_id", "lag_1h_bikes", "lag_24h_bikes", "roll3h_bikes_mean"
     ) == sorted(expected)

@@ -14,6 +14,7 @@ from dockhour.plans import gold, holidays, ingest
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import INPUT_TABLES
 from dockhour.sources import sensors, tables
+from dockhour.streaming.jobs import load_landed_files
 from tests import odd_tables
 from tests.building import csv_records, data_files, epoch, parquet_records, rows_of, write_tables
 from tests.comparison import assert_same_table
@@ -79,7 +80,9 @@ def test_a_folder_read_in_blocks_equals_whole_files(spark, configure, tmp_path):
 
 def test_landed_folders_give_the_same_results_as_tables(spark, odd_dir, tmp_path):
     landing, packed = tmp_path / "landing", str(tmp_path / "packed")
-    land(landing / "feed_snapshots", odd_tables.FEED_SNAPSHOTS)
+    land(landing / "feed_snapshots", odd_tables.FEED_SNAPSHOTS[:2])
+    assert rows_of(load_landed_files(spark, str(landing), packed)) == [("feed_snapshots", 2)]
+    land(landing / "feed_snapshots", odd_tables.FEED_SNAPSHOTS[2:])
     land(landing / "calendar_files", odd_tables.CALENDAR_FILES)
     land(
         landing / "weather_responses",
@@ -90,7 +93,7 @@ def test_landed_folders_give_the_same_results_as_tables(spark, odd_dir, tmp_path
         for n, site, year, text in odd_tables.SENSOR_RESPONSES
     ]
     land(landing / "sensor_responses", answers)
-    assert ingest.load_landed_files(spark, str(landing), packed).count() == 4
+    assert load_landed_files(spark, str(landing), packed).count() == 4
     for job in (
         ingest.snapshot_status_ingest,
         holidays.holiday_ics_by_language,

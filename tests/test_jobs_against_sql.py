@@ -1,30 +1,36 @@
 """Every job that SQL can state must agree with its statement, on usual, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dockhour.jobs import all_jobs
 from dockhour.sql_statements import sql_for
 from tests.comparison import assert_same_table, run_sql
+from tests.settings import MANY_TASKS, changed_settings
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if sql_for(job)}
+SETTINGS = {"medium_dir": {}, "odd_dir": MANY_TASKS, "empty_dir": {}}
+JOBS_AT_ONCE = 6
 
 
-def check(spark, name, data_dir):
-    job = STATED_JOBS[name]
-    assert_same_table(job(spark, data_dir), run_sql(sql_for(job), data_dir))
-
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(request, spark):
+    """A folder and the selected jobs' results on it. One small job alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    selected = [case["name"] for case in cases if case["runs"] == request.param]
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_usual_tables(spark, name, medium_dir):
-    check(spark, name, medium_dir)
+    def run(name):
+        return STATED_JOBS[name](spark, data_dir).toArrow()
 
-
-@pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_odd_tables(spark, name, odd_dir):
-    check(spark, name, odd_dir)
+    with changed_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return data_dir, {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+def test_job_agrees_with_its_statement(runs, name):
+    data_dir, results = runs
+    assert_same_table(results[name].result(), run_sql(sql_for(STATED_JOBS[name]), data_dir))

@@ -16,6 +16,7 @@ from tests.building import (
     data_files,
     hour,
     hourly_row,
+    nulls_first,
     parquet_records,
     report,
     rows_of,
@@ -69,7 +70,7 @@ def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
 def test_tables_are_stored_in_order(spark, odd_dir, tmp_path, job, folder, order):
     job(spark, odd_dir, tmp_path)
     stored = [[row[name] for name in order] for row in parquet_records(tmp_path / folder)]
-    assert stored and stored == sorted(stored)
+    assert stored and stored == sorted(stored, key=nulls_first)
 
 
 def test_spreadsheet_samples_are_capped(spark, odd_dir, tmp_path, monkeypatch):

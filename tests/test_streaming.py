@@ -1,6 +1,9 @@
 """Streams reach the batch answer whatever the batches, restarts and replays."""
 
+import os
 import random
+import time
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,7 +27,7 @@ STREAMS = [
 
 
 class Landing:
-    """The odd tables, of which one arrives shuffled in three files."""
+    """The odd tables, of which one arrives shuffled in three files, each dated before the last."""
 
     def __init__(self, folder, table):
         tables = odd_tables.all_tables()
@@ -36,7 +39,9 @@ class Landing:
 
     def arrive(self, *thirds):
         for third in thirds:
-            write_rows(self._folder / f"{third}.parquet", self._table, self._rows[third::3])
+            path = self._folder / f"{third}.parquet"
+            write_rows(path, self._table, self._rows[third::3])
+            os.utime(path, (0, time.time() - third * timedelta(days=400).total_seconds()))
 
 
 def forget_last_commit(out_dir):
