@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from dockhour.errors import DataQualityError, MissingColumnError, MissingInputError
 from dockhour.jobs import all_jobs
+from dockhour.plans.inputs import YEARS_SETTING
 from dockhour.session import build_session
 from dockhour.sources.sinks import Outputs
 
@@ -32,7 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--out", required=True, help="folder to publish into")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        for option in OPTIONS.keys() & inspect.signature(job).parameters.keys():
+        command.add_argument("--years", help="years whose hours are valid (default: 2019-2025)")
+        for option in sorted(OPTIONS.keys() & inspect.signature(job).parameters.keys()):
             kind, meaning = OPTIONS[option]
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=meaning)
@@ -44,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dockhour").setLevel(logging.INFO)
-    spark, job = build_session(args.master), all_jobs()[args.job]
+    spark = build_session(args.master, {YEARS_SETTING: args.years} if args.years else {})
+    job = all_jobs()[args.job]
     options = {name: value for name, value in vars(args).items() if name in OPTIONS}
     try:
         if "out_dir" in inspect.signature(job).parameters:

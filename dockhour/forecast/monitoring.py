@@ -1,13 +1,16 @@
-"""Meet the forecasts that deployed models issued with what happened next."""
+"""Meet the forecasts that deployed models issued with what happened next.
+
+Forecasts are joined on station and hour to a table that has each key once. If one hour was
+scored over and over, adaptive execution splits its forecasts across tasks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockhour.forecast.evaluation import absolute_error
-from dockhour.functions.clock import wall_clock
 from dockhour.functions.holidays import SCOPE_FLAGS, holiday_any
 from dockhour.functions.weather import weather_flags_bi
-from dockhour.operators.cleaning import drop_incomplete
+from dockhour.operators.cleaning import drop_incomplete, since
 from dockhour.operators.series import add_outcome
 from dockhour.operators.views import with_conditions
 from dockhour.schemas import HOUR, KEY, PREDICTION, TARGET
@@ -27,7 +30,7 @@ def outcomes_for(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
     An outcome only looks ahead, so the history before that hour is never read.
     """
     earliest = forecasts.agg(F.min(HOUR)).first()[0]
-    return add_outcome(panel.where(F.col(HOUR) >= wall_clock(earliest))).select(*KEY, TARGET)
+    return add_outcome(since(panel, earliest)).select(*KEY, TARGET)
 
 
 def judged_forecasts(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:

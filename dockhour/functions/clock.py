@@ -30,6 +30,11 @@ class Period:
     first_hour: datetime
     last_hour: datetime
 
+    @classmethod
+    def of_years(cls, first: int, last: int) -> "Period":
+        """All hours of the years from ``first`` to ``last``."""
+        return cls(datetime(first, 1, 1, 0), datetime(last, 12, 31, 23))
+
     @property
     def years(self) -> range:
         """The calendar years that the period touches."""
@@ -46,7 +51,7 @@ class Period:
         return (seconds >= int(start.timestamp())) & (seconds < int(end.timestamp()))
 
 
-VALID_PERIOD = Period(datetime(2019, 1, 1, 0), datetime(2025, 12, 31, 23))
+VALID_PERIOD = Period.of_years(2019, 2025)
 
 
 def is_epoch_seconds(value: Column) -> Column:

@@ -8,10 +8,14 @@ from pyspark.sql.types import BooleanType, DataType, StringType, VariantType
 
 from dockhour.schemas import struct
 
+# A point with only zeros after it, at the end of a field.
 _ZERO_FRACTION = r"\.0*+(?=\s*+(?:,|\z))"
-_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# Stricter than Spark's cast, which also takes "inf", "1d" and hexadecimal.
+_DECIMAL = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
+# Spark has a year 0, but the calendar has none.
 _ISO_MINUTE = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
 _CALENDAR_DATE = r"^(?!0000)(\d{4}-\d\d-\d\d\z|\d{8})"
+# A field that opens with a quote. Its content is captured unless it holds a comma or a quote.
 _QUOTED_FIELD = r'"(?<![^,]")(?:([^",]*+)"(?=,|\z)|(?:[^"]++|"")*+"?[^,]*+)'
 
 
@@ -56,9 +60,8 @@ def csv_fields(line: Column) -> Column:
     quote is neither a name nor a count, and comes back empty. Working on the whole line keeps
     the generated code small enough for the JVM to compile.
     """
-    unquoted = F.when(
-        line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")
-    ).otherwise(line)
+    without_quotes = F.regexp_replace(line, _QUOTED_FIELD, "$1")
+    unquoted = F.when(line.contains('"'), without_quotes).otherwise(line)
     return F.split(F.regexp_replace(unquoted, _ZERO_FRACTION, ""), ",")
 
 

@@ -1,7 +1,7 @@
 """Bring tables to a fixed shape and keep the rows that can be used."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_
 
@@ -63,8 +63,13 @@ def filter_time_range(df: DataFrame, period: Period = VALID_PERIOD) -> DataFrame
     return df.where(period.contains(F.col(HOUR)))
 
 
+def since(df: DataFrame, first_hour: datetime | None) -> DataFrame:
+    """Keep the hours from ``first_hour`` on, with no upper bound; none if it is ``None``."""
+    return df.where(F.col(HOUR) >= wall_clock(first_hour))
+
+
 def trailing_days(df: DataFrame, days: int = 90) -> DataFrame:
     """Keep the rows at most ``days`` wall-clock days before the table's latest hour."""
     require_columns(df, [HOUR])
     latest = df.agg(F.max(HOUR)).first()[0]
-    return df.where(F.col(HOUR) >= wall_clock(latest and latest - timedelta(days=days)))
+    return since(df, latest and latest - timedelta(days=days))

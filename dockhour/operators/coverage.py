@@ -129,9 +129,12 @@ def station_row_quantiles(stations: DataFrame, exact: bool = False) -> DataFrame
     """One row with the extremes and quartiles of ``n_hours``, from a sketch unless ``exact``."""
     if exact:
         figures = describe(stations, ["n_hours"]).select(
-            "n", F.col("min_value").cast("long"), "p25", "p50", "p75", F.col("max_value").cast(
-                "long"
-            )
+            "n",
+            F.col("min_value").cast("long"),
+            "p25",
+            "p50",
+            "p75",
+            F.col("max_value").cast("long"),
         )
     else:
         sketch = F.percentile_approx(F.col("n_hours").cast("double"), list(QUARTILES))
@@ -185,9 +188,10 @@ def stage_profile(
     """Size and range of the data as ``delivered``, ``clean``, and kept for ``bi`` and ``ml``."""
     null_bikes = F.count_if(F.col(BIKES).isNull()).alias("null_bikes")
     stations = panel.groupBy(STATION).agg(
-        F.count("*").alias("n_rows"), null_bikes, F.min(HOUR).alias("first"), F.max(HOUR).alias(
-            "last"
-        )
+        F.count("*").alias("n_rows"),
+        null_bikes,
+        F.min(HOUR).alias("first"),
+        F.max(HOUR).alias("last"),
     )
     n_rows = F.col("n_rows")
     ratio = n_rows / hours_spanned(F.col("first"), F.col("last"))

@@ -10,8 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockhour.functions.clock import VALID_PERIOD, Period
 from dockhour.functions.holidays import easter_sunday
 from dockhour.functions.parsing import mentions
+from dockhour.literals import literal_table
+from dockhour.schemas import HOUR
+
+FIRST_GREGORIAN_YEAR = 1583
 
 # Language codes that a calendar's file name may carry, in order of precedence.
 LANGUAGES = ("ca", "es", "en", "fr")
@@ -64,6 +69,13 @@ PUBLIC_HOLIDAYS = (
 )
 
 
+def years_to_cover(hours: DataFrame, period: Period = VALID_PERIOD) -> DataFrame:
+    """Each ``year`` of the period, and any other Gregorian year that an hourly row falls in."""
+    fixed = literal_table(hours.sparkSession, zip(period.years), "year int")
+    seen = hours.select(F.year(HOUR).alias("year")).where(F.col("year") >= FIRST_GREGORIAN_YEAR)
+    return seen.union(fixed).distinct()
+
+
 def movable_feasts(df: DataFrame, year: str = "year") -> DataFrame:
     """Add the dates of Easter Sunday, Good Friday, Easter Monday and Whit Monday of ``year``."""
     return df.withColumn("easter", easter_sunday(F.col(year))).withColumns(

@@ -232,9 +232,8 @@ def delivery_profile_approx(reports: DataFrame, part: str = SOURCE_MONTH) -> Dat
         *[F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()],
     )
     overall = parts.agg(
-        total("n_reports").alias("n_reports"), *[
-            F.hll_union_agg(name).alias(name) for name in counted
-        ]
+        total("n_reports").alias("n_reports"),
+        *[F.hll_union_agg(name).alias(name) for name in counted],
     )
     sketches = _as_source(parts, F.col(part), part).union(_as_source(overall, F.lit("total"), part))
     return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in counted})

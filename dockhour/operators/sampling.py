@@ -25,6 +25,7 @@ SEED = 42
 HASH_BITS = 60
 BITS_PER_PASS = 12
 MAX_BOUNDARY_ROWS = 4_096
+SPARE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -121,6 +122,31 @@ def sample_stratified(
     return df.where(sampler.first(n_flagged, 1) | sampler.first(n - n_flagged, 0))
 
 
+def _candidates(hashed: DataFrame, by: str, sizes: Mapping[Hashable, int]) -> DataFrame:
+    """Store the rows whose ``_number`` is small enough to be drawn, and few others.
+
+    Hashes are uniform, so the ``n`` smallest lie below a bound that the row count predicts. If
+    a stratum falls short all the same, the bounds are widened until none does.
+    """
+    available = dict(hashed.groupBy(by).count().collect())
+    needed = {
+        member: min(n, available[member]) for member, n in sizes.items() if member in available
+    }
+    spare = SPARE_SHARE
+
+    def is_candidate(member: Hashable) -> Column:
+        share = needed[member] * (1 + spare) / available[member]
+        is_small = F.col("_number") < int(share * 2**HASH_BITS) if share < 1 else F.lit(True)
+        return (F.col(by) == member) & is_small
+
+    while True:
+        candidates = checkpoint(hashed.where(reduce(or_, map(is_candidate, needed), F.lit(False))))
+        found = dict(candidates.groupBy(by).count().collect())
+        if all(found.get(member, 0) >= n for member, n in needed.items()):
+            return candidates
+        spare *= 10
+
+
 def sample_by_key_hash(
     df: DataFrame,
     by: str,
@@ -128,18 +154,19 @@ def sample_by_key_hash(
     preview_sizes: Mapping[Hashable, int],
     keys: Sequence[str] = KEY,
 ) -> DataFrame:
-    """For each value of ``by``, the rows with the smallest MD5 of their keys joined by ``|``.
+    """Per listed value of ``by``, the rows with the smallest MD5 of their keys joined by ``|``.
 
     Any other tool can repeat this choice. Adds ``key_hash``, and ``in_preview`` for the first
-    ``preview_sizes`` rows.
+    ``preview_sizes`` rows. MD5 is costly, so the whole table is hashed only once.
     """
     key_text = F.concat_ws("|", *[F.col(key).cast("string") for key in keys])
     number = F.conv(F.substring("key_hash", 1, HASH_BITS // 4), 16, 10).cast("long")
-    hashed = checkpoint(df.withColumn("key_hash", F.md5(key_text)).withColumn("_number", number))
-    sampler = ExactSampler(hashed, HashOrder(F.col("_number"), ["key_hash", *keys]), F.col(by))
+    hashed = df.withColumn("key_hash", F.md5(key_text)).withColumn("_number", number)
+    candidates = _candidates(hashed, by, sizes)
+    sampler = ExactSampler(candidates, HashOrder(F.col("_number"), ["key_hash", *keys]), F.col(by))
 
     def among_first(limits: Mapping[Hashable, int]) -> Column:
         return reduce(or_, [sampler.first(n, member) for member, n in limits.items()], F.lit(False))
 
-    sample = hashed.where(among_first(sizes))
+    sample = candidates.where(among_first(sizes))
     return sample.withColumn("in_preview", flag(among_first(preview_sizes))).drop("_number")

@@ -1,16 +1,12 @@
 """The tables that dashboards and models read."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from dockhour.functions.clock import VALID_PERIOD, wall_clock
 from dockhour.functions.holidays import SCOPE_FLAGS
 from dockhour.functions.weather import WEATHER_FLAGS, weather_flags_bi, weather_flags_ml
 from dockhour.operators import enrich
 from dockhour.operators.series import add_history, add_lags, add_target
-from dockhour.schemas import CALENDAR, HISTORY, HOUR, KEY, MEASURES, TARGET, WEATHER
+from dockhour.schemas import CALENDAR, HISTORY, KEY, MEASURES, TARGET, WEATHER
 
 BI_COLUMNS = (
     *KEY,
@@ -46,11 +42,6 @@ ML_COLUMNS = (
 )
 
 
-def since(hours: DataFrame, first_hour: datetime = VALID_PERIOD.first_hour) -> DataFrame:
-    """Keep the hours from ``first_hour`` on. Dashboards have no upper bound."""
-    return hours.where(F.col(HOUR) >= wall_clock(first_hour))
-
-
 def with_conditions(hours: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add calendar fields, weather and holiday scopes."""
     with_weather = enrich.join_weather(enrich.calendar_features(hours), weather)
@@ -64,7 +55,7 @@ def with_dashboard_flags(hours: DataFrame, weather: DataFrame, holidays: DataFra
 
 def bi_view(lagged: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
     """The 30-column dashboard table, from unique hourly rows that have their history columns."""
-    return with_dashboard_flags(since(lagged), weather, holidays).select(*BI_COLUMNS)
+    return with_dashboard_flags(lagged, weather, holidays).select(*BI_COLUMNS)
 
 
 def ml_features(panel: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:

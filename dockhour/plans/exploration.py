@@ -12,7 +12,7 @@ from dockhour.operators.enrich import (
     join_weather,
     occupancy,
 )
-from dockhour.operators.rollup import local_hour_rollup, valid_reports
+from dockhour.operators.rollup import local_hour_rollup
 from dockhour.operators.series import add_history
 from dockhour.operators.views import with_dashboard_flags
 from dockhour.plans.inputs import Inputs
@@ -47,7 +47,7 @@ def holiday_effect_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports are averaged per station and hour first, so a chatty station weighs no more than others.
     """
     inputs = Inputs(spark, data_dir)
-    reports = drop_incomplete(valid_reports(inputs.table("status_reports")), ["bikes_available"])
+    reports = drop_incomplete(inputs.reports_in_period(), ["bikes_available"])
     hours = calendar_features(local_hour_rollup(reports))
     return profiles.holiday_effect(join_holiday_scopes(hours, inputs.holidays()))
 

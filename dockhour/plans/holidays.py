@@ -1,25 +1,16 @@
 """Jobs that build and check holiday tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockhour.functions.clock import VALID_PERIOD
-from dockhour.literals import literal_table
 from dockhour.operators import holidays
 from dockhour.operators.quality import calendar_summary, require_unique
 from dockhour.plans.inputs import Inputs
-from dockhour.schemas import HOUR
 from dockhour.sources.calendars import calendar_events
 from dockhour.sources.sinks import Outputs
 
-FIRST_GREGORIAN_YEAR = 1583
 
-
-def years_to_cover(hours: DataFrame) -> DataFrame:
-    """The years of the valid period, and any other Gregorian year that an hourly row falls in."""
-    fixed = literal_table(hours.sparkSession, zip(VALID_PERIOD.years), "year int")
-    seen = hours.select(F.year(HOUR).alias("year")).where(F.col("year") >= FIRST_GREGORIAN_YEAR)
-    return seen.union(fixed).distinct()
+def _years(inputs: Inputs) -> DataFrame:
+    return holidays.years_to_cover(inputs.hours(), inputs.period)
 
 
 def holiday_ics_by_language(
@@ -46,7 +37,7 @@ def holiday_calendar_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the rule-based calendar of public holidays for every year of the telemetry."""
-    calendar = holidays.holiday_calendar(years_to_cover(Inputs(spark, data_dir).hours()))
+    calendar = holidays.holiday_calendar(_years(Inputs(spark, data_dir)))
     stored = Outputs(spark, out_dir).csv("holiday_calendar", calendar, order=["date"])
     require_unique(stored, ["date"])
     return stored
@@ -54,7 +45,7 @@ def holiday_calendar_build(
 
 def movable_feast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List Easter and the feasts that move with it for every year of the telemetry."""
-    return holidays.movable_feasts(years_to_cover(Inputs(spark, data_dir).hours()))
+    return holidays.movable_feasts(_years(Inputs(spark, data_dir)))
 
 
 def holiday_calendar_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """The input tables of a job, and the few standard ways in which jobs look at them."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockhour.functions.clock import VALID_PERIOD, Period
 from dockhour.operators.cleaning import drop_incomplete, filter_time_range
 from dockhour.operators.gold import clean_panel
+from dockhour.operators.rollup import valid_reports
 from dockhour.operators.views import ml_features
 from dockhour.sources.tables import fingerprint, read_documents, read_table, table_path
 
+YEARS_SETTING = "spark.dockhour.validYears"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -18,6 +23,17 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    @property
+    def period(self) -> Period:
+        """The hours that count as real: the years in ``YEARS_SETTING``, or else 2019 to 2025."""
+        setting = self.spark.conf.get(YEARS_SETTING, None)
+        if not setting:
+            return VALID_PERIOD
+        years = re.fullmatch(r"(\d{4})-(\d{4})", setting)
+        if not years or years[1] > years[2]:
+            raise ValueError(f"{YEARS_SETTING} must look like 2019-2025, not {setting!r}")
+        return Period.of_years(int(years[1]), int(years[2]))
+
     def table(self, name: str) -> DataFrame:
         """An input table under its declared schema."""
         return read_table(self.spark, self.folder, name)
@@ -27,8 +43,9 @@ class Inputs:
         return read_documents(self.spark, self.folder, name)
 
     def fingerprint(self, names: Sequence[str]) -> str:
-        """A stamp of the files that the named tables consist of now."""
-        return fingerprint(self.spark, [table_path(self.folder, name) for name in names])
+        """A stamp of the valid period and of the files that the named tables consist of now."""
+        files = fingerprint(self.spark, [table_path(self.folder, name) for name in names])
+        return f"{files} {self.period}"
 
     def weather(self) -> DataFrame:
         """City-wide hourly weather as delivered."""
@@ -38,13 +55,17 @@ class Inputs:
         """The hand-kept holiday list as ``date``, ``scope``, ``name`` and ``lang``."""
         return self.table("holiday_days").toDF("date", "scope", "name", "lang")
 
+    def reports_in_period(self) -> DataFrame:
+        """The raw reports of the valid period that name a station."""
+        return valid_reports(self.table("status_reports"), self.period)
+
     def hours(self) -> DataFrame:
         """Every hourly row as delivered."""
         return self.table("station_hours")
 
     def hours_in_period(self) -> DataFrame:
         """The hourly rows of the valid period, with repeated keys and null stations."""
-        return filter_time_range(self.hours())
+        return filter_time_range(self.hours(), self.period)
 
     def station_hours_in_period(self) -> DataFrame:
         """The hourly rows of the valid period that name a station, with repeated keys."""
@@ -52,7 +73,7 @@ class Inputs:
 
     def panel(self) -> DataFrame:
         """One row per station and hour of the valid period: the first that was delivered."""
-        return clean_panel(self.hours())
+        return clean_panel(self.hours(), self.period)
 
     def features(self) -> DataFrame:
         """The training table built from the panel."""

@@ -6,7 +6,6 @@ from dockhour.operators import quality
 from dockhour.operators.cleaning import drop_incomplete
 from dockhour.operators.coverage import stage_profile
 from dockhour.operators.enrich import calendar_features, join_holiday_scopes, join_weather
-from dockhour.operators.gold import clean_panel
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import KEY, MEASURES, WEATHER
 from dockhour.sources.sinks import Outputs
@@ -30,7 +29,8 @@ def duplicate_key_report(
 
 def time_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the rows that the valid period keeps and removes, per month and overall."""
-    return quality.range_audit(Inputs(spark, data_dir).hours())
+    inputs = Inputs(spark, data_dir)
+    return quality.range_audit(inputs.hours(), inputs.period)
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the hourly data as delivered, cleaned, and kept for dashboards and training."""
-    hours = Inputs(spark, data_dir).hours()
-    return stage_profile(hours, clean_panel(hours))
+    inputs = Inputs(spark, data_dir)
+    return stage_profile(inputs.hours(), inputs.panel())
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

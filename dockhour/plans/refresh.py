@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from dockhour.forecast.models import FULL_BOOSTING, Boosting, load_model
 from dockhour.forecast.scoring import score_recent, scores_for_dashboard
-from dockhour.functions.clock import VALID_PERIOD
+from dockhour.functions.clock import Period
 from dockhour.operators import holidays, quality
 from dockhour.operators.gold import add_context, dedup_and_relag
 from dockhour.operators.rollup import hourly_rollup, valid_reports
 from dockhour.operators.views import bi_view, ml_features
-from dockhour.plans.holidays import years_to_cover
 from dockhour.plans.inputs import Inputs
 from dockhour.plans.layers import Layers
 from dockhour.plans.training import BOOSTED_MODEL, can_train, publish_boosted_model
@@ -25,15 +24,15 @@ LANDED_INPUTS = ("status_files", "weather_responses", "calendar_files")
 
 
 def _reports_to_gold(
-    layers: Layers, reports: DataFrame, weather: DataFrame, holiday_list: DataFrame
+    layers: Layers, reports: DataFrame, weather: DataFrame, holiday_list: DataFrame, period: Period
 ) -> DataFrame:
     """Store silver and gold, and account for the rows that were removed or merged on the way."""
-    hourly = hourly_rollup(valid_reports(reports), by=[SOURCE_MONTH])
+    hourly = hourly_rollup(valid_reports(reports, period), by=[SOURCE_MONTH])
     silver = layers.table("silver", hourly, part=SOURCE_MONTH)
     merged = add_context(dedup_and_relag(silver, order=None), weather, holiday_list)
     gold = layers.table("gold", merged, check=quality.require_unique)
 
-    good_time = F.coalesce(VALID_PERIOD.contains_epoch(F.col("last_reported")), F.lit(False))
+    good_time = F.coalesce(period.contains_epoch(F.col("last_reported")), F.lit(False))
     removed = {
         "removed_for_bad_time": ~good_time,
         "removed_for_no_station": good_time & F.col(STATION).isNull(),
@@ -51,7 +50,7 @@ def status_to_gold_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = Inputs(spark, data_dir)
     layers = Layers(Outputs(spark, out_dir), inputs.fingerprint(REPORT_INPUTS))
     reports = inputs.table("status_reports")
-    return _reports_to_gold(layers, reports, inputs.weather(), inputs.holidays())
+    return _reports_to_gold(layers, reports, inputs.weather(), inputs.holidays(), inputs.period)
 
 
 def _landed_reports(layers: Layers, inputs: Inputs) -> DataFrame:
@@ -104,9 +103,9 @@ def full_refresh_from_landed_files(
 
     listed = _landed_holidays(layers, inputs)
     weather = _landed_weather(layers, inputs, grid_cell)
-    gold = _reports_to_gold(layers, _landed_reports(layers, inputs), weather, listed)
+    gold = _reports_to_gold(layers, _landed_reports(layers, inputs), weather, listed, inputs.period)
 
-    by_rule = holidays.holidays_by_rule(years_to_cover(gold))
+    by_rule = holidays.holidays_by_rule(holidays.years_to_cover(gold, inputs.period))
     scoped = layers.table(
         "silver_holidays", by_rule.unionByName(holidays.holidays_by_scope(listed))
     )

@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhour.forecast import preparation
-from dockhour.functions.clock import VALID_PERIOD, wall_clock
+from dockhour.functions.clock import wall_clock
 from dockhour.operators import quality
-from dockhour.operators.cleaning import drop_incomplete
+from dockhour.operators.cleaning import drop_incomplete, since
 from dockhour.operators.coverage import flag_reliable_stations, station_coverage
 from dockhour.operators.dedup import dedup_keep_first
 from dockhour.operators.enrich import calendar_features, join_holiday_scopes, join_weather
 from dockhour.operators.series import add_history, add_history_of_any_length, add_outcome
 from dockhour.operators.splits import sides, split_at_time
-from dockhour.operators.views import bi_view, since, with_dashboard_flags
+from dockhour.operators.views import bi_view, with_dashboard_flags
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import BIKES, HISTORY, HOUR, KEY, MEASURES, TARGET, WEATHER
 from dockhour.sources.sinks import Outputs
 
 
 def _dashboard_hours(inputs: Inputs) -> DataFrame:
-    return dedup_keep_first(drop_incomplete(since(inputs.hours())))
+    return dedup_keep_first(drop_incomplete(since(inputs.hours(), inputs.period.first_hour)))
 
 
 def bi_view_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the 30-column dashboard table and its control totals."""
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    after_period = F.col(HOUR) > wall_clock(VALID_PERIOD.last_hour)
+    after_period = F.col(HOUR) > wall_clock(inputs.period.last_hour)
     lagged = add_history_of_any_length(
         _dashboard_hours(inputs), order=[HOUR], unbounded=after_period
     )

@@ -88,9 +88,9 @@ def read_status_csv(spark: SparkSession, folder: str) -> DataFrame:
     pattern = storage.child(folder, "*.csv")
     storage.require_path(spark, pattern, "a status export")
     text = spark.read.text(pattern).select(
-        "_metadata.file_name", "_metadata.file_block_start", _without_marks(
-            F.col("value")
-        ).alias("line")
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        _without_marks(F.col("value")).alias("line"),
     )
     lines = text.where(F.col("line") != "")
     # A header lies in its file's first block, and ids rise in reading order inside a block.

@@ -32,15 +32,12 @@ def weather_errors(parsed: DataFrame) -> DataFrame:
 
 def weather_rows(parsed: DataFrame, measures: Sequence[str] = WEATHER) -> DataFrame:
     """One row per listed time. Bad times, and measures that an array lacks, are null."""
-    aligned = [
-        F.coalesce(
-            F.slice(name, 1, F.array_size("time")), F.array()
-        ).alias(name) for name in measures
-    ]
+    n_times = F.array_size("time")
+    aligned = [F.coalesce(F.slice(name, 1, n_times), F.array()).alias(name) for name in measures]
     steps = parsed.select(
-        "response_id", "grid_cell", F.posexplode(F.arrays_zip("time", *aligned)).alias(
-            "index", "step"
-        )
+        "response_id",
+        "grid_cell",
+        F.posexplode(F.arrays_zip("time", *aligned)).alias("index", "step"),
     )
     typed = steps.withColumn("time", iso_minute(F.col("step.time")))
     return typed.select(

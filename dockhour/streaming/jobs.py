@@ -32,6 +32,11 @@ from dockhour.streaming.arrivals import (
 STATION_BUCKETS = 16
 
 
+def _arriving_reports(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
+    reports = read_arrivals(inputs.spark, inputs.folder, "status_reports", files_per_batch)
+    return valid_reports(reports, inputs.period)
+
+
 def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append newly landed raw files to the input tables that the ingest jobs read.
 
@@ -75,7 +80,7 @@ def stream_hourly_rollup(
 ) -> DataFrame:
     """Keep hourly availability per station current; a late report corrects its hour."""
     stored = merge_stream(
-        valid_reports(read_arrivals(spark, data_dir, "status_reports", files_per_batch)),
+        _arriving_reports(Inputs(spark, data_dir), files_per_batch),
         Outputs(spark, out_dir).path("live_hourly"),
         EVENT_MONTH,
         prepare=totals.report_sums,
@@ -98,7 +103,7 @@ def stream_latest_station_status(
         )
 
     stored = merge_stream(
-        valid_reports(read_arrivals(spark, data_dir, "status_reports", files_per_batch)),
+        _arriving_reports(Inputs(spark, data_dir), files_per_batch),
         Outputs(spark, out_dir).path("current_status"),
         "bucket",
         prepare=newest,
@@ -114,11 +119,11 @@ def stream_gold_upsert(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Merge arriving hourly files into a gold table with one row per station and hour."""
-    weather = Inputs(spark, data_dir).weather()
+    inputs = Inputs(spark, data_dir)
+    hours = read_arrivals(spark, data_dir, "station_hours", files_per_batch)
+    weather = inputs.weather()
     stored = merge_stream(
-        drop_incomplete(
-            filter_time_range(read_arrivals(spark, data_dir, "station_hours", files_per_batch))
-        ),
+        drop_incomplete(filter_time_range(hours, inputs.period)),
         Outputs(spark, out_dir).path("live_gold"),
         EVENT_MONTH,
         prepare=totals.station_hour_sums,
@@ -134,9 +139,8 @@ def stream_status_quality_monitor(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count bad clocks, missing stations, impossible counts and late reports per arrival day."""
-    counts = faults_per_arrival_day(
-        read_arrivals(spark, data_dir, "status_reports", files_per_batch)
-    )
+    reports = read_arrivals(spark, data_dir, "status_reports", files_per_batch)
+    counts = faults_per_arrival_day(reports, Inputs(spark, data_dir).period)
     return replace_from_stream(counts, Outputs(spark, out_dir).path("report_faults"))
 
 

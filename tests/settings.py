@@ -9,11 +9,14 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @contextmanager
 def changed_settings(spark, settings):
     """Apply ``settings`` inside the block and restore the earlier values after it."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

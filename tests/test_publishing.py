@@ -1,5 +1,7 @@
 """What jobs write beside their result, how they fail, and how they go on after a stop."""
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +10,7 @@ from dockhour.__main__ import main
 from dockhour.errors import MissingColumnError, MissingInputError
 from dockhour.jobs import all_jobs
 from dockhour.plans import coverage, exploration, gold, refresh, views
+from dockhour.plans.inputs import YEARS_SETTING
 from dockhour.sources import sinks
 from dockhour.sql_statements import sql_for
 from tests import odd_tables
@@ -45,6 +48,29 @@ def test_unnamed_outputs_go_to_the_shared_folder(spark, odd_dir):
     assert files and all(spark.conf.get(storage.CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
+        storage.shared_folder(cluster)
+
+
+@pytest.mark.parametrize(
+    "name", ["gold_finalize", "ml_features_build", "status_to_gold_run", "stream_gold_upsert"]
+)
+def test_the_valid_years_are_a_setting(spark, configure, odd_dir, name):
+    configure({YEARS_SETTING: "2025-2026"})
+    hours = rows_of(all_jobs()[name](spark, odd_dir), "time_hour")
+    assert {time.year for (time,) in hours} == {2025, 2026}
+
+
+@pytest.mark.parametrize("years", ["2025", "2026-2025"])
+def test_malformed_years_are_refused(spark, configure, odd_dir, years):
+    configure({YEARS_SETTING: years})
+    with pytest.raises(ValueError, match=YEARS_SETTING):
+        gold.gold_finalize(spark, odd_dir)
+
+
 def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
     def build(*rows):
         data_dir = write_tables(

@@ -8,6 +8,8 @@ from dockhour.operators.sampling import sample_rows
 from dockhour.plans import exploration, ingest, monitoring, views
 from dockhour.plans.inputs import Inputs
 from dockhour.sql_statements import sql_for
+from tests import odd_tables
+from tests.building import hour, write_rows, write_tables
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -70,3 +72,33 @@ def test_dimensions_need_not_be_broadcast(spark, odd_dir, configure, plan_of):
     job = exploration.dashboard_daily_kpis
     assert "Broadcast" not in plan_of(job(spark, odd_dir))
     assert_same_table(job(spark, odd_dir), run_sql(sql_for(job), odd_dir))
+
+
+def test_an_hour_that_was_scored_over_and_over_is_split_across_tasks(
+    spark, configure, tmp_path, plan_of
+):
+    tables = odd_tables.all_tables()
+    usual = tables.pop("forecast_log")
+    data_dir = write_tables(tmp_path, **tables)
+    for part in range(4):
+        copies = [
+            (n, "ridge", 1, odd_tables.HOURS[-30], n / 7, hour(0))
+            for n in range(1_000 + part, 9_000, 4)
+        ]
+        write_rows(
+            tmp_path / "forecast_log.parquet" / f"{part}.parquet",
+            "forecast_log",
+            usual[part::4] + copies,
+        )
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        }
+    )
+    job = monitoring.forecast_segment_errors
+    errors = job(spark, data_dir)
+    assert_same_table(errors, run_sql(sql_for(job), data_dir))
+    assert "SortMergeJoin(skew=true) [station_id" in plan_of(errors)

@@ -1,5 +1,6 @@
 """Samples are exact, uniform and repeatable; splits fall on the right row."""
 
+import hashlib
 import math
 from collections import Counter
 
@@ -71,6 +72,16 @@ def test_key_hash_sample_takes_the_smallest_digests_of_each_side(spark):
     assert rows_of(drawn.where("in_preview = 1"), "split", "key_hash") == everything[20:22]
 
 
+def test_key_hash_sample_is_whole_even_if_every_digest_is_large(spark):
+    digests = {
+        number: hashlib.md5(f"77|{hour(number)}".encode()).hexdigest() for number in range(400)
+    }
+    large = sorted(digests, key=digests.get)[-50:]
+    rows = splits.split_at_time(keys(spark, *[(77, number) for number in large]))
+    drawn = sampling.sample_by_key_hash(rows, "split", {"train": 3, "test": 3}, {})
+    assert rows_of(drawn, "key_hash") == [(digests[number],) for number in large[:3]]
+
+
 @pytest.mark.parametrize(("rule", "n_train"), [("ridge", 7), ("boosting", 8)])
 def test_cut_rules_on_ten_hours(spark, rule, n_train):
     rows = keys(spark, *[(1, number) for number in range(10)])
