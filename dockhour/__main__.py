@@ -17,6 +17,7 @@ OPTIONS = {
     "files_per_batch": (int, "most input files to take between two commits"),
     "grid_cell": (str, "place whose weather to use instead of the mean of all places"),
     "model_dir": (str, "folder of the saved model"),
+    "month": (int, "only source month to rebuild, as yyyymm"),
     "n_rows": (int, "size of the sample"),
     "place": (str, "text to search for"),
 }

@@ -89,9 +89,8 @@ def snapshot_status_ingest(
     out = Outputs(spark, out_dir)
     with storage.cached(_timed_snapshots(spark, data_dir, "status")) as parsed:
         out.csv("unreadable_status_snapshots", snapshots.unreadable_snapshots(parsed))
-        return out.table(
-            "bronze_snapshots", snapshots.snapshot_stations(parsed, "status").drop("fetch")
-        )
+        listings = snapshots.snapshot_stations(parsed, "status")
+        return out.table("bronze_snapshots", listings.drop("fetch"))
 
 
 def snapshot_station_directory(

@@ -20,6 +20,7 @@ from dockhour.functions.parsing import csv_fields, parsed_once, plain_integer
 from dockhour.operators.rollup import hourly_rollup, is_usable_report
 from dockhour.schemas import COUNTS, OBS_COUNT, STATION
 
+# The declared schema of a report line. Every field is a bigint.
 REPORT_FIELDS = (STATION, "last_reported", *COUNTS)
 UNKNOWN_MONTH = 0
 MAX_BROADCAST_HEADERS = 100_000

@@ -121,6 +121,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def staged_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` as Parquet in shared storage for the block; a pass reads only its columns."""
+    spark = df.sparkSession
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        df.write.parquet(folder, mode="append")
+        yield spark.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the actions inside the block; lost blocks are recomputed."""

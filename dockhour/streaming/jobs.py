@@ -64,12 +64,9 @@ def stream_status_files_ingest(
 
     The stream remembers file names, so a file that is delivered again is not ingested again.
     """
-    files = read_arrivals(spark, data_dir, "status_files", files_per_batch).dropDuplicates(
-        ["file_name"]
-    )
-    return append_stream(
-        bronze_reports(status_lines(files)), Outputs(spark, out_dir).path("bronze_lines")
-    )
+    files = read_arrivals(spark, data_dir, "status_files", files_per_batch)
+    lines = bronze_reports(status_lines(files.dropDuplicates(["file_name"])))
+    return append_stream(lines, Outputs(spark, out_dir).path("bronze_lines"))
 
 
 def stream_hourly_rollup(
@@ -98,9 +95,8 @@ def stream_latest_station_status(
     """Keep each station's current availability; old and future-dated reports never win."""
 
     def newest(reports: DataFrame) -> DataFrame:
-        return latest_status(reports).withColumn(
-            "bucket", F.pmod(F.hash(STATION), F.lit(STATION_BUCKETS))
-        )
+        bucket = F.pmod(F.hash(STATION), F.lit(STATION_BUCKETS))
+        return latest_status(reports).withColumn("bucket", bucket)
 
     stored = merge_stream(
         _arriving_reports(Inputs(spark, data_dir), files_per_batch),
@@ -152,7 +148,8 @@ def stream_forecast_error_monitor(
 ) -> DataFrame:
     """Keep daily MAE and RMSE per model current as forecasts meet the recorded outcomes.
 
-    A forecast is judged when it arrives, by the outcomes that are on record at that time.
+    A forecast is judged once, when it arrives, and is left out if its outcome is not on record
+    by then. Deliver forecast files after the hourly data that they are about.
     """
     panel = Inputs(spark, data_dir).panel()
 

@@ -72,16 +72,20 @@ def test_malformed_years_are_refused(spark, configure, odd_dir, years):
 
 
 def test_rebuilding_a_month_replaces_only_that_month(spark, tmp_path):
-    def build(*rows):
+    def build(*rows, month=None):
         data_dir = write_tables(
             tmp_path / "in", station_hours=rows, weather_hours=[], holiday_days=[]
         )
         return rows_of(
-            gold.gold_build(spark, data_dir, tmp_path), "source_month", "bikes_available_mean"
+            gold.gold_build(
+                spark, data_dir, tmp_path, month
+            ), "source_month", "bikes_available_mean"
         )
 
     build(hourly_row(1, 1, hour(0), 2), hourly_row(2, 1, hour(800), 3, month=202402))
     assert build(hourly_row(3, 1, hour(801), 9, month=202402)) == [(202401, 2), (202402, 9)]
+    both = hourly_row(4, 1, hour(0), 5), hourly_row(5, 1, hour(800), 6, month=202402)
+    assert build(*both, month=202401) == [(202401, 5), (202402, 9)]
 
 
 @pytest.mark.usefixtures("many_tasks")
