@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhour import storage
-from dockhour.functions.numbers import total
+from dockhour.functions.numbers import floor_div, total
 from dockhour.functions.parsing import csv_fields, parsed_once, plain_integer
 from dockhour.operators.rollup import hourly_rollup, is_usable_report
 from dockhour.schemas import COUNTS, OBS_COUNT, STATION
@@ -24,6 +24,8 @@ from dockhour.schemas import COUNTS, OBS_COUNT, STATION
 REPORT_FIELDS = (STATION, "last_reported", *COUNTS)
 UNKNOWN_MONTH = 0
 MAX_BROADCAST_HEADERS = 100_000
+MAX_UNSPLIT_BYTES = 4 * 2**20
+LINES_PER_BLOCK = 10_000
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -63,22 +65,33 @@ def _typed_lines(lines: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def status_lines(files: DataFrame) -> DataFrame:
-    """The lines of whole files held in ``csv_text``, with ``line_no`` from 1 after the header."""
+def _numbered_lines(files: DataFrame) -> DataFrame:
     records = F.array_remove(F.split(_without_marks(F.col("csv_text")), "\n"), "")
     split = files.select("file_name", parsed_once(records=records))
-    laid_out = _with_layout(split, F.get("records", 0))
-    lines = laid_out.select(
+    lines = _with_layout(split, F.get("records", 0)).select(
         "file_name",
         "has_clock",
         "width",
         "places",
         F.posexplode_outer("records").alias("line_no", "line"),
     )
-    numbered = lines.withColumns(
+    return lines.withColumns(
         {"line_no": F.col("line_no").cast("long"), "is_line": F.zeroifnull("line_no") > 0}
     )
-    return _typed_lines(numbered, "line_no")
+
+
+def status_lines(files: DataFrame, max_bytes: int | None = MAX_UNSPLIT_BYTES) -> DataFrame:
+    """The lines of whole files held in ``csv_text``, with ``line_no`` from 1 after the header.
+
+    The lines of a file larger than ``max_bytes`` are spread over tasks before they are parsed;
+    other files are not shuffled. Telling them apart reads ``files`` twice, which ``None`` avoids.
+    """
+    if max_bytes is None:
+        return _typed_lines(_numbered_lines(files), "line_no")
+    is_large = F.octet_length("csv_text") > max_bytes
+    block = floor_div(F.col("line_no"), LINES_PER_BLOCK)
+    spread = _numbered_lines(files.where(is_large)).repartition("file_name", block)
+    return _typed_lines(_numbered_lines(files.where(~is_large)).union(spread), "line_no")
 
 
 def read_status_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ def stream_status_files_ingest(
     The stream remembers file names, so a file that is delivered again is not ingested again.
     """
     files = read_arrivals(spark, data_dir, "status_files", files_per_batch)
-    lines = bronze_reports(status_lines(files.dropDuplicates(["file_name"])))
+    lines = bronze_reports(status_lines(files.dropDuplicates(["file_name"]), max_bytes=None))
     return append_stream(lines, Outputs(spark, out_dir).path("bronze_lines"))
 
 

@@ -14,6 +14,7 @@ from dockhour.plans import gold, holidays, ingest
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import INPUT_TABLES
 from dockhour.sources import sensors, tables
+from dockhour.sources.status_csv import status_lines
 from dockhour.streaming.jobs import load_landed_files
 from tests import odd_tables
 from tests.building import csv_records, data_files, epoch, parquet_records, rows_of, write_tables
@@ -78,6 +79,11 @@ def test_a_folder_read_in_blocks_equals_whole_files(spark, configure, tmp_path):
     )
 
 
+def test_spreading_large_files_changes_no_line(spark, odd_dir):
+    files = Inputs(spark, odd_dir).table("status_files")
+    assert_same_table(status_lines(files, max_bytes=100), status_lines(files, max_bytes=None))
+
+
 def test_landed_folders_give_the_same_results_as_tables(spark, odd_dir, tmp_path):
     landing, packed = tmp_path / "landing", str(tmp_path / "packed")
     land(landing / "feed_snapshots", odd_tables.FEED_SNAPSHOTS[:2])
