@@ -34,6 +34,7 @@ class FixedHoliday(NamedTuple):
     name: str
 
     def date(self, year: Column, easter: Column) -> Column:
+        """The holiday's date in ``year``."""
         return F.make_date(year, F.lit(self.month), F.lit(self.day))
 
 
@@ -45,6 +46,7 @@ class MovableHoliday(NamedTuple):
     name: str
 
     def date(self, year: Column, easter: Column) -> Column:
+        """The holiday's date in the year of ``easter``."""
         return F.date_add(easter, self.days_from_easter)
 
 

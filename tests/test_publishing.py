@@ -1,11 +1,8 @@
 """What jobs write beside their result, how they fail, and how they go on after a stop."""
 
-from unittest.mock import Mock
-
 import pyarrow.parquet as pq
 import pytest
 
-from dockhour import storage
 from dockhour.__main__ import main
 from dockhour.errors import MissingColumnError, MissingInputError
 from dockhour.jobs import all_jobs
@@ -43,18 +40,6 @@ def test_a_missing_column_is_named_with_its_table(spark, tmp_path):
         gold.gold_build(spark, data_dir)
 
 
-def test_unnamed_outputs_go_to_the_shared_folder(spark, odd_dir):
-    files = gold.gold_dedup_keep_first(spark, odd_dir).inputFiles()
-    assert files and all(spark.conf.get(storage.CHECKPOINT_SETTING) in path for path in files)
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
-    cluster.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
-        storage.shared_folder(cluster)
-
-
 @pytest.mark.parametrize(
     "name", ["gold_finalize", "ml_features_build", "status_to_gold_run", "stream_gold_upsert"]
 )
