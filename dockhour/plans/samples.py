@@ -16,6 +16,7 @@ from dockhour.plans.gold import SPREADSHEET_ROWS
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import BIKES, KEY, ROW_ID, SOURCE_MONTH, STATION
 from dockhour.sources.sinks import Outputs
+from dockhour.storage import cached
 
 ANALYSIS_ROWS = 1_000_000
 SCATTER_ROWS = 80_000
@@ -54,7 +55,9 @@ def sample_stratified_holidays(
     shuffled = [F.xxhash64(F.lit("shuffle"), ROW_ID)]
     for size, quota in HOLIDAY_QUOTAS.items():
         drawn = sampling.sample_stratified(pool, "holiday_any", size, quota, [ROW_ID])
-        pool = samples[size] = out.table(f"stratified_sample_{size}", drawn, order=shuffled)
+        # Sorting reads its input twice; the cache keeps that from being the whole table.
+        with cached(drawn):
+            pool = samples[size] = out.table(f"stratified_sample_{size}", drawn, order=shuffled)
     both = _labelled(samples)
     out.csv("stratified_samples_report", holiday_totals(both, by=["sample_size"]))
     return both.drop(*SCOPE_FLAGS)
