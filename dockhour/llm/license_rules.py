@@ -10,8 +10,20 @@ from typing import NamedTuple
 CATEGORIES = ("noncommercial", "reserved", "copyleft", "unknown", "permissive", "public_domain")
 
 # Every known sentence holds one of these, so texts and sentences without any are passed over.
-CUES = ("licen", "right", "permission", "redistribut", "warrant", "domain", "gpl", "commons")
-ABBREVIATED_CUES = ("cc by", "cc-by", "cc0")
+CUES = (
+    "licen",
+    "copyright",
+    "rights",
+    "permission",
+    "redistribut",
+    "warrant",
+    "domain",
+    "gpl",
+    "commons",
+    "cc by",
+    "cc-by",
+    "cc0",
+)
 
 
 class Rule(NamedTuple):
@@ -22,13 +34,19 @@ class Rule(NamedTuple):
     sentences: str
 
 
-_TAG = "spdx license identifier(?: [a-z0-9. ]{1,40} (?:or|and))?"
+_TAG = "spdx license identifier"
+_FURTHER_TAG = rf"(?:or|and)(?<={_TAG} [a-z0-9. ]{{1,40}})"
 _GRANT = (
-    rf"(?:under|subject to|governed by|{_TAG}|(?<!\S )license)"
+    rf"(?:under|subject to|governed by|{_TAG}|{_FURTHER_TAG}|^license)"
     r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
 _GNU = r"(?:gnu )?(?:{words}general public license|{letter}gpl)"
-_NO_PARTS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv[a-z]*"}
+_CONDITIONS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv[a-z]*"}
+
+
+def _named(name: str) -> str:
+    """A name that also has other meanings counts only beside a word that makes it a licence."""
+    return rf"{_GRANT} {name} license|(?:(?<=licensed |released )|(?!under)){_GRANT} {name}\b"
 
 
 def _version(number: str) -> str:
@@ -42,7 +60,7 @@ def _gnu(words: str = "", letter: str = "", version: str = "") -> str:
 
 
 def _commons(*parts: str) -> str:
-    conditions = "".join(f" (?:{part}|{_NO_PARTS[part]})" for part in parts)
+    conditions = "".join(f" (?:{part}|{_CONDITIONS[part]})" for part in parts)
     return rf"{_GRANT} (?:cc|creative commons) (?:by|attribution){conditions}\b"
 
 
@@ -53,10 +71,10 @@ SENTENCES = {
     "apache_2_grant": rf"{_GRANT} apache(?: software)?(?: license)?{_version('2')}",
     "apache_compliance": r"you may not use this file except in compliance with the license",
     "license_copy": r"you may obtain a copy of the license at",
-    "mit_grant": rf"{_GRANT} (?:mit|expat)\b",
+    "mit_grant": _named("(?:mit|expat)"),
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"the above copyright notice and this permission notice shall be included",
-    "isc_grant": rf"{_GRANT} isc\b",
+    "isc_grant": _named("isc"),
     "isc_permission": r"permission to use copy modify and (?:or )?distribute this software for any",
     "bsd_3_grant": rf"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd_2_grant": rf"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",

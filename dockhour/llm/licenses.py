@@ -18,7 +18,7 @@ from dockhour.llm.license_rules import CATEGORIES, NOTICE, Rule
 
 NO_LICENSE = "none"
 
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"\.(?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*+\n"
 _PUNCTUATION = r"[^\p{L}\p{N}.]+|(?<!\d)\.|\.(?!\d)"
 _DENIAL = r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|available) under"
 
@@ -27,7 +27,7 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = license_rules.SENTENCES,
     rules: Sequence[Rule] = license_rules.RULES,
-    cues: Sequence[str] = license_rules.CUES + license_rules.ABBREVIATED_CUES,
+    cues: Sequence[str] = license_rules.CUES,
 ) -> DataFrame:
     """Per row: ``doc_id``, its sorted ``licenses``, their strictest ``category``, ``sentence_ids``.
 

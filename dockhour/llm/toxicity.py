@@ -39,7 +39,8 @@ class ToxicitySettings:
     steps: int = 200
     texts_per_step: int = 24
     learning_rate: float = 0.03
-    embedding_rate: float = 0.01
+    embedding_rate: float = 0.05
+    input_noise: float = 0.1
     seed: int = 42
 
 
@@ -152,8 +153,11 @@ def fit_toxicity_model(
     for step in range(1, settings.steps + 1):
         batch = np.concatenate([random.choice(pool, settings.texts_per_step // 2) for pool in pools])
         windows = _Windows(_words([texts[index] for index in batch]), settings)
+        vectors = windows.embed(weights)
+        # Noise drowns the faint traces by which the network could recognise single examples.
+        vectors += settings.input_noise * random.standard_normal(vectors.shape, np.float32)
         pace = min(1, 2 * (1 - (step - 1) / settings.steps))
-        for name, gradient in _gradients(weights, windows, is_toxic[batch]).items():
+        for name, gradient in _gradients(weights, windows, vectors, is_toxic[batch]).items():
             if name in network:
                 weights[name] -= pace * settings.learning_rate * _adam(moments[name], gradient, step)
             else:
@@ -189,9 +193,10 @@ def _initial_embeddings(
     return tables
 
 
-def _gradients(weights: Weights, windows: _Windows, is_toxic: np.ndarray) -> Weights:
+def _gradients(
+    weights: Weights, windows: _Windows, vectors: np.ndarray, is_toxic: np.ndarray
+) -> Weights:
     """The gradient of the mean log loss. Windows are read again in batches to bound memory."""
-    vectors = windows.embed(weights)
     of_windows, of_texts = windows.logits(weights, vectors)
     owners = windows.owners
     shares = np.exp(of_windows - of_texts[owners]) / windows.counts[owners]
