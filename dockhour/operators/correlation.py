@@ -81,14 +81,12 @@ def spearman(
     """
     indexes = range(len(columns))
     rounded = [F.rint(F.col(name).cast("double") * 10.0**TIE_DECIMALS) for name in columns]
-    rows = checkpoint(df.select([value.alias(f"value{a}") for a, value in enumerate(rounded)]))
-    ranks = checkpoint(_ranks_per_partner(rows))
+    values = [value.alias(f"value{a}") for a, value in enumerate(rounded)]
+    rows = checkpoint(df.select(F.monotonically_increasing_id().alias("row"), *values))
+    ranks = checkpoint(_ranks_per_partner(rows.drop("row")))
     totals = _rank_totals(ranks, indexes)
 
-    for a, column in totals.items():
-        lookup = ranks.where(F.col("series") == a).select("value", "ranks")
-        strategy = "broadcast" if column.n_distinct <= max_broadcast_values else "merge"
-        rows = rows.join(lookup.toDF(f"value{a}", f"ranks{a}").hint(strategy), f"value{a}", "left")
+    rows = _with_ranks(rows, ranks, totals, max_broadcast_values)
     pairs = list(combinations(sorted(totals), 2))
     sums = [F.sum(F.col(f"ranks{a}")[b] * F.col(f"ranks{b}")[a]) for a, b in pairs]
     products = dict(zip(pairs, rows.agg(F.array(*sums)).first()[0]))
@@ -104,6 +102,43 @@ def spearman(
     return literal_table(df.sparkSession, cells, _MATRIX_SCHEMA)
 
 
+def _with_ranks(
+    rows: DataFrame, ranks: DataFrame, totals: dict[int, Row], max_broadcast_values: int
+) -> DataFrame:
+    """Add each column's ``ranks``: by broadcast for frequent values, by a shuffle for rare ones.
+
+    At most ``max_broadcast_values`` values of a column can each hold more than that fraction of
+    its rows. Those are broadcast, or all if there are no more, so no shuffled value is hot.
+    """
+    has_rare = [a for a, column in totals.items() if column.n_distinct > max_broadcast_values]
+    for a, column in totals.items():
+        lookup = ranks.where(F.col("series") == a)
+        if a in has_rare:
+            lookup = lookup.where(F.col("counts")[a] * max_broadcast_values > column.n_pairs[a])
+        lookup = lookup.select("value", "ranks").toDF(f"value{a}", f"ranks{a}")
+        rows = rows.join(F.broadcast(lookup), f"value{a}", "left")
+    if not has_rare:
+        return rows
+    looked_up = _rare_cells(rows, has_rare).join(ranks.hint("merge"), ["series", "value"])
+    per_row = looked_up.groupBy("row").agg(
+        F.map_from_entries(F.collect_list(F.struct("series", "ranks"))).alias("rare")
+    )
+    filled = {f"ranks{a}": F.coalesce(f"ranks{a}", F.col("rare")[a]) for a in has_rare}
+    return rows.join(per_row, "row", "left").withColumns(filled)
+
+
+def _rare_cells(rows: DataFrame, columns: Sequence[int]) -> DataFrame:
+    """The ``row``, ``series`` and non-null ``value`` of the cells that have no ranks yet."""
+    cells = [
+        F.struct(
+            F.lit(a).alias("series"),
+            F.when(F.col(f"ranks{a}").isNull(), F.col(f"value{a}")).alias("value"),
+        )
+        for a in columns
+    ]
+    return drop_incomplete(rows.select("row", F.inline(F.array(*cells))), ["value"])
+
+
 def _rank_totals(ranks: DataFrame, partners: range) -> dict[int, Row]:
     """Per column with values: how many differ, and its rows and squared ranks per partner."""
     counts = [F.col("counts")[partner] for partner in partners]

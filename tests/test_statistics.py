@@ -1,7 +1,10 @@
 """Order statistics and correlations against pandas, and sketches against exact counts."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +86,16 @@ def test_correlations_equal_pandas(values, frame, method, operator):
         np.testing.assert_allclose(cells[name].loc[list(frame), list(frame)], expected, atol=1e-8)
 
 
+def test_zeros_and_nulls_stay_out_of_the_shuffle_for_ranks(spark):
+    drawn = np.random.default_rng(2).random((600, 2))
+    skewed = pd.DataFrame(np.where(drawn < 0.33, 0, drawn), columns=["x", "y"]).mask(drawn > 0.67)
+    with patch.object(correlation, "_rare_cells", wraps=correlation._rare_cells) as rare_cells:
+        matrix = correlation.spearman(spark.createDataFrame(pa.table(skewed)), ["x", "y"], 20)
+    shuffled = rows_of(correlation._rare_cells(*rare_cells.call_args.args), "value")
+    assert len(shuffled) == (skewed > 0).sum().sum() and all(value for (value,) in shuffled)
+    assert rows_of(matrix)[1][-1] == pytest.approx(skewed.corr("spearman")["x"]["y"])
+
+
 def test_a_column_that_is_constant_only_beside_its_partner_has_no_correlation(spark):
     rows = literal_table(spark, [(0.1, 1), (0.1, 2), (0.1, 4), (9, None)], "x double, y double")
     assert ("x", "y", 3, None) in rows_of(correlation.pearson(rows, ["x", "y"]))
