@@ -51,9 +51,14 @@ def split_at_time(df: DataFrame, cut: datetime | None = TEST_FROM) -> DataFrame:
     return df.withColumn("split", side_of(cut))
 
 
+def _rows_so_far(df: DataFrame) -> DataFrame:
+    """Per hour: its ``n_rows``, ``n_rows_before`` it and ``n_rows_total``."""
+    hours = value_counts(df, HOUR).withColumn("series", F.lit(0))
+    return running_counts(hours, "series", HOUR, ["n_rows"])
+
+
 def quantile_cuts(df: DataFrame, share: float = TRAIN_SHARE) -> dict[str, datetime | None]:
     """The exact cut under each of the ``CUT_RULES``; ``None`` for a table without hours."""
-    hours = value_counts(df, HOUR).withColumn("series", F.lit(0))
     wanted = _exact(share)
     reached = (F.col("n_rows_before") + F.col("n_rows")) * wanted.denominator
     needed = F.col("n_rows_total") * wanted.numerator
@@ -61,7 +66,7 @@ def quantile_cuts(df: DataFrame, share: float = TRAIN_SHARE) -> dict[str, dateti
         F.min(F.when(rule(reached, needed), F.col(HOUR))).alias(name)
         for name, rule in CUT_RULES.items()
     ]
-    return running_counts(hours, "series", HOUR, ["n_rows"]).agg(*cuts).first().asDict()
+    return _rows_so_far(df).agg(*cuts).first().asDict()
 
 
 def split_at_quantile(df: DataFrame, rule: str, share: float = TRAIN_SHARE) -> DataFrame:
@@ -77,14 +82,18 @@ def number_and_split(df: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
 
 
 def split_at_position(df: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
-    """Split as ``number_and_split`` does, sorting only the keys of a wide table."""
+    """Split as ``number_and_split`` does, but sort only the stations of the one divided hour."""
     require_columns(df, KEY)
-    training_keys, _ = sides(number_and_split(df.select(*KEY), share))
-    last = training_keys.orderBy(F.desc("position")).first()
+    wanted = _exact(share)
+    n_train = F.expr(f"n_rows_total * {wanted.numerator} div {wanted.denominator}")
+    hours = _rows_so_far(df).withColumn("n_left", n_train - F.col("n_rows_before"))
+    last = hours.where(F.col("n_left").between(1, F.col("n_rows"))).first()
     if last is None:
         return df.withColumn("split", F.lit(TEST))
     hour, last_hour = F.col(HOUR), wall_clock(last[HOUR])
-    trains = (hour < last_hour) | ((hour == last_hour) & (F.col(STATION) <= last[STATION]))
+    stations, _ = number_rows(df.where(hour == last_hour).select(STATION), [STATION])
+    last_station = stations.where(F.col("position") == last.n_left).first()[STATION]
+    trains = (hour < last_hour) | ((hour == last_hour) & (F.col(STATION) <= last_station))
     return df.withColumn("split", _side(trains))
 
 
