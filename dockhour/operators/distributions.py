@@ -56,6 +56,17 @@ def percentiles(df: DataFrame, wanted: Mapping[str, tuple[str, float]]) -> DataF
     return per_column.agg(*[pick(*what).alias(name) for name, what in wanted.items()])
 
 
+def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:
+    """Per column, fewer than ``bins`` of its values that cut the rows into equally full bins."""
+    before, after = F.col("n_before"), F.col("n_before") + F.col("n")
+    fills_a_bin = F.floor(after * bins / F.col("n_total")) > F.floor(before * bins / F.col("n_total"))
+    ends = _column_distribution(df, columns).where(fills_a_bin & (after < F.col("n_total")))
+    edges = [[] for _ in columns]
+    for series, value in sorted(ends.select("series", "value").collect()):
+        edges[series].append(value)
+    return edges
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, one row per column."""
     distribution = _column_distribution(df, columns)
