@@ -14,12 +14,16 @@ from dockhour.sources.sinks import Outputs
 # Job parameters that can be set from the command line, with their types and meanings.
 OPTIONS = {
     "alpha": (float, "penalty of the ridge regression"),
+    "features_dir": (str, "stored training table to read instead of building one"),
     "files_per_batch": (int, "most input files to take between two commits"),
-    "grid_cell": (str, "place whose weather to use instead of the mean of all places"),
+    "gold_dir": (str, "stored hourly table to read instead of building one"),
+    "grid_cell": (str, "place whose weather to use"),
     "model_dir": (str, "folder of the saved model"),
+    "models_dir": (str, "folder that the training jobs saved their models in"),
     "month": (int, "only source month to rebuild, as yyyymm"),
     "n_rows": (int, "size of the sample"),
     "place": (str, "text to search for"),
+    "scores_dir": (str, "stored scores to read instead of making them"),
 }
 
 

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, VariantType
 
 from dockhour.schemas import struct
 
@@ -53,16 +53,23 @@ def calendar_date(text: Column) -> Column:
     return F.regexp_replace(digits, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
 
 
+def _unquoted(line: Column) -> Column:
+    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
+
+
+def csv_names(header: Column) -> Column:
+    """The names in a comma-separated header, exactly as they are written but for their quotes."""
+    return F.split(_unquoted(header), ",")
+
+
 def csv_fields(line: Column) -> Column:
-    """The fields of a comma-separated line of names or counts, ready for ``plain_integer``.
+    """The fields of a comma-separated line of counts, ready for ``plain_integer``.
 
     Quotes are taken off and ``12.0`` becomes ``12``. A quoted field that holds a comma or a
-    quote is neither a name nor a count, and comes back empty. Working on the whole line keeps
-    the generated code small enough for the JVM to compile.
+    quote is no count, and comes back empty. Working on the whole line keeps the generated code
+    small enough for the JVM to compile.
     """
-    without_quotes = F.regexp_replace(line, _QUOTED_FIELD, "$1")
-    unquoted = F.when(line.contains('"'), without_quotes).otherwise(line)
-    return F.split(F.regexp_replace(unquoted, _ZERO_FRACTION, ""), ",")
+    return F.split(F.regexp_replace(_unquoted(line), _ZERO_FRACTION, ""), ",")
 
 
 def parsed_once(**columns: Column) -> Column:
@@ -75,18 +82,24 @@ def parsed_once(**columns: Column) -> Column:
 
 
 def _enveloped_json(text: str, schema: DataType) -> Column:
-    """A struct of the ``document`` in ``text``, and a ``fault`` that is null if all of it fits.
+    """A struct of a map ``entries`` with the ``document`` in ``text``, and a ``fault`` if it misfits.
 
-    On its own, ``from_json`` overlooks whatever follows the first value. In an envelope that must
-    be closed, trailing text is as much a fault as a document that was cut off.
+    On its own, ``from_json`` overlooks whatever follows the first value. Here a second entry must
+    follow it at once, under a key that is the text's own hash and so cannot be forged by it.
     """
+    seal = F.xxhash64(text).cast("string")
     return F.from_json(
-        F.concat(F.lit('{"document":'), F.col(text), F.lit(',"closed":true}')),
-        struct(document=schema, closed=BooleanType(), fault=StringType()),
+        F.concat(F.lit('{"entries":{"document":'), text, F.lit(',"'), seal, F.lit('":null}}')),
+        struct(entries=MapType(StringType(), schema), fault=StringType()),
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
     )
 
 
+def _is_sealed(envelope: str, text: str) -> Column:
+    expected = F.array(F.lit("document"), F.xxhash64(text).cast("string"))
+    return F.col(f"{envelope}.fault").isNull() & (F.map_keys(f"{envelope}.entries") == expected)
+
+
 def with_json_document(df: DataFrame, schema: DataType, text: str = "json_text") -> DataFrame:
     """Replace ``text`` by the ``document`` that it holds; null unless it is one complete value.
 
@@ -94,11 +107,11 @@ def with_json_document(df: DataFrame, schema: DataType, text: str = "json_text")
     fit ``schema`` are therefore read again as a variant, where a misfit nulls only itself.
     """
     typed = df.select("*", parsed_once(typed=_enveloped_json(text, schema)))
-    fits = F.col("typed.closed") & F.col("typed.fault").isNull()
+    fits = _is_sealed("typed", text)
     second_try = F.when(fits, None).otherwise(_enveloped_json(text, VariantType()))
     loose = typed.select("*", parsed_once(loose=second_try))
-    is_json = F.col("loose.closed") & F.col("loose.fault").isNull()
-    document = F.when(fits, F.col("typed.document")).when(
-        is_json, F.col("loose.document").try_cast(schema)
+    is_json = _is_sealed("loose", text)
+    document = F.when(fits, F.col("typed.entries.document")).when(
+        is_json, F.col("loose.entries.document").try_cast(schema)
     )
     return loose.withColumn("document", document).drop(text, "typed", "loose")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
 from dockhour.errors import require_columns
-from dockhour.functions.clock import VALID_PERIOD, Period, wall_clock
+from dockhour.functions.clock import VALID_PERIOD, Period, month_number, wall_clock
 from dockhour.functions.numbers import nan_to_null
 from dockhour.functions.parsing import whole_number
-from dockhour.schemas import HOUR, KEY
+from dockhour.schemas import EVENT_MONTH, HOUR, KEY
 
 
 def _coerced(name: str, source: DataType, target: DataType) -> Column:
@@ -65,11 +65,19 @@ def filter_time_range(df: DataFrame, period: Period = VALID_PERIOD) -> DataFrame
 
 def since(df: DataFrame, first_hour: datetime | None) -> DataFrame:
     """Keep the hours from ``first_hour`` on, with no upper bound; none if it is ``None``."""
+    if EVENT_MONTH in df.columns:
+        df = df.where(F.col(EVENT_MONTH) >= month_number(wall_clock(first_hour)))
     return df.where(F.col(HOUR) >= wall_clock(first_hour))
 
 
 def trailing_days(df: DataFrame, days: int = 90) -> DataFrame:
-    """Keep the rows at most ``days`` wall-clock days before the table's latest hour."""
+    """Keep the rows at most ``days`` wall-clock days before the table's latest hour.
+
+    Of a table that is stored by month, no rows of earlier months are read.
+    """
     require_columns(df, [HOUR])
-    latest = df.agg(F.max(HOUR)).first()[0]
+    newest = df
+    if EVENT_MONTH in df.columns:
+        newest = df.where(F.col(EVENT_MONTH) == df.agg(F.max(EVENT_MONTH)).first()[0])
+    latest = newest.agg(F.max(HOUR)).first()[0]
     return since(df, latest and latest - timedelta(days=days))

@@ -55,7 +55,7 @@ def dedup_and_relag(gold: DataFrame, order: str | None = ROW_ID) -> DataFrame:
 
 
 def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Combine two tables with unique keys, recording each row's ``origin``.
+    """Combine two tables with unique keys, recording each row's ``origin`` and ``is_delivered``.
 
     A key in both is ``merged``: its means are weighted by report counts, or stay as stored if
     no side has a weighted value. Other rows are unchanged, and new ones are ``inserted``.
@@ -75,4 +75,5 @@ def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
         *map(mean, MEANS),
         F.sum(OBS_COUNT).alias(OBS_COUNT),
         F.when(in_both, "merged").otherwise(F.max("origin")).alias("origin"),
+        (~F.min("is_stored")).alias("is_delivered"),
     )

@@ -137,3 +137,9 @@ def holidays_by_language(events: DataFrame) -> DataFrame:
 def holidays_by_scope(events: DataFrame, scope: str = "catalunya") -> DataFrame:
     """One row per date and name, all in one ``scope``. Translations stay separate rows."""
     return events.select("date", "name").distinct().withColumn("scope", F.lit(scope))
+
+
+def with_unlisted_dates(holidays: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the events on other dates as regional holidays. Listed dates keep their own scopes."""
+    unlisted = events.join(holidays.select("date"), "date", "left_anti")
+    return holidays.unionByName(holidays_by_scope(unlisted))

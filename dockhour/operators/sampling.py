@@ -70,6 +70,10 @@ class ExactSampler:
         """The number of rows in the stratum ``member``, or in the table if there are no strata."""
         return sum(self._histograms[member].values())
 
+    def members(self) -> list[Hashable]:
+        """The strata that hold a row."""
+        return [member for member, histogram in self._histograms.items() if histogram]
+
     def first(self, n: int, member: Hashable = None) -> Column:
         """A condition that holds for exactly the first ``n`` rows of ``member``, or for all."""
         in_stratum = self._stratum.eqNullSafe(F.lit(member))
@@ -110,6 +114,14 @@ def sample_rows(df: DataFrame, n: int, keys: Sequence[str] = KEY, seed: int = SE
     return df.where(ExactSampler(df, HashOrder.seeded(keys, seed)).first(n))
 
 
+def sample_per_group(
+    df: DataFrame, by: str, n: int, keys: Sequence[str] = KEY, seed: int = SEED
+) -> DataFrame:
+    """Exactly ``n`` uniformly drawn rows, or all, for each of the few values of ``by``."""
+    sampler = ExactSampler(df, HashOrder.seeded(keys, seed), F.col(by))
+    return df.where(reduce(or_, [sampler.first(n, one) for one in sampler.members()], F.lit(False)))
+
+
 def sample_stratified(
     df: DataFrame, flag_column: str, n: int, quota: int, keys: Sequence[str] = KEY, seed: int = SEED
 ) -> DataFrame:

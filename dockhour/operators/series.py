@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dockhour.functions.numbers import floor_div
 from dockhour.literals import literal_table
 from dockhour.operators.ordering import number_rows
-from dockhour.schemas import BIKES, HOUR, ROW_ID, STATION, TARGET
+from dockhour.schemas import BIKES, EVENT_MONTH, HOUR, ROW_ID, STATION, TARGET
 
 HISTORY_LAGS = (1, 24)
 ROLLING_ROWS = 3
@@ -74,6 +74,35 @@ def series_tails(panel: DataFrame, rows: int = HISTORY_REACH) -> DataFrame:
     return ranked.where(F.col("_age") <= rows).drop("_age")
 
 
+def follows_closely(is_changed: Column, rows: int = HISTORY_REACH) -> Column:
+    """Whether a row, or one of the ``rows`` before it that its history looks at, is changed."""
+    so_far = F.count_if(is_changed).over(_station_series().rowsBetween(Window.unboundedPreceding, 0))
+    out_of_reach = _station_series().rowsBetween(Window.unboundedPreceding, -rows - 1)
+    return so_far > F.count_if(is_changed).over(out_of_reach)
+
+
+def months_within_reach(stored: DataFrame, marked: DataFrame, rows: int = HISTORY_REACH) -> DataFrame:
+    """The stations and months of ``marked``, and those of the ``rows`` stored rows on each side.
+
+    It works on row counts per station and month, however long the gaps between them are.
+    """
+    sides = [
+        table.select(STATION, EVENT_MONTH, F.lit(is_marked).alias("is_marked"))
+        for table, is_marked in ((stored, False), (marked, True))
+    ]
+    months = sides[0].union(sides[1]).groupBy(STATION, EVENT_MONTH).agg(
+        F.count_if(~F.col("is_marked")).alias("n"), F.max("is_marked").alias("is_marked")
+    )
+    earlier, later = (Window.partitionBy(STATION).orderBy(by(EVENT_MONTH)) for by in (F.asc, F.desc))
+    start, end = F.col("end") - F.col("n"), F.col("end")
+    rows_between = F.least(
+        start - F.max(F.when(F.col("is_marked"), end)).over(earlier),
+        F.min(F.when(F.col("is_marked"), start)).over(later) - end,
+    )
+    measured = months.withColumn("end", F.sum("n").over(earlier)).withColumn("gap", rows_between)
+    return measured.where(F.col("gap") < rows).select(STATION, EVENT_MONTH)
+
+
 def add_history_of_any_length(
     df: DataFrame,
     series: Sequence[str] = (STATION,),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from dockhour.functions.holidays import SCOPE_FLAGS
 from dockhour.functions.weather import WEATHER_FLAGS, weather_flags_bi, weather_flags_ml
 from dockhour.operators import enrich
-from dockhour.operators.series import add_history, add_lags, add_target
+from dockhour.operators.series import HISTORY_REACH, add_history, add_lags, add_target, series_tails
 from dockhour.schemas import CALENDAR, HISTORY, KEY, MEASURES, TARGET, WEATHER
 
 BI_COLUMNS = (
@@ -23,6 +23,9 @@ BI_COLUMNS = (
     *WEATHER_FLAGS,
 )
 
+GOLD_COLUMNS = (*KEY, *MEASURES, *CALENDAR, "is_holiday", *WEATHER, *HISTORY)
+GOLD_PLUS_COLUMNS = (*GOLD_COLUMNS, "is_holiday_new", *SCOPE_FLAGS, "holiday_scope", "holiday_name")
+
 ML_COLUMNS = (
     *KEY,
     *MEASURES,
@@ -64,5 +67,15 @@ def ml_features(panel: DataFrame, weather: DataFrame, holidays: DataFrame) -> Da
     Rows without a target are dropped only after the windows, so they still serve as history.
     """
     examples = add_target(add_lags(add_history(panel), [2]))
-    rows = enrich.cyclical_features(with_conditions(examples, weather, holidays))
-    return rows.withColumns(weather_flags_ml()).select(*ML_COLUMNS)
+    return _with_model_inputs(examples, weather, holidays).select(*ML_COLUMNS)
+
+
+def latest_features(panel: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The model inputs of each station's latest row, which has no target yet."""
+    latest = series_tails(add_lags(add_history(series_tails(panel, HISTORY_REACH + 1)), [2]), 1)
+    return _with_model_inputs(latest, weather, holidays)
+
+
+def _with_model_inputs(lagged: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    rows = enrich.cyclical_features(with_conditions(lagged, weather, holidays))
+    return rows.withColumns(weather_flags_ml())

@@ -16,6 +16,7 @@ from dockhour.schemas import HOUR, SOURCE_MONTH
 from dockhour.sources import snapshots, status_csv, weather
 from dockhour.sources.sensors import sensor_readings
 from dockhour.sources.sinks import Outputs
+from dockhour.sources.tables import table_path
 from dockhour.sources.upsert import UpsertTable
 
 # The sensor sites that serve the city.
@@ -53,7 +54,7 @@ def status_csv_to_hourly(
     Files without a ``last_reported`` column are skipped. A file that is processed again
     replaces its own rows and manifest entry, and leaves those of other files alone.
     """
-    files = Inputs(spark, data_dir).documents("status_files")
+    files = Inputs(spark, data_dir).table("status_files")
     return publish_silver(status_csv.status_lines(files), Outputs(spark, out_dir))
 
 
@@ -68,8 +69,8 @@ def status_csv_manifest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Log whether each status file can be processed, and how many of its lines are usable."""
-    lines = status_csv.status_lines(Inputs(spark, data_dir).documents("status_files"))
-    manifest = status_csv.ingest_manifest(status_csv.tally_lines(lines))
+    lines = status_csv.status_lines(Inputs(spark, data_dir).table("status_files"))
+    manifest = status_csv.manifest_of_lines(lines)
     return Outputs(spark, out_dir).csv("status_manifest", manifest)
 
 
@@ -114,7 +115,11 @@ def snapshot_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every fetch of the live feed with the source that answered and those that failed."""
-    return snapshots.fetch_attempts(Inputs(spark, data_dir).table("feed_snapshots"))
+    inputs = Inputs(spark, data_dir)
+    files = inputs.table("feed_snapshots")
+    if storage.exists(spark, table_path(data_dir, "fetch_notes")):
+        files = files.union(inputs.table("fetch_notes"))
+    return snapshots.fetch_attempts(files)
 
 
 def weather_json_to_hourly(

@@ -8,13 +8,16 @@ from dockhour.forecast.preparation import complete_examples
 from dockhour.forecast.scoring import SCORING_DAYS
 from dockhour.functions.weather import weather_flags_ml
 from dockhour.operators.cleaning import trailing_days
+from dockhour.operators.sampling import sample_per_group
 from dockhour.operators.series import add_history, add_outcome
 from dockhour.operators.splits import sides, split_at_time
 from dockhour.operators.views import with_conditions
 from dockhour.plans.inputs import Inputs
-from dockhour.schemas import HOUR, STATION
+from dockhour.schemas import HOUR, KEY, PREDICTION, STATION, TARGET
 from dockhour.sources.sinks import Outputs
+from dockhour.storage import checkpoint
 
+SCATTER_ROWS = 5_000
 MONITORED_SEGMENTS = ("holiday_any", "is_heavy_rain", "is_windy", "is_weekend", "hour")
 
 
@@ -58,6 +61,19 @@ def forecast_errors_by_station_hour(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def forecast_scatter_sample(
+    spark: SparkSession, data_dir: str, n_rows: int = SCATTER_ROWS
+) -> DataFrame:
+    """Draw 5,000 pairs of forecast and outcome per model, to plot one against the other."""
+    inputs = Inputs(spark, data_dir)
+    forecasts = inputs.table("forecast_log")
+    judged = monitoring.judged_forecasts(
+        forecasts, monitoring.outcomes_for(forecasts, inputs.panel())
+    )
+    pairs = checkpoint(judged.select("forecast_id", "model_name", *KEY, TARGET, PREDICTION))
+    return sample_per_group(pairs, "model_name", n_rows, keys=["forecast_id"])
+
+
 def naive_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the naive next-hour forecasts that every model must beat, from 2025 on."""
     examples = complete_examples(add_outcome(add_history(Inputs(spark, data_dir).panel())))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockhour.forecast.models import FULL_BOOSTING, Boosting, load_model
+from dockhour import storage
+from dockhour.forecast.models import FULL_BOOSTING, Boosting
 from dockhour.forecast.scoring import score_recent, scores_for_dashboard
 from dockhour.functions.clock import Period
 from dockhour.operators import holidays, quality
@@ -12,15 +13,17 @@ from dockhour.operators.rollup import hourly_rollup, valid_reports
 from dockhour.operators.views import bi_view, ml_features
 from dockhour.plans.inputs import Inputs
 from dockhour.plans.layers import Layers
-from dockhour.plans.training import BOOSTED_MODEL, can_train, publish_boosted_model
-from dockhour.schemas import HOUR, KEY, MEASURES, ROW_ID, SOURCE_MONTH, STATION
+from dockhour.plans.training import boosted_model_once
+from dockhour.schemas import EVENT_MONTH, HOUR, KEY, MEASURES, ROW_ID, SOURCE_MONTH, STATION
 from dockhour.sources import status_csv
 from dockhour.sources.calendars import calendar_events
+from dockhour.sources.monthly import by_month
 from dockhour.sources.sinks import Outputs
+from dockhour.sources.tables import table_path
 from dockhour.sources.weather import area_weather, parse_weather, weather_errors, weather_rows
 
 REPORT_INPUTS = ("status_reports", "weather_hours", "holiday_days")
-LANDED_INPUTS = ("status_files", "weather_responses", "calendar_files")
+CITY_WEATHER, AREA_WEATHER = "city_weather_responses", "weather_responses"
 
 
 def _reports_to_gold(
@@ -30,7 +33,7 @@ def _reports_to_gold(
     hourly = hourly_rollup(valid_reports(reports, period), by=[SOURCE_MONTH])
     silver = layers.table("silver", hourly, part=SOURCE_MONTH)
     merged = add_context(dedup_and_relag(silver, order=None), weather, holiday_list)
-    gold = layers.table("gold", merged, check=quality.require_unique)
+    gold = layers.table("gold", by_month(merged), EVENT_MONTH, check=quality.require_unique)
 
     good_time = F.coalesce(period.contains_epoch(F.col("last_reported")), F.lit(False))
     removed = {
@@ -50,19 +53,20 @@ def status_to_gold_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = Inputs(spark, data_dir)
     layers = Layers(Outputs(spark, out_dir), inputs.fingerprint(REPORT_INPUTS))
     reports = inputs.table("status_reports")
-    return _reports_to_gold(layers, reports, inputs.weather(), inputs.holidays(), inputs.period)
+    gold = _reports_to_gold(layers, reports, inputs.weather(), inputs.holidays(), inputs.period)
+    return gold.drop(EVENT_MONTH)
 
 
 def _landed_reports(layers: Layers, inputs: Inputs) -> DataFrame:
-    lines = status_csv.bronze_reports(status_csv.status_lines(inputs.documents("status_files")))
+    lines = status_csv.bronze_reports(status_csv.status_lines(inputs.table("status_files")))
     month = status_csv.file_month(F.col("file_name"))
     return layers.table("bronze_status", lines.withColumn(SOURCE_MONTH, month))
 
 
-def _landed_weather(layers: Layers, inputs: Inputs, grid_cell: str | None) -> DataFrame:
-    parsed = parse_weather(inputs.documents("weather_responses"))
-    rows = layers.table("bronze_weather", weather_rows(parsed))
-    layers.csv("weather_errors", weather_errors(parsed))
+def _landed_weather(layers: Layers, responses: DataFrame, grid_cell: str | None) -> DataFrame:
+    with storage.cached(parse_weather(responses)) as parsed:
+        rows = layers.table("bronze_weather", weather_rows(parsed))
+        layers.csv("weather_errors", weather_errors(parsed))
     hourly = layers.table("silver_weather", area_weather(rows, grid_cell))
     # No hour comes twice here, so the hour itself can stand in for the reading order.
     return hourly.withColumn(ROW_ID, F.col(HOUR))
@@ -73,16 +77,6 @@ def _landed_holidays(layers: Layers, inputs: Inputs) -> DataFrame:
     return layers.table("bronze_holidays", holidays.holidays_by_language(events))
 
 
-def _train_and_score(layers: Layers, features: DataFrame, boosting: Boosting) -> DataFrame:
-    out, model = layers.out, None
-    if can_train(features):
-        layers.step(BOOSTED_MODEL, lambda: publish_boosted_model(features, out, boosting))
-        model = load_model(out.spark, out.path(BOOSTED_MODEL))
-    return layers.table(
-        "forecasts_for_dashboard", scores_for_dashboard(score_recent(features, model))
-    )
-
-
 def full_refresh_from_landed_files(
     spark: SparkSession,
     data_dir: str,
@@ -93,24 +87,26 @@ def full_refresh_from_landed_files(
     """Rebuild every layer from landed files, and return the scored forecasts of the last 90 days.
 
     The layers are bronze, silver, gold, the dashboard and training tables, the boosted model
-    and its scores. Weather is that of ``grid_cell``, or the mean of all places. The calendar
-    files count as regional holidays on top of the rule-based ones. Started again with the same
-    ``out_dir``, the job goes on from the layers that were finished.
+    and its scores. Weather is that of ``grid_cell``, else the city's own if it has landed, else
+    the mean of all places. A date of the calendar files that no rule knows counts as a regional
+    holiday. Started again with the same ``out_dir``, the job goes on from the finished layers.
     """
     inputs = Inputs(spark, data_dir)
-    stamp = f"{inputs.fingerprint(LANDED_INPUTS)} {grid_cell} {boosting}"
-    layers = Layers(Outputs(spark, out_dir), stamp)
+    has_city_weather = storage.exists(spark, table_path(data_dir, CITY_WEATHER))
+    responses = CITY_WEATHER if has_city_weather and grid_cell is None else AREA_WEATHER
+    files = inputs.fingerprint(["status_files", responses, "calendar_files"])
+    layers = Layers(Outputs(spark, out_dir), f"{files} {grid_cell} {boosting}")
 
     listed = _landed_holidays(layers, inputs)
-    weather = _landed_weather(layers, inputs, grid_cell)
+    weather = _landed_weather(layers, inputs.documents(responses), grid_cell)
     gold = _reports_to_gold(layers, _landed_reports(layers, inputs), weather, listed, inputs.period)
 
     by_rule = holidays.holidays_by_rule(holidays.years_to_cover(gold, inputs.period))
-    scoped = layers.table(
-        "silver_holidays", by_rule.unionByName(holidays.holidays_by_scope(listed))
-    )
-    layers.table("bi_view", bi_view(gold, weather, scoped))
-    features = layers.table(
-        "ml_features", ml_features(gold.select(*KEY, *MEASURES), weather, scoped)
+    scoped = layers.table("silver_holidays", holidays.with_unlisted_dates(by_rule, listed))
+    layers.table("bi_view", by_month(bi_view(gold, weather, scoped)), EVENT_MONTH)
+    examples = ml_features(gold.select(*KEY, *MEASURES), weather, scoped)
+    features = layers.table("ml_features", by_month(examples), EVENT_MONTH)
+    scores = layers.table(
+        "scored_forecasts", score_recent(features, boosted_model_once(layers, features, boosting))
     )
-    return _train_and_score(layers, features, boosting)
+    return layers.table("forecasts_for_dashboard", scores_for_dashboard(scores, gold))

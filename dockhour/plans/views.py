@@ -12,9 +12,10 @@ from dockhour.operators.dedup import dedup_keep_first
 from dockhour.operators.enrich import calendar_features, join_holiday_scopes, join_weather
 from dockhour.operators.series import add_history, add_history_of_any_length, add_outcome
 from dockhour.operators.splits import sides, split_at_time
-from dockhour.operators.views import bi_view, with_dashboard_flags
+from dockhour.operators.views import bi_view, ml_features, with_dashboard_flags
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import BIKES, HISTORY, HOUR, KEY, MEASURES, TARGET, WEATHER
+from dockhour.sources.monthly import read_layer
 from dockhour.sources.sinks import Outputs
 
 
@@ -22,14 +23,25 @@ def _dashboard_hours(inputs: Inputs) -> DataFrame:
     return dedup_keep_first(drop_incomplete(since(inputs.hours(), inputs.period.first_hour)))
 
 
-def bi_view_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the 30-column dashboard table and its control totals."""
+def _stored_panel(spark: SparkSession, gold_dir: str) -> DataFrame:
+    gold = read_layer(spark, gold_dir, "the gold table", MEASURES)
+    quality.require_unique(gold)
+    return gold
+
+
+def bi_view_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
+    """Publish the 30-column dashboard table and its control totals.
+
+    It is built from the stored hourly table in ``gold_dir``, or else from ``station_hours``.
+    """
     inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    after_period = F.col(HOUR) > wall_clock(inputs.period.last_hour)
-    lagged = add_history_of_any_length(
-        _dashboard_hours(inputs), order=[HOUR], unbounded=after_period
-    )
-    stored = out.table("bi_view", bi_view(lagged, inputs.weather(), inputs.holidays()))
+    hours = _stored_panel(spark, gold_dir) if gold_dir else _dashboard_hours(inputs)
+    if not set(HISTORY) <= set(hours.columns):
+        after_period = F.col(HOUR) > wall_clock(inputs.period.last_hour)
+        hours = add_history_of_any_length(hours, order=[HOUR], unbounded=after_period)
+    stored = out.monthly("bi_view", bi_view(hours, inputs.weather(), inputs.holidays()))
     out.csv("bi_view_report", quality.bi_totals(stored))
     return stored
 
@@ -53,10 +65,16 @@ def reliable_station_views(
     return flagged
 
 
-def ml_features_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the 34-column training table with the next-hour target."""
-    out = Outputs(spark, out_dir)
-    stored = out.table("ml_features", Inputs(spark, data_dir).features())
+def ml_features_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
+    """Publish the 34-column training table with the next-hour target.
+
+    It is built from the stored hourly table in ``gold_dir``, or else from ``station_hours``.
+    """
+    inputs, out = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    panel = _stored_panel(spark, gold_dir).select(*KEY, *MEASURES) if gold_dir else inputs.panel()
+    stored = out.monthly("ml_features", ml_features(panel, inputs.weather(), inputs.holidays()))
     quality.require_filled(stored, TARGET)
     quality.require_unique(stored)
     out.csv("ml_features_report", quality.table_extent(stored))

@@ -50,6 +50,8 @@ def text_struct(*names: str) -> StructType:
     return struct(**dict.fromkeys(names, StringType()))
 
 
+_WEATHER_RESPONSE = struct(response_id=LongType(), grid_cell=StringType(), json_text=StringType())
+
 INPUT_TABLES = {
     "status_reports": struct(
         station_id=LongType(),
@@ -93,10 +95,10 @@ INPUT_TABLES = {
     ),
     "status_files": text_struct("file_name", "csv_text"),
     "feed_snapshots": text_struct("file_name", "json_text"),
+    "fetch_notes": text_struct("file_name", "json_text"),
     "calendar_files": struct(file_name=StringType(), ics_bytes=BinaryType()),
-    "weather_responses": struct(
-        response_id=LongType(), grid_cell=StringType(), json_text=StringType()
-    ),
+    "weather_responses": _WEATHER_RESPONSE,
+    "city_weather_responses": _WEATHER_RESPONSE,
     "sensor_responses": struct(
         response_id=LongType(),
         codi_estacio=StringType(),

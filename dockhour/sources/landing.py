@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockhour import storage
+from dockhour.literals import literal_table
 from dockhour.operators.cleaning import conform_schema
 from dockhour.schemas import INPUT_TABLES
 
@@ -12,12 +14,15 @@ LANDED_TABLES = {
     "feed_snapshots": "*.json",
     "calendar_files": "*",
     "weather_responses": "*.json",
+    "city_weather_responses": "*.json",
     "sensor_responses": "*.json",
 }
 
 # By default a file stream ignores files a week older than its newest, which would lose backfills.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
+NOTES_PER_WRITE = 10_000
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -49,3 +54,22 @@ def watch_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
         }
     )
     return conform_schema(described, INPUT_TABLES[table])
+
+
+def load_fetch_notes(spark: SparkSession, folder: str, table_dir: str) -> None:
+    """Append the ``_meta_`` notes that a table lacks, from ``folder`` and the folders right in it.
+
+    Spark's readers cannot open such names, so these files of a few bytes are read directly.
+    """
+    patterns = [storage.child(folder, below) for below in ("_meta_*.json", "*/_meta_*.json")]
+    found = [path for one in patterns for path in storage.matching_paths(spark, one, hidden=True)]
+    paths = {path.rsplit("/", 1)[1]: path for path in found}
+    schema = INPUT_TABLES["fetch_notes"]
+    listed = literal_table(spark, paths.items(), "file_name string, path string")
+    if storage.exists(spark, table_dir):
+        listed = listed.join(spark.read.schema(schema).parquet(table_dir), "file_name", "left_anti")
+    new = listed.collect()
+    for start in range(0, len(new), NOTES_PER_WRITE):
+        some = new[start : start + NOTES_PER_WRITE]
+        notes = [(name, storage.read_marker(spark, path)) for name, path in some]
+        literal_table(spark, notes, schema.toDDL()).write.parquet(table_dir, mode="append")

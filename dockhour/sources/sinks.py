@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dockhour import storage
+from dockhour.literals import empty_table
+from dockhour.schemas import EVENT_MONTH
+from dockhour.sources.monthly import by_month
 from dockhour.sources.tables import CSV_DIALECT
 
 log = logging.getLogger(__name__)
@@ -35,6 +38,10 @@ def write_parquet(
     df.write.options(partitionOverwriteMode="dynamic" if keep_other_parts else "static").parquet(
         path, mode="overwrite", partitionBy=parts or None, compression="snappy"
     )
+    if part == EVENT_MONTH and not storage.matching_paths(df.sparkSession, storage.child(path, "*")):
+        # A layer without rows still needs one file, from which the next job learns its columns.
+        no_rows = empty_table(df.sparkSession, df.drop(part).schema)
+        no_rows.write.parquet(storage.child(path, f"{part}=0"))
 
 
 def write_csv(df: DataFrame, path: str, order: Order = ()) -> None:
@@ -71,6 +78,10 @@ class Outputs:
         log.info("wrote table %s", self.path(name))
         return self.stored(name, df.schema)
 
+    def monthly(self, name: str, hours: DataFrame) -> DataFrame:
+        """Write an hourly table with one folder per month, and return it as stored."""
+        return self.table(name, by_month(hours), part=EVENT_MONTH).drop(EVENT_MONTH)
+
     def stored(self, name: str, schema: StructType) -> DataFrame:
         """Read a table of this folder, even an empty one, with its columns in order."""
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)

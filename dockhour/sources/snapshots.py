@@ -74,11 +74,17 @@ def parse_snapshots(files: DataFrame, kind: str) -> DataFrame:
 def fetch_attempts(files: DataFrame) -> DataFrame:
     """One row per fetch and source that failed before ``source`` answered, with its ``error``.
 
-    A fetch that succeeded at once has one row with neither.
+    Their ``status`` is ``after_failure``. A fetch that succeeded at once has one row ``ok``, and
+    one whose note is no complete JSON object has one row ``unreadable``.
     """
     notes = _parse(files, "_meta_", struct(errors=MapType(StringType(), StringType())))
     failures = F.explode_outer("document.errors").alias("failed_source", "error")
-    return with_fetch_time(notes).select("fetched_at", "source", failures)
+    status = (
+        F.when(F.col("document").isNull(), "unreadable")
+        .when(F.size("document.errors") > 0, "after_failure")
+        .otherwise("ok")
+    )
+    return with_fetch_time(notes).select("fetched_at", "source", status.alias("status"), failures)
 
 
 def with_fetch_time(snapshots: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockhour import storage
-from dockhour.functions.numbers import floor_div, total
-from dockhour.functions.parsing import csv_fields, parsed_once, plain_integer
+from dockhour.functions.numbers import total
+from dockhour.functions.parsing import csv_fields, csv_names, parsed_once, plain_integer
 from dockhour.operators.rollup import hourly_rollup, is_usable_report
 from dockhour.schemas import COUNTS, OBS_COUNT, STATION
 
@@ -24,7 +24,6 @@ from dockhour.schemas import COUNTS, OBS_COUNT, STATION
 REPORT_FIELDS = (STATION, "last_reported", *COUNTS)
 UNKNOWN_MONTH = 0
 MAX_BROADCAST_HEADERS = 100_000
-MAX_UNSPLIT_BYTES = 4 * 2**20
 LINES_PER_BLOCK = 10_000
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -42,7 +41,7 @@ def _without_marks(text: Column) -> Column:
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add the header's ``width`` and the ``places`` of the report fields in it, 0 if absent."""
-    named = files.withColumn("names", csv_fields(header))
+    named = files.withColumn("names", csv_names(header))
     places = [F.array_position("names", name).cast("int") for name in REPORT_FIELDS]
     return named.withColumns(
         {
@@ -65,33 +64,23 @@ def _typed_lines(lines: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    records = F.array_remove(F.split(_without_marks(F.col("csv_text")), "\n"), "")
-    split = files.select("file_name", parsed_once(records=records))
-    lines = _with_layout(split, F.get("records", 0)).select(
-        "file_name",
-        "has_clock",
-        "width",
-        "places",
-        F.posexplode_outer("records").alias("line_no", "line"),
-    )
-    return lines.withColumns(
-        {"line_no": F.col("line_no").cast("long"), "is_line": F.zeroifnull("line_no") > 0}
-    )
-
-
-def status_lines(files: DataFrame, max_bytes: int | None = MAX_UNSPLIT_BYTES) -> DataFrame:
+def status_lines(files: DataFrame, block_lines: int = LINES_PER_BLOCK) -> DataFrame:
     """The lines of whole files held in ``csv_text``, with ``line_no`` from 1 after the header.
 
-    The lines of a file larger than ``max_bytes`` are spread over tasks before they are parsed;
-    other files are not shuffled. Telling them apart reads ``files`` twice, which ``None`` avoids.
+    One scan cuts the files into blocks of ``block_lines``, which are spread evenly over tasks
+    before they are parsed. A very large file therefore does not hold up one task.
     """
-    if max_bytes is None:
-        return _typed_lines(_numbered_lines(files), "line_no")
-    is_large = F.octet_length("csv_text") > max_bytes
-    block = floor_div(F.col("line_no"), LINES_PER_BLOCK)
-    spread = _numbered_lines(files.where(is_large)).repartition("file_name", block)
-    return _typed_lines(_numbered_lines(files.where(~is_large)).union(spread), "line_no")
+    text = F.coalesce("csv_text", F.lit(""))
+    records = F.array_remove(F.split(_without_marks(text), "\n"), "")
+    split = files.select("file_name", parsed_once(records=records))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("records") - 1, F.lit(0)), F.lit(block_lines))
+    block = F.array_join(F.slice("records", F.col("start") + 1, block_lines), "\n")
+    layout = ("file_name", "has_clock", "width", "places", "start")
+    blocks = _with_layout(split, F.get("records", 0)).withColumn("start", F.explode(starts))
+    spread = blocks.select(*layout, block.alias("block")).hint("rebalance", "file_name", "start")
+    lines = spread.select(*layout, F.posexplode(F.split("block", "\n")).alias("index", "line"))
+    line_no = (F.col("start") + F.col("index")).cast("long")
+    return _typed_lines(lines.withColumns({"line_no": line_no, "is_line": line_no > 0}), "line_no")
 
 
 def read_status_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,17 +112,25 @@ def bronze_reports(lines: DataFrame) -> DataFrame:
     return lines.where("is_complete").select("file_name", "line_no", *REPORT_FIELDS)
 
 
+def _keyed_if_accepted(lines: DataFrame) -> DataFrame:
+    accepted = F.col("is_complete") & is_usable_report()
+    return lines.withColumns(
+        {name: F.when(accepted, F.col(name)) for name in (STATION, "last_reported")}
+    )
+
+
 def tally_lines(lines: DataFrame) -> DataFrame:
     """Roll accepted lines up per file, station and hour, and count all others beside them.
 
     Lines that are not accepted fall into groups without a station, so one pass over the text
     serves both ``accepted_hours`` and ``ingest_manifest``.
     """
-    accepted = F.col("is_complete") & is_usable_report()
-    keyed = lines.withColumns(
-        {name: F.when(accepted, F.col(name)) for name in (STATION, "last_reported")}
-    )
-    return hourly_rollup(keyed, by=["file_name", "has_clock", "is_line"])
+    return hourly_rollup(_keyed_if_accepted(lines), by=["file_name", "has_clock", "is_line"])
+
+
+def manifest_of_lines(lines: DataFrame) -> DataFrame:
+    """The ``ingest_manifest`` alone, which needs to group by nothing but the file."""
+    return ingest_manifest(_keyed_if_accepted(lines).withColumn(OBS_COUNT, F.lit(1)))
 
 
 def accepted_hours(tally: DataFrame) -> DataFrame:

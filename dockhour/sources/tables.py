@@ -89,6 +89,14 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return documents.repartition(cores, documents.columns[0])
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each file of a table, with a stamp that changes when it does. It reads only the listing."""
+    storage.require_path(spark, path, "the table")
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"), "path")
+    return dict(files.select("path", stamp).collect())
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A stamp that changes when a file of these tables does. It reads listings, not content."""
     for path in paths:

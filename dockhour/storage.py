@@ -35,11 +35,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob, without the hidden ones that Spark skips."""
+def matching_paths(spark: SparkSession, pattern: str, hidden: bool = False) -> list[str]:
+    """The files and folders that match a glob; the ``hidden`` ones that Spark skips on request."""
     file_system, location = _resolve(spark, pattern)
     found = [status.getPath().toString() for status in file_system.globStatus(location) or []]
-    return sorted(path for path in found if not path.rsplit("/", 1)[-1].startswith(("_", ".")))
+    skipped = () if hidden else ("_", ".")
+    return sorted(path for path in found if not path.rsplit("/", 1)[-1].startswith(skipped))
 
 
 def require_path(spark: SparkSession, pattern: str, what: str) -> None:
@@ -72,7 +73,7 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return ""
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes()).decode(errors="replace")
     finally:
         stream.close()
 

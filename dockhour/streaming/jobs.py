@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from dockhour import storage
 from dockhour.errors import MissingInputError
-from dockhour.forecast.monitoring import judged_forecasts, outcomes_for
 from dockhour.operators.cleaning import drop_incomplete, filter_time_range, union_parts
 from dockhour.operators.enrich import join_weather
 from dockhour.operators.quality import faults_per_arrival_day
@@ -17,9 +16,8 @@ from dockhour.operators.rollup import valid_reports
 from dockhour.operators.stations import latest_status
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import EVENT_MONTH, HOUR, KEY, MEASURES, STATION, WEATHER
-from dockhour.sources.landing import LANDED_TABLES, watch_landing
+from dockhour.sources.landing import LANDED_TABLES, load_fetch_notes, watch_landing
 from dockhour.sources.sinks import Outputs
-from dockhour.sources.status_csv import bronze_reports, status_lines
 from dockhour.sources.tables import table_path
 from dockhour.streaming import totals
 from dockhour.streaming.arrivals import (
@@ -27,7 +25,10 @@ from dockhour.streaming.arrivals import (
     merge_stream,
     read_arrivals,
     replace_from_stream,
+    run_until_caught_up,
 )
+from dockhour.streaming.judging import ErrorMonitor
+from dockhour.streaming.status_files import ingest_status_files
 
 STATION_BUCKETS = 16
 
@@ -41,8 +42,9 @@ def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Append newly landed raw files to the input tables that the ingest jobs read.
 
     The files lie in ``status_files``, ``feed_snapshots``, ``calendar_files``,
-    ``weather_responses/<place>`` and ``sensor_responses/<site>``; absent folders are left out.
-    Returns the number of files that each table holds.
+    ``weather_responses/<place>``, ``city_weather_responses`` and ``sensor_responses/<site>``;
+    absent folders are left out. The feed's ``_meta_`` files go to a table ``fetch_notes``.
+    Returns the number of files that each of the other tables holds.
     """
     out, counts = Outputs(spark, out_dir), []
     for name in LANDED_TABLES:
@@ -51,6 +53,8 @@ def load_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None =
             counts.append(stored.agg(F.lit(name).alias("table"), F.count("*").alias("n_files")))
     if not counts:
         raise MissingInputError(f"no folder of landed files was found in {data_dir}")
+    snapshots = storage.child(data_dir, "feed_snapshots")
+    load_fetch_notes(spark, snapshots, table_path(out.folder, "fetch_notes"))
     return union_parts(counts)
 
 
@@ -62,11 +66,10 @@ def stream_status_files_ingest(
 ) -> DataFrame:
     """Append the lines of each newly landed status file to the bronze table exactly once.
 
-    The stream remembers file names, so a file that is delivered again is not ingested again.
+    A manifest keeps the names, so a file that is delivered again is not ingested again.
     """
     files = read_arrivals(spark, data_dir, "status_files", files_per_batch)
-    lines = bronze_reports(status_lines(files.dropDuplicates(["file_name"]), max_bytes=None))
-    return append_stream(lines, Outputs(spark, out_dir).path("bronze_lines"))
+    return ingest_status_files(files, Outputs(spark, out_dir).path("bronze_lines"))
 
 
 def stream_hourly_rollup(
@@ -148,19 +151,13 @@ def stream_forecast_error_monitor(
 ) -> DataFrame:
     """Keep daily MAE and RMSE per model current as forecasts meet the recorded outcomes.
 
-    A forecast is judged once, when it arrives, and is left out if its outcome is not on record
-    by then. Deliver forecast files after the hourly data that they are about.
+    A forecast whose outcome is not on record yet waits, and is counted by the first run after
+    the outcome has landed.
     """
-    panel = Inputs(spark, data_dir).panel()
-
-    def batch_errors(forecasts: DataFrame) -> DataFrame:
-        return totals.error_sums(judged_forecasts(forecasts, outcomes_for(forecasts, panel)))
-
-    stored = merge_stream(
-        read_arrivals(spark, data_dir, "forecast_log", files_per_batch),
-        Outputs(spark, out_dir).path("daily_forecast_errors"),
-        EVENT_MONTH,
-        prepare=batch_errors,
-        combine=totals.daily_errors,
-    )
-    return stored.select("model_name", "date", "n_rows", "mae", "rmse")
+    arrivals = read_arrivals(spark, data_dir, "forecast_log", files_per_batch)
+    table_dir = Outputs(spark, out_dir).path("daily_forecast_errors")
+    monitor = ErrorMonitor(table_dir, Inputs(spark, data_dir).panel())
+    monitor.retry()
+    writer = arrivals.writeStream.foreachBatch(lambda rows, n: monitor.judge(f"batch-{n}", rows))
+    run_until_caught_up(writer, table_dir)
+    return monitor.errors.read().select("model_name", "date", "n_rows", "mae", "rmse")

@@ -81,7 +81,7 @@ def test_a_folder_read_in_blocks_equals_whole_files(spark, configure, tmp_path):
 
 def test_spreading_large_files_changes_no_line(spark, odd_dir):
     files = Inputs(spark, odd_dir).table("status_files")
-    assert_same_table(status_lines(files, max_bytes=100), status_lines(files, max_bytes=None))
+    assert_same_table(status_lines(files, block_lines=2), status_lines(files))
 
 
 def test_landed_folders_give_the_same_results_as_tables(spark, odd_dir, tmp_path):
@@ -102,6 +102,7 @@ def test_landed_folders_give_the_same_results_as_tables(spark, odd_dir, tmp_path
     assert load_landed_files(spark, str(landing), packed).count() == 4
     for job in (
         ingest.snapshot_status_ingest,
+        ingest.snapshot_fetch_log,
         holidays.holiday_ics_by_language,
         ingest.weather_area_hourly,
         ingest.sensor_summary,
@@ -109,6 +110,23 @@ def test_landed_folders_give_the_same_results_as_tables(spark, odd_dir, tmp_path
         assert_same_table(job(spark, packed), job(spark, odd_dir))
 
 
+def test_a_column_is_found_by_its_exact_name(spark, tmp_path):
+    files = [("2024_01.csv", "station_id,last_reported.0\n1,1704103200")]
+    manifest = ingest.status_csv_manifest(spark, write_tables(tmp_path, status_files=files))
+    assert rows_of(manifest, "status") == [("skipped_schema",)]
+
+
+def test_nothing_may_follow_a_json_document(spark, tmp_path):
+    document = '{"data": {"stations": [{"station_id": 1}]}}'
+    endings = [" \n", ',"x":1', ',"closed":true}', "}}", f',"document":{document}', ',"x":null}}']
+    files = [
+        (f"station_status_primary_20240101T0{n}0000Z.json", document + ending)
+        for n, ending in enumerate(endings)
+    ]
+    listed = ingest.snapshot_status_ingest(spark, write_tables(tmp_path, feed_snapshots=files))
+    assert rows_of(listed, "file_name") == [files[0][:1]]
+
+
 def test_unreadable_snapshots_are_named(spark, odd_dir, tmp_path):
     ingest.snapshot_status_ingest(spark, odd_dir, tmp_path)
     named = {row["file_name"] for row in csv_records(tmp_path / "unreadable_status_snapshots.csv")}

@@ -7,7 +7,10 @@ import pytest
 from dockhour.operators.sampling import sample_rows
 from dockhour.plans import exploration, ingest, monitoring, views
 from dockhour.plans.inputs import Inputs
+from dockhour.sources.status_csv import manifest_of_lines, status_lines
+from dockhour.sources.tables import with_reading_order
 from dockhour.sql_statements import sql_for
+from dockhour.streaming.status_files import lines_at
 from tests import odd_tables
 from tests.building import hour, write_rows, write_tables
 from tests.comparison import assert_same_table, run_sql
@@ -67,6 +70,17 @@ def test_documents_are_not_parsed_again_inside_filters(spark, medium_dir, plan_o
     assert "from_json" in plan and not re.search("Filter.*from_json", plan)
 
 
+def test_status_text_is_read_once_and_shuffled_only_in_blocks(spark, medium_dir, plan_of):
+    lines = status_lines(Inputs(spark, medium_dir).table("status_files"))
+    plan = plan_of(manifest_of_lines(lines))
+    assert plan.count("FileScan") == 1 and not re.search("Exchange.*station_id", plan)
+
+    landed = with_reading_order(spark.read.parquet(f"{medium_dir}/status_files.parquet"), "place")
+    plan = plan_of(lines_at(landed))
+    assert len(re.findall("FileScan.*csv_text", plan)) == 1
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", plan) == [("file_name", "start")]
+
+
 def test_dimensions_need_not_be_broadcast(spark, odd_dir, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     job = exploration.dashboard_daily_kpis

@@ -12,9 +12,9 @@ from dockhour.sources import upsert
 from dockhour.sql_statements import sql_for
 from dockhour.streaming import jobs
 from tests import odd_tables
-from tests.building import data_files, write_rows, write_tables
+from tests.building import data_files, hour, hourly_row, rows_of, write_rows, write_tables
 from tests.comparison import assert_same_table, run_sql
-from tests.stopping import stop_at_call
+from tests.stopping import Stopped, stop_at_call
 
 STREAMS = [
     (jobs.stream_status_files_ingest, "status_files"),
@@ -94,3 +94,19 @@ def test_a_status_file_that_lands_twice_is_ingested_once(spark, odd_dir, tmp_pat
         assert_same_table(
             job(spark, str(tmp_path), tmp_path / "out"), run_sql(sql_for(job), odd_dir)
         )
+
+
+def test_a_forecast_that_comes_before_its_outcome_is_counted_once(spark, tmp_path):
+    write_tables(tmp_path, forecast_log=[(n, "ridge", 1, hour(n), 4.0, hour(n)) for n in range(3)])
+
+    def run(*bikes):
+        hours = [hourly_row(n, 1, hour(n), value) for n, value in enumerate(bikes)]
+        data_dir = write_tables(tmp_path, station_hours=hours)
+        errors = jobs.stream_forecast_error_monitor(spark, data_dir, tmp_path / "out")
+        return rows_of(errors, "n_rows", "mae")
+
+    assert run(0) == []
+    assert run(0, 5) == run(0, 5) == [(1, 1)]
+    with stop_at_call(upsert, "write_parquet", 3), pytest.raises(Stopped):
+        run(0, 5, 7)
+    assert run(0, 5, 7, 9) == [(3, 3)]
