@@ -1 +1,8 @@
 """Next-hour availability forecasts: preparation, training, evaluation, scoring and monitoring."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that grows trees travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

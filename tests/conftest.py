@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            # Keeps the working folder off the path of Python workers, as on a cluster.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
