@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement, product
+from itertools import combinations, combinations_with_replacement, count, product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from dockhour.literals import literal_table
@@ -17,6 +17,7 @@ SIGNAL_COLUMNS = (BIKES, DOCKS, OBS_COUNT, *WEATHER, *HISTORY)
 TIE_DECIMALS = 9
 MAX_BROADCAST_VALUES = 300_000
 
+_SPREADS_TYPE = "array<struct<mean: double, variance: double, low: double, high: double>>"
 _MATRIX_SCHEMA = "column_a string, column_b string, n_pairs long, correlation double"
 
 
@@ -25,24 +26,37 @@ def _correlate(
 ) -> DataFrame:
     """``n_pairs`` and Pearson's ``correlation`` for each listed pair of column indexes.
 
-    Every pair is one group of a running aggregate, so a task sends one row per pair to the shuffle.
+    Rows are aggregated as they are, per pattern of nulls. A pair's moments are then pooled from
+    the few patterns in which both of its columns are present.
     """
-    firsts, seconds = (F.lit(list(indexes)) for indexes in zip(*pairs))
-    rows = df.select(F.array(*[F.col(name).cast("double") for name in columns]).alias("values"))
-    points = rows.select("values", F.posexplode(firsts).alias("pair", "first")).select(
-        "pair",
-        F.col("values")[F.col("first")].alias("x"),
-        F.col("values")[seconds[F.col("pair")]].alias("y"),
+    values = [f"double(`{name}`)" for name in columns]
+    products = [f"covar_pop({values[a]}, {values[b]})" for a, b in pairs if a != b]
+    spreads = [f"struct(avg({v}), var_pop({v}), min({v}), max({v}))" for v in values]
+    patterns = df.groupBy(*[F.isnull(name) for name in columns]).agg(
+        F.count("*").alias("n"),
+        F.expr(f"array({', '.join(spreads)})").cast(_SPREADS_TYPE).alias("spreads"),
+        F.expr(f"array({', '.join(products)})").alias("products"),
     )
-    # Rounding can leave a constant column with a tiny variance, so the extremes decide.
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    spread = F.sqrt(F.regr_sxy("x", "x") * F.regr_sxy("y", "y"))
-    coefficient = F.greatest(
-        F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.regr_sxy("x", "y"), spread))
+    numbers = count()
+    cells = [
+        f"named_struct('pair', {pair}, 'x', spreads[{a}], 'y', spreads[{b}], 'xy', "
+        + (f"spreads[{a}].variance)" if a == b else f"products[{next(numbers)}])")
+        for pair, (a, b) in enumerate(pairs)
+    ]
+    present = patterns.selectExpr("n", f"inline(array({', '.join(cells)}))").where("xy IS NOT NULL")
+
+    n, pair = F.col("n"), Window.partitionBy("pair")
+    means = {"dx": F.col("x.mean"), "dy": F.col("y.mean")}
+    centred = present.withColumns(
+        {d: mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair) for d, mean in means.items()}
     )
-    per_pair = drop_incomplete(points, ["x", "y"]).groupBy("pair")
-    measured = per_pair.agg(
-        F.count("*").alias("n_pairs"), F.when(varies, coefficient).alias("correlation")
+    # Rounding can leave a constant column with a tiny variance, so the extremes decide.
+    varies = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
+    spread = F.expr("sqrt(sum(n * (x.variance + dx * dx)) * sum(n * (y.variance + dy * dy)))")
+    ratio = F.try_divide(F.expr("sum(n * (xy + dx * dy))"), spread)
+    coefficient = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
+    measured = centred.groupBy("pair").agg(
+        F.sum(n).alias("n_pairs"), F.when(varies, coefficient).alias("correlation")
     )
     names = [(pair, columns[first], columns[second]) for pair, (first, second) in enumerate(pairs)]
     listed = literal_table(df.sparkSession, names, "pair int, column_a string, column_b string")

@@ -14,23 +14,41 @@ from dockhour.functions.numbers import total
 from dockhour.literals import literal_table
 from dockhour.operators.cleaning import drop_incomplete
 from dockhour.operators.ordering import number_rows, running_counts
+from dockhour.schemas import CALENDAR, WEATHER
 
 QUARTILES = (0.25, 0.5, 0.75)
 FENCE_FACTOR = 1.5
 EDGE_TOLERANCE = 1e-9
 
+_SHARED_BY_STATIONS = (*CALENDAR, *WEATHER, "is_", "holiday_", "sin_", "cos_")
 
-def _distribution(values: DataFrame) -> DataFrame:
+
+def _distribution(values: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Per integer ``series`` and ``value``: its count ``n``, ``n_before`` and ``n_total``."""
     present = values.where(F.col("value").isNotNull())
-    counts = present.groupBy("series", "value").agg(F.count("*").alias("n"))
+    counts = present.groupBy("series", "value").agg(F.sum(F.lit(weight)).alias("n"))
     return running_counts(counts, "series", "value", ["n"])
 
 
 def _column_distribution(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distribution of several columns in one pass; ``series`` is the column's index."""
-    values = F.array(*[F.col(name).cast("double") for name in columns])
-    return _distribution(df.select(F.posexplode(values).alias("series", "value")))
+    """The distribution of several columns; ``series`` is the column's index.
+
+    All stations share the calendar and weather of an hour. Where most columns are of that kind,
+    their combinations are counted first, which spares each row being repeated for every one.
+    """
+
+    def cells(rows: DataFrame, names: Sequence[str], n: Column) -> DataFrame:
+        values = F.array(*[F.col(name).cast("double") for name in names])
+        long = rows.select(n.alias("n"), F.posexplode(values).alias("place", "value"))
+        series = F.get(F.lit([columns.index(name) for name in names]), "place")
+        return long.select(series.alias("series"), "value", "n")
+
+    shared = [name for name in columns if name.startswith(_SHARED_BY_STATIONS)]
+    own = [name for name in columns if name not in shared]
+    if 0 < len(own) < len(shared) - len(WEATHER):
+        counted = cells(df.groupBy(*shared).count(), shared, F.col("count"))
+        return _distribution(cells(df, own, F.lit(1)).union(counted), F.col("n"))
+    return _distribution(cells(df, columns, F.lit(1)))
 
 
 def _quantile(q: float) -> Column:
@@ -59,7 +77,8 @@ def percentiles(df: DataFrame, wanted: Mapping[str, tuple[str, float]]) -> DataF
 def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int) -> list[list[float]]:
     """Per column, fewer than ``bins`` of its values that cut the rows into equally full bins."""
     before, after = F.col("n_before"), F.col("n_before") + F.col("n")
-    fills_a_bin = F.floor(after * bins / F.col("n_total")) > F.floor(before * bins / F.col("n_total"))
+    so_far, by_now = (F.floor(rows * bins / F.col("n_total")) for rows in (before, after))
+    fills_a_bin = by_now > so_far
     ends = _column_distribution(df, columns).where(fills_a_bin & (after < F.col("n_total")))
     edges = [[] for _ in columns]
     for series, value in sorted(ends.select("series", "value").collect()):
