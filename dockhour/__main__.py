@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from dockhour.errors import DataQualityError, MissingColumnError, MissingInputError
-from dockhour.jobs import all_jobs
+from dockhour.jobs import Job, all_jobs
 from dockhour.plans.inputs import YEARS_SETTING
 from dockhour.session import build_session
 from dockhour.sources.sinks import Outputs
@@ -27,11 +27,11 @@ OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's own documentation."""
-    parser = argparse.ArgumentParser(prog="dockhour", description="Run a station telemetry job.")
+    parser = argparse.ArgumentParser(prog="dockhour", description="Run one job of the library.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -46,13 +46,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job and show its first rows. A result that the job does not publish is stored too."""
-    args = build_parser().parse_args(argv)
+    jobs = jobs or all_jobs()
+    args = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dockhour").setLevel(logging.INFO)
     spark = build_session(args.master, {YEARS_SETTING: args.years} if args.years else {})
-    job = all_jobs()[args.job]
+    job = jobs[args.job]
     options = {name: value for name, value in vars(args).items() if name in OPTIONS}
     try:
         if "out_dir" in inspect.signature(job).parameters:

@@ -82,7 +82,7 @@ def parsed_once(**columns: Column) -> Column:
 
 
 def _enveloped_json(text: str, schema: DataType) -> Column:
-    """A struct of a map ``entries`` with the ``document`` in ``text``, and a ``fault`` if it misfits.
+    """A struct of a map ``entries`` that holds the ``document`` in ``text``, and any ``fault``.
 
     On its own, ``from_json`` overlooks whatever follows the first value. Here a second entry must
     follow it at once, under a key that is the text's own hash and so cannot be forged by it.

@@ -1,7 +1,8 @@
 """Find the library's jobs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,11 +41,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Iterable[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """Every public function of the job modules that starts with ``(spark, data_dir)``."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

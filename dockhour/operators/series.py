@@ -76,12 +76,14 @@ def series_tails(panel: DataFrame, rows: int = HISTORY_REACH) -> DataFrame:
 
 def follows_closely(is_changed: Column, rows: int = HISTORY_REACH) -> Column:
     """Whether a row, or one of the ``rows`` before it that its history looks at, is changed."""
-    so_far = F.count_if(is_changed).over(_station_series().rowsBetween(Window.unboundedPreceding, 0))
+    up_to_here = _station_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out_of_reach = _station_series().rowsBetween(Window.unboundedPreceding, -rows - 1)
-    return so_far > F.count_if(is_changed).over(out_of_reach)
+    return F.count_if(is_changed).over(up_to_here) > F.count_if(is_changed).over(out_of_reach)
 
 
-def months_within_reach(stored: DataFrame, marked: DataFrame, rows: int = HISTORY_REACH) -> DataFrame:
+def months_within_reach(
+    stored: DataFrame, marked: DataFrame, rows: int = HISTORY_REACH
+) -> DataFrame:
     """The stations and months of ``marked``, and those of the ``rows`` stored rows on each side.
 
     It works on row counts per station and month, however long the gaps between them are.
@@ -93,7 +95,8 @@ def months_within_reach(stored: DataFrame, marked: DataFrame, rows: int = HISTOR
     months = sides[0].union(sides[1]).groupBy(STATION, EVENT_MONTH).agg(
         F.count_if(~F.col("is_marked")).alias("n"), F.max("is_marked").alias("is_marked")
     )
-    earlier, later = (Window.partitionBy(STATION).orderBy(by(EVENT_MONTH)) for by in (F.asc, F.desc))
+    station = Window.partitionBy(STATION)
+    earlier, later = station.orderBy(EVENT_MONTH), station.orderBy(F.desc(EVENT_MONTH))
     start, end = F.col("end") - F.col("n"), F.col("end")
     rows_between = F.least(
         start - F.max(F.when(F.col("is_marked"), end)).over(earlier),

@@ -38,9 +38,10 @@ def write_parquet(
     df.write.options(partitionOverwriteMode="dynamic" if keep_other_parts else "static").parquet(
         path, mode="overwrite", partitionBy=parts or None, compression="snappy"
     )
-    if part == EVENT_MONTH and not storage.matching_paths(df.sparkSession, storage.child(path, "*")):
+    spark = df.sparkSession
+    if part == EVENT_MONTH and not storage.matching_paths(spark, storage.child(path, "*")):
         # A layer without rows still needs one file, from which the next job learns its columns.
-        no_rows = empty_table(df.sparkSession, df.drop(part).schema)
+        no_rows = empty_table(spark, df.drop(part).schema)
         no_rows.write.parquet(storage.child(path, f"{part}=0"))
 
 

@@ -83,10 +83,9 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parsing costs far more than the compressed size suggests. A large table is not shuffled.
     """
     documents = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if storage.count_files(spark, table_path(data_dir, name)) >= cores:
+    if not storage.needs_spreading(spark, table_path(data_dir, name)):
         return documents
-    return documents.repartition(cores, documents.columns[0])
+    return documents.repartition(spark.sparkContext.defaultParallelism, documents.columns[0])
 
 
 def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:

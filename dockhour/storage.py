@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockhour.errors import MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPREAD_BYTES_PER_CORE = 64 * 2**20
 
 
 def child(folder: str, *names: str) -> str:
@@ -50,10 +51,11 @@ def require_path(spark: SparkSession, pattern: str, what: str) -> None:
         raise MissingInputError(f"{what} was not found at {pattern}")
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or below ``path``."""
+def needs_spreading(spark: SparkSession, path: str) -> bool:
+    """Whether a table has too few files, and too few bytes to split, to occupy every core."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
+    content, cores = file_system.getContentSummary(location), spark.sparkContext.defaultParallelism
+    return content.getFileCount() < cores and content.getLength() < cores * SPREAD_BYTES_PER_CORE
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

@@ -78,7 +78,8 @@ def test_status_text_is_read_once_and_shuffled_only_in_blocks(spark, medium_dir,
     landed = with_reading_order(spark.read.parquet(f"{medium_dir}/status_files.parquet"), "place")
     plan = plan_of(lines_at(landed))
     assert len(re.findall("FileScan.*csv_text", plan)) == 1
-    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", plan) == [("file_name", "start")]
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)", plan)
+    assert shuffles == [("file_name", "start")]
 
 
 def test_dimensions_need_not_be_broadcast(spark, odd_dir, configure, plan_of):

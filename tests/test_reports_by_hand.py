@@ -49,13 +49,16 @@ def test_a_forecast_meets_the_next_recorded_hour(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         station_hours=[hourly_row(1, 1, hour(0), 2), hourly_row(2, 1, hour(5), 9)],
-        forecast_log=[(1, "ridge", 1, hour(0), 7.5, hour(0)), (2, "ridge", 1, hour(1), 3.0, hour(1))],
+        forecast_log=[(n + 1, "ridge", 1, hour(n), 7.5, hour(n)) for n in range(2)],
         weather_hours=[weather(0, 0.5, 20.0), weather(1, 5.0, 0.0)],
         holiday_days=[NEW_YEAR],
     )
     shown = ["y_bikes_tplus1", "abs_error", "holiday_any", "is_rain", "is_heavy_rain", "is_windy"]
     enriched = monitoring.forecasts_enrich_for_bi(spark, data_dir)
-    assert rows_of(enriched, "forecast_id", *shown) == [(1, 9, 1.5, 1, 1, 0, 1), (2, None, None, 0, 0, 0, 0)]
+    assert rows_of(enriched, "forecast_id", *shown) == [
+        (1, 9, 1.5, 1, 1, 0, 1),
+        (2, None, None, 0, 0, 0, 0),
+    ]
 
 
 def test_the_directory_takes_the_latest_listing_whole(spark, tmp_path):
@@ -67,14 +70,16 @@ def test_the_directory_takes_the_latest_listing_whole(spark, tmp_path):
         listing("02", '{"station_id": "7", "name": "New"}'),
         listing("01", '{"station_id": 7, "name": "Old", "capacity": 20}'),
     ]
-    directory = ingest.snapshot_station_directory(spark, write_tables(tmp_path, feed_snapshots=files))
+    data_dir = write_tables(tmp_path, feed_snapshots=files)
+    directory = ingest.snapshot_station_directory(spark, data_dir)
     assert rows_of(directory) == [("7", "New", None, None, None, "primary", hour(0), hour(24), 2)]
 
 
 def test_the_fetch_log_tells_a_cut_off_note_from_a_clean_fetch(spark, tmp_path):
     notes = ['{"errors": {}}', '{"errors": {"primary": "timed out"}}', '{"errors": {"prim']
     files = [(f"_meta_mirror_20240101T0{n}0000Z.json", note) for n, note in enumerate(notes)]
-    assert rows_of(ingest.snapshot_fetch_log(spark, write_tables(tmp_path, feed_snapshots=files))) == [
+    data_dir = write_tables(tmp_path, feed_snapshots=files)
+    assert rows_of(ingest.snapshot_fetch_log(spark, data_dir)) == [
         (hour(0), "mirror", "ok", None, None),
         (hour(1), "mirror", "after_failure", "primary", "timed out"),
         (hour(2), "mirror", "unreadable", None, None),
@@ -92,7 +97,7 @@ def test_a_calendar_event_does_not_make_a_national_holiday_regional(spark, tmp_p
     )
     refresh.full_refresh_from_landed_files(spark, data_dir, tmp_path)
     shown = parquet_records(tmp_path / "bi_view" / "event_month=202412")
-    scopes = {row["date"].day: (row["is_holiday_spain"], row["is_holiday_catalunya"]) for row in shown}
+    scopes = {r["date"].day: (r["is_holiday_spain"], r["is_holiday_catalunya"]) for r in shown}
     assert scopes == {25: (1, 0), 27: (0, 1)}
 
 

@@ -65,7 +65,7 @@ def test_refreshed_layers_equal_a_build_from_scratch(spark, data_dir, warehouse,
     assert_same_table(hourly, run_sql(sql_for(deliveries.gold_upsert_new_reports), data_dir))
     rows = [(n, 202401, *row) for n, row in enumerate(rows_of(hourly, *KEY, *MEASURES))]
     merged_dir = write_tables(tmp_path / "in", station_hours=rows, status_reports=[], **CONTEXT)
-    for name, job in {"bi_view": views.bi_view_build, "ml_features": views.ml_features_build}.items():
+    for name, job in [("bi_view", views.bi_view_build), ("ml_features", views.ml_features_build)]:
         expected = run_sql(sql_for(job), merged_dir)
         assert_same_table(stored(spark, warehouse / name), expected)
         assert_same_table(job(spark, data_dir, gold_dir=warehouse / "gold_hourly"), expected)
@@ -81,7 +81,8 @@ def test_a_finished_refresh_rewrites_no_layer(spark, data_dir, warehouse):
         return data_files(warehouse) - data_files(warehouse / "scored_forecasts")
 
     files, scores = layer_files(), stored(spark, warehouse / "scored_forecasts").toArrow()
-    assert_same_table(deliveries.delivery_refresh_run(spark, data_dir, warehouse, SHORT_BOOSTING), scores)
+    again = deliveries.delivery_refresh_run(spark, data_dir, warehouse, SHORT_BOOSTING)
+    assert_same_table(again, scores)
     assert layer_files() == files
 
 
@@ -107,8 +108,9 @@ def test_gold_plus_extends_stored_gold(spark, tmp_path):
 
 
 def test_dashboard_scores_keep_every_stored_score(spark, data_dir, warehouse):
-    scores = stored(spark, warehouse / "scored_forecasts")
-    shown = training.dashboard_scores_publish(spark, data_dir, scores_dir=warehouse / "scored_forecasts")
+    scores_dir = warehouse / "scored_forecasts"
+    scores = stored(spark, scores_dir)
+    shown = training.dashboard_scores_publish(spark, data_dir, scores_dir=scores_dir)
     assert_same_table(shown.select(scores.columns), scores)
     flags = {row[:2]: row[-6:] for row in rows_of(shown)}
     assert flags[1, hour(24 * 359)] == (0, 0, date(2024, 12, 25), 1, 1, 1)
@@ -116,7 +118,7 @@ def test_dashboard_scores_keep_every_stored_score(spark, data_dir, warehouse):
 
 
 def test_the_next_hour_is_forecast_as_it_will_be_scored(spark, data_dir, warehouse, tmp_path):
-    for job, setting in {training.ridge_train: 1.0, training.boosted_trees_train: SHORT_BOOSTING}.items():
+    for job, setting in [(training.ridge_train, 1), (training.boosted_trees_train, SHORT_BOOSTING)]:
         job(spark, data_dir, tmp_path, setting, features_dir=warehouse / "ml_features")
     for _ in range(2):
         issued = training.next_hour_forecasts_issue(spark, data_dir, tmp_path, models_dir=tmp_path)
