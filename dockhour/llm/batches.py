@@ -21,7 +21,10 @@ MATCHES_AT_ONCE = 100_000
 
 
 def map_texts(
-    docs: DataFrame, compute: Callable[[list[str]], Sequence], ddl: str, key: Column | str = "doc_id"
+    docs: DataFrame,
+    compute: Callable[[list[str]], Sequence],
+    ddl: str,
+    key: Column | str = "doc_id",
 ) -> DataFrame:
     """One row per row of ``docs``: its ``key`` and the columns ``ddl`` that ``compute`` returns.
 

@@ -39,7 +39,8 @@ CHAT_ML = r"""
 """
 
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
-_PART_COLUMNS = "part long, n_turns long, text string, loss_spans array<struct<start long, end long>>"
+_SPANS = "loss_spans array<struct<start long, end long>>"
+_PART_COLUMNS = f"part long, n_turns long, text string, {_SPANS}"
 _DIGEST_COLUMNS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )

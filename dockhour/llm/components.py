@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockhour.llm.joins import lookup_join
 from dockhour.storage import checkpoint
 
 BATCHES_PER_CONTRACTION = 100
 
+_EDGE_BYTES = 64
 _EDGE_SCHEMA = "node long, root long"
 
 
@@ -19,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest id that it can reach, ``root``; roots have no row.
 
     ``links`` has two columns of non-null ids. Every step is stored, and no step gathers a
-    component or the neighbours of a node: minima are aggregated and joined back.
+    component or the neighbours of a node: minima are aggregated, and looked up with hubs salted.
     """
     edges = _contracted(links.toDF("node", "root"))
     while not _are_stars(edges):
@@ -41,14 +43,15 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    moved = edges.join(least, "root", "left")
-    return moved.select("node", F.coalesce("least", "root").alias("root"))
+    moved = lookup_join(edges, checkpoint(least), "root", _EDGE_BYTES, spread_by="node")
+    return checkpoint(moved.select("node", F.coalesce("least", "root").alias("root")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    return least.union(edges.join(least, "node").select("root", "least")).toDF("node", "root")
+    least = checkpoint(edges.groupBy("node").agg(F.min("root").alias("least")))
+    moved = lookup_join(edges, least, "node", _EDGE_BYTES, spread_by="root")
+    return least.union(moved.select("root", "least")).toDF("node", "root")
 
 
 def _contracted(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     """Read a table, spread over all cores if it has too few files to be. A large one stays put."""
     path = table_path(data_dir, name)
     table, cores = scan_parquet(spark, path), spark.sparkContext.defaultParallelism
-    return table if storage.count_files(spark, path) >= cores else table.repartition(cores)
+    return table.repartition(cores) if storage.needs_spreading(spark, path) else table
 
 
 def whole_text(column: str = "text") -> Column:

@@ -117,7 +117,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def _between_spans() -> Column:
-    """Join the uncovered pieces: each runs from the i-th smallest end to the next smallest start."""
+    """Join the uncovered pieces, which lie between the sorted ends and the sorted starts."""
     gaps = F.arrays_zip(
         F.col("ends").alias("first"),
         F.array_append("starts", (F.length("wide") / 4).cast("long")).alias("stop"),
@@ -208,7 +208,8 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
     weak = parts.withColumn("role", F.explode(_of_kind("needs"))).select("*", cells(reach))
     others = parts.select("*", _of_kind("role").alias("role"), cells(0))
-    shared = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in ("row_key", "scope", "role", "cell")]
+    keys = ("row_key", "scope", "role", "cell")
+    shared = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in keys]
     gap = F.greatest(F.col("b.start") - F.col("a.end"), F.col("a.start") - F.col("b.end"))
     met = weak.alias("a").join(others.alias("b"), [*shared, gap.between(0, reach)], "left_semi")
     return met.select(parts.columns).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockhour.llm import (
     bpe,
+    chat,
     credentials,
     language,
     licenses,
@@ -121,7 +122,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences of every document, the strictest kind among them, and the evidence."""
     found = licenses.scan_licenses(read_corpus(spark, data_dir))
-    return found.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")})
+    lists = ("licenses", "sentence_ids")
+    return found.withColumns({name: F.array_join(name, ",") for name in lists})
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +133,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).select(
         "doc_id", held_out, "lang_pred", "score", "rejected"
     )
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as training text, with the spans that count towards the loss."""
+    return chat.format_conversations(scan_parquet(spark, table_path(data_dir, "conversations")))

@@ -84,9 +84,11 @@ class LanguageModel:
         bucket_bits = self.embeddings.shape[1].bit_length() - 1
         averages, n_grams = _Subwords(texts, bucket_bits).averages(self.embeddings)
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.full(len(texts), True)
+            nothing = np.zeros(len(texts))
+            return np.full(len(texts), UNDETERMINED), nothing, nothing < self.threshold
         chances = self.probabilities(averages, n_grams)
-        names = np.where(n_grams > 0, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED)
+        likeliest = np.array(self.languages)[chances.argmax(axis=1)]
+        names = np.where(n_grams > 0, likeliest, UNDETERMINED)
         scores = np.where(n_grams > 0, chances.max(axis=1), 0.0)
         return names, scores, scores < self.threshold
 

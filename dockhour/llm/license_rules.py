@@ -42,6 +42,7 @@ _GRANT = (
 )
 _GNU = r"(?:gnu )?(?:{words}general public license|{letter}gpl)"
 _CONDITIONS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv[a-z]*"}
+_AFTER_CONDITION = "(?<=(?:by|nc|sa|nd|attribution|commercial|alike|derivs|derivatives) )"
 
 
 def _named(name: str) -> str:
@@ -64,6 +65,11 @@ def _commons(*parts: str) -> str:
     return rf"{_GRANT} (?:cc|creative commons) (?:by|attribution){conditions}\b"
 
 
+def _commons_rules(name: str, category: str, grant: str) -> list[Rule]:
+    versioned = [Rule(f"{name}-{n}.0", category, f"{grant} cc_version_{n}") for n in (4, 3)]
+    return [*versioned, Rule(name, category, grant)]
+
+
 # Where several patterns match at the same word, the first one listed names the sentence.
 SENTENCES = {
     "copyright": r"copyright (?:c )?\d{4}",
@@ -96,6 +102,8 @@ SENTENCES = {
     "cc_by_sa_grant": _commons("sa"),
     "cc_by_nd_grant": _commons("nd"),
     "cc_by_grant": _commons(),
+    "cc_version_4": rf"{_AFTER_CONDITION}4\.0",
+    "cc_version_3": rf"{_AFTER_CONDITION}3\.0",
     "cc0_grant": rf"{_GRANT} (?:cc0|creative commons (?:zero|cc0))",
     "unlicense_release": r"this is free and unencumbered software",
     "public_domain": r"(?:released|dedicated|placed) (?:in|into|to) the public domain",
@@ -127,12 +135,12 @@ RULES = (
     Rule("GPL-2.0-only", "copyleft", "gpl_2_grant"),
     Rule("GPL", "copyleft", "gpl_grant"),
     Rule("MPL-2.0", "copyleft", "mpl_2_grant"),
-    Rule("CC-BY-NC-SA", "noncommercial", "cc_by_nc_sa_grant"),
-    Rule("CC-BY-NC-ND", "noncommercial", "cc_by_nc_nd_grant"),
-    Rule("CC-BY-NC", "noncommercial", "cc_by_nc_grant"),
-    Rule("CC-BY-ND", "reserved", "cc_by_nd_grant"),
-    Rule("CC-BY-SA", "copyleft", "cc_by_sa_grant"),
-    Rule("CC-BY", "permissive", "cc_by_grant"),
+    *_commons_rules("CC-BY-NC-SA", "noncommercial", "cc_by_nc_sa_grant"),
+    *_commons_rules("CC-BY-NC-ND", "noncommercial", "cc_by_nc_nd_grant"),
+    *_commons_rules("CC-BY-NC", "noncommercial", "cc_by_nc_grant"),
+    *_commons_rules("CC-BY-ND", "reserved", "cc_by_nd_grant"),
+    *_commons_rules("CC-BY-SA", "copyleft", "cc_by_sa_grant"),
+    *_commons_rules("CC-BY", "permissive", "cc_by_grant"),
     Rule("CC0-1.0", "public_domain", "cc0_grant"),
     Rule("Unlicense", "public_domain", "unlicense_release public_domain"),
     Rule("Public-Domain", "public_domain", "public_domain"),

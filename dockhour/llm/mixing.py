@@ -39,7 +39,7 @@ def prose_weight() -> Column:
 def source_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], share: float, max_epochs: int
 ) -> dict[Source, Fraction]:
-    """Divide ``share`` of all sizes by weight, resharing what exceeds ``max_epochs`` of a source."""
+    """Divide ``share`` of all sizes by weight, resharing what exceeds a source's epochs."""
     if share < 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("the share and the weights must not be negative")
     weighed = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}

@@ -36,7 +36,9 @@ class Reading:
     Every window needs at least one real step. With ``trace``, ``gradients`` can be called.
     """
 
-    def __init__(self, weights: Weights, inputs: np.ndarray, filled: np.ndarray, trace: bool = False):
+    def __init__(
+        self, weights: Weights, inputs: np.ndarray, filled: np.ndarray, trace: bool = False
+    ):
         (n_steps, n_windows, _), units = inputs.shape, weights["state"].shape[-1]
         self._weights, self._steps = weights, []
         self._inputs = np.stack([inputs, inputs[::-1]], axis=1)

@@ -58,7 +58,8 @@ def fit_mcd(points: DataFrame, floors: Sequence[float], support: float = SUPPORT
     limit = chi_square_quantile(REWEIGHTING_LEVEL, len(floors))
     inliers = with_distance(points, estimates, len(floors)).where(F.col("distance2") <= limit)
     means = [F.expr(f"avg({term}) AS {name}") for name, term in _moment_terms(len(floors)).items()]
-    return checkpoint(_from_moments(inliers.groupBy("group").agg(*means), floors, REWEIGHTING_LEVEL))
+    moments = inliers.groupBy("group").agg(*means)
+    return checkpoint(_from_moments(moments, floors, REWEIGHTING_LEVEL))
 
 
 def with_distance(
@@ -157,5 +158,5 @@ def _inverted(estimates: DataFrame, width: int) -> DataFrame:
                 'log_det', so_far.log_det + ln({pivot})))
     """
     solved = estimates.withColumn("solved", F.expr(elimination))
-    named = solved.withColumns({"precision": F.col("solved.cells"), "log_det": F.col("solved.log_det")})
+    named = solved.withColumns({"precision": solved.solved.cells, "log_det": solved.solved.log_det})
     return named.drop("covariance", "solved")

@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dockhour.llm.batches import offsets_of
@@ -59,8 +59,9 @@ def top_k_search(
     def every(n_parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
-    def tiles(side: DataFrame, block: Column, shard: Column):
+    def tiles(side: DataFrame, block: Column, shard: Column) -> GroupedData:
         placed = side.select("vec_id", "vector", block.alias("block"), shard.alias("shard"))
+        # Fresh column identities let both sides come from the same table.
         return placed.toDF(*placed.columns).groupBy("block", "shard")
 
     asked = tiles(queries, own(n_blocks), every(n_shards))

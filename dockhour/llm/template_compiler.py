@@ -90,6 +90,8 @@ _FUNCTIONS = {
     "~": lambda left, right: _as_text(left) + _as_text(right),
     "[]": _look_up,
     "list": lambda *items: list(items),
+    "?defined": lambda value: value is not None,
+    "?none": lambda value: value is None,
     "|trim": lambda value: _as_text(value).strip(),
     "|lower": lambda value: _as_text(value).lower(),
     "|upper": lambda value: _as_text(value).upper(),
@@ -151,7 +153,7 @@ def _folded_statement(statement: object, functions: Functions) -> tuple:
 def _folded(value: object, functions: Functions) -> object:
     match value:
         case Apply(name, _) if name not in functions:
-            raise TemplateError(f"unknown filter {name[1:]!r}")
+            raise TemplateError(f"unknown filter or test {name[1:]!r}")
         case Apply(name, operands):
             operands = tuple(_folded(operand, functions) for operand in operands)
             if all(isinstance(operand, Constant) for operand in operands):
@@ -212,7 +214,8 @@ def _evaluator(value: object, functions: Functions) -> Callable[[dict], object]:
 
             return apply
         case Choice(test, then, otherwise):
-            test, then, otherwise = (x and _evaluator(x, functions) for x in (test, then, otherwise))
+            test = _evaluator(test, functions)
+            then, otherwise = (part and _evaluator(part, functions) for part in (then, otherwise))
 
             def choose(scope: dict) -> object:
                 chosen = then if (outcome := test(scope)) else otherwise

@@ -3,7 +3,8 @@
 The language is the part of Jinja that chat templates use: ``{{ value }}``, ``{# comments #}``, the
 tags ``if``, ``elif``, ``else``, ``for``, ``set`` and ``generation``, and a ``-`` inside a brace to
 strip the white space beside it. Values are literals, lists, names, look-ups, filters, sums,
-remainders, comparisons, ``and``, ``or``, ``not`` and ``a if b else c``. Nothing can be called.
+remainders, comparisons, ``in``, ``is defined``, ``is none``, ``and``, ``or``, ``not`` and
+``a if b else c``. Nothing can be called.
 """
 
 import re
@@ -202,7 +203,16 @@ class _Tag:
         return Choice(value, self.conjunction(), None) if self.accept("and") else value
 
     def negation(self):
-        return Apply("not", (self.negation(),)) if self.accept("not") else self.binary(0)
+        if self.accept("not"):
+            return Apply("not", (self.negation(),))
+        value = self.binary(0)
+        if self.accept("not"):
+            self.expect("in")
+            return Apply("not", (Apply("in", (value, self.binary(1))),))
+        if self.accept("is"):
+            is_negated, outcome = self.accept("not"), Apply(f"?{self.name()}", (value,))
+            return Apply("not", (outcome,)) if is_negated else outcome
+        return value
 
     def binary(self, level: int):
         if level == len(_LEVELS):

@@ -151,7 +151,7 @@ def fit_toxicity_model(
 
     moments = {name: np.zeros((2, *value.shape), np.float32) for name, value in network.items()}
     for step in range(1, settings.steps + 1):
-        batch = np.concatenate([random.choice(pool, settings.texts_per_step // 2) for pool in pools])
+        batch = np.ravel([random.choice(pool, settings.texts_per_step // 2) for pool in pools])
         windows = _Windows(_words([texts[index] for index in batch]), settings)
         vectors = windows.embed(weights)
         # Noise drowns the faint traces by which the network could recognise single examples.
@@ -159,7 +159,8 @@ def fit_toxicity_model(
         pace = min(1, 2 * (1 - (step - 1) / settings.steps))
         for name, gradient in _gradients(weights, windows, vectors, is_toxic[batch]).items():
             if name in network:
-                weights[name] -= pace * settings.learning_rate * _adam(moments[name], gradient, step)
+                direction = _adam(moments[name], gradient, step)
+                weights[name] -= pace * settings.learning_rate * direction
             else:
                 # Plain steps: Adam would move rare words as fast as common ones and memorise texts.
                 weights[name] -= pace * settings.embedding_rate * gradient

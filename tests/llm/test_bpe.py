@@ -85,7 +85,8 @@ def test_tables_are_encoded_and_decoded_without_a_shuffle(spark, both):
 
 def test_null_and_unknown_ids_are_skipped(spark, both):
     rows = [(0, None), (1, [None, 500, -4, 10**6, 158])]
-    decoded = bpe.decode_documents(literal_table(spark, rows, "doc_id long, ids array<int>"), both[0])
+    encoded = literal_table(spark, rows, "doc_id long, ids array<int>")
+    decoded = bpe.decode_documents(encoded, both[0])
     assert [row.decoded for row in by_id(decoded)] == ["", both[1].decode([500, 158])]
 
 

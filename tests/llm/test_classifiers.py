@@ -5,7 +5,6 @@ The insults and languages are made up for the tests.
 
 import random
 import zlib
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -33,7 +32,7 @@ def insulting(seed, insults=INSULTS):
 @pytest.fixture(scope="module")
 def toxicity_model():
     texts = [*map(prose, range(150)), *map(insulting, range(150, 190))]
-    settings = replace(toxicity.ToxicitySettings(), steps=120)
+    settings = toxicity.ToxicitySettings(steps=120)
     return toxicity.fit_toxicity_model(texts, np.arange(190) >= 150, settings)
 
 
@@ -41,7 +40,7 @@ def toxicity_model():
 def language_model():
     labels = list(TONGUES) * 30
     texts = [prose(n, 80, TONGUES[label]) for n, label in enumerate(labels)]
-    return language.fit_language_model(texts, labels, replace(language.LanguageSettings(), steps=6_000))
+    return language.fit_language_model(texts, labels, language.LanguageSettings(steps=6_000))
 
 
 def test_gradients_equal_finite_differences():
@@ -50,7 +49,8 @@ def test_gradients_equal_finite_differences():
     weights = {name: draw.normal(0, 0.7, value.shape) for name, value in shapes.items()}
     inputs, loss_weights = draw.normal(size=(5, 3, 3)), draw.normal(size=3)
     filled = np.arange(5)[:, None] < [5, 3, 1]
-    d_weights, d_inputs = recurrent.Reading(weights, inputs, filled, trace=True).gradients(loss_weights)
+    reading = recurrent.Reading(weights, inputs, filled, trace=True)
+    d_weights, d_inputs = reading.gradients(loss_weights)
     for value, gradient in [(inputs, d_inputs), *[(weights[n], d_weights[n]) for n in weights]]:
         for at in np.ndindex(value.shape):
             losses = []
@@ -111,7 +111,8 @@ def test_scores_of_single_words_are_calibrated(language_model):
 def test_a_sample_is_bounded_distinct_and_independent_of_layout(spark):
     rows = [(prose(n, 5 + n % 30), "ab"[n % 10 == 0]) for n in range(500)]
     rows += [("copied", "a")] * 300 + [(None, "a"), ("unlabelled", None), (prose(0, 9_000), "b")]
-    examples, bound = literal_table(spark, rows, "text string, label string"), SampleBound(40, 4_000)
+    examples = literal_table(spark, rows, "text string, label string")
+    bound = SampleBound(texts=40, characters=4_000)
     texts, labels = draw_sample(examples, bound)
     assert len(set(texts)) == len(texts) <= 40 and 3_000 < sum(map(len, texts)) <= 4_000
     assert min(map(labels.count, "ab")) > 10

@@ -11,8 +11,9 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "MadeUp0/" * 5
 HEX = "0123456789abcdef" * 2
 
+NAMES = "password|passwd|secret|token|api_?key"
 BASE_PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -32,7 +33,7 @@ LINKS = {
         ("account", "Uid=bob"),
         ("passphrase", "Pwd=a!b"),
     ],
-    "login: carol\npassword: notreal1": [("account", "login: carol"), ("assign", "password: notreal1")],
+    "login: eve\npassword: notreal1": [("account", "login: eve"), ("assign", "password: notreal1")],
     "postgres://dave:a!b@db.example.org/app": [("url_login", "dave:a!b")],
 }
 
@@ -51,12 +52,14 @@ def test_base_spans_equal_plain_regular_expressions(spark, tmp_path):
     draw = random.Random(0)
     parts = ["token", "PassWord", "api_key", "ſecret", "=", ": ", "'", '"', " ", "\n\n", "😀", "é"]
     parts += ["AKIA", "MADEUP00", "0123456789ab", "abc", "user=", "x://"]
-    texts = [None, "", HEX, "token:token: abcdefg", "token='abcde", f"token={HEX}", f"é{HEX} " * 5_000]
+    texts = [None, "", HEX, "token:token: abcdefg", "token='abcde", f"token={HEX}"]
+    texts += [f"é{HEX} " * 5_000]
     texts += ["".join(draw.choices(parts, k=150)) for _ in range(300)]
     texts_table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for row, text in zip(by_id(jobs.secret_scan(spark, str(tmp_path))), texts, strict=True):
         expected = plain_base_spans(text)
-        assert [span for span in row.spans.split(",") if span.startswith(tuple(BASE_PATTERNS))] == expected
+        base = [span for span in row.spans.split(",") if span.startswith(tuple(BASE_PATTERNS))]
+        assert base == expected
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         for kind in BASE_PATTERNS:
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)

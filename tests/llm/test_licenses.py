@@ -37,15 +37,15 @@ CASES = {
     "This file is not licensed under the MIT License.": ([], "none"),
     "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
     f"{prose(1, 50_000)} heading\nRELEASED!! UNDER!! THE!! MIT!! LICENCE": (["MIT"], "permissive"),
-    "It is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
-    "Licensed under CC BY-NC 4.0.": (["CC-BY-NC"], "noncommercial"),
+    "Licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
+    "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "noncommercial"),
     "Available under a Creative Commons Attribution-ShareAlike licence": (["CC-BY-SA"], "copyleft"),
     "// SPDX-License-Identifier: GPL-2.0-or-later": (["GPL-2.0-or-later"], "copyleft"),
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Licensed under the Example Licence.": (["Unknown"], "unknown"),
     NOTICE: (["All-Rights-Reserved"], "reserved"),
-    "Released under the MIT License.\nAll rights reserved.": (["All-Rights-Reserved", "MIT"], "reserved"),
+    "Licensed under MIT.\nAll rights reserved.": (["All-Rights-Reserved", "MIT"], "reserved"),
     MIT: (["MIT"], "permissive"),
     GPL.format("", 3): (["GPL-3.0-or-later"], "copyleft"),
     MIT + "\n" + GPL.format("Lesser ", 2.1): (["LGPL-2.1-or-later", "MIT"], "copyleft"),
@@ -59,7 +59,8 @@ def test_sentence_sequences_name_their_licences(spark):
     scanned = licenses.scan_licenses(texts_table(spark, CASES))
     rows = by_id(scanned)
     assert [(row.licenses, row.category) for row in rows] == list(CASES.values())
-    assert rows[list(CASES).index(MIT)].sentence_ids == ["mit_permission", "mit_notice", "no_warranty"]
+    of_mit = rows[list(CASES).index(MIT)]
+    assert of_mit.sentence_ids == ["mit_permission", "mit_notice", "no_warranty"]
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_text(scanned))
 
 

@@ -1,23 +1,21 @@
 """Every document operator gives one row per row, whatever the rows and columns are."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
 from dockhour.llm import credentials, jobs, language, licenses, mixing, quality, simhash, toxicity
-from tests.building import rows_of
+from tests.building import nulls_first, rows_of
 from tests.llm.building import odd_documents
 
 
 def scored_for_toxicity(docs):
     labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"), "text", "label")
-    settings = replace(toxicity.ToxicitySettings(), steps=1, texts_per_step=2)
+    settings = toxicity.ToxicitySettings(steps=1, texts_per_step=2)
     return toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels, settings))
 
 
 def with_languages(docs):
-    settings = replace(language.LanguageSettings(), steps=50)
+    settings = language.LanguageSettings(steps=50)
     return language.identify_languages(docs, language.train_language_model(docs, settings))
 
 
@@ -37,7 +35,7 @@ OPERATORS = [
 def test_odd_rows_each_get_a_result(spark, operator):
     docs = odd_documents(spark)
     rows = operator(docs).collect()
-    assert sorted(str(row.doc_id) for row in rows) == sorted(str(n) for (n,) in rows_of(docs, "doc_id"))
+    assert sorted(((row.doc_id,) for row in rows), key=nulls_first) == rows_of(docs, "doc_id")
     assert not any("clash" in row for row in rows)
 
 

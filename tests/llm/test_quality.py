@@ -27,7 +27,8 @@ def plain_counts(text):
 
 def test_counts_equal_plain_counting(spark):
     draw = random.Random(0)
-    parts = ["a", "b", "A", "😀", "#", "<|", " ", " ", "\n", "\r\n", "\t", "\x0b\x0c", "\u00a0\u2028"]
+    parts = ["a", "b", "A", "😀", "#", "<|", "      "]
+    parts += [" ", " ", "\n", "\r\n", "\t", "\x0b\x0c"]
     texts = [None, "", "a", "a a", "a a a", "a a a a", " \n \n", "x\nx\nx\r\n"]
     texts += ["".join(draw.choices(parts, k=draw.randrange(200))) for _ in range(200)]
     # Among this many windows, some that differ share their 32-bit hash.
@@ -76,6 +77,6 @@ def test_a_text_is_judged_by_its_own_group(spark):
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    judged = jobs.quality_verdicts(spark, medium_dir).where("NOT base_failed").join(labels, "doc_id")
-    kept = judged.toPandas().groupby("quality")["kept"].mean()
+    judged = jobs.quality_verdicts(spark, medium_dir).join(labels, "doc_id").toPandas()
+    kept = judged[~judged["base_failed"]].groupby("quality")["kept"].mean()
     assert kept[1] > 0.99 and kept[0] < 0.15

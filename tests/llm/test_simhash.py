@@ -63,7 +63,7 @@ def test_a_long_text_votes_whole(monkeypatch):
 def test_crowded_buckets_are_split_without_losing_a_pair(spark, nothing_is_small):
     draw = random.Random(5)
     centre = draw.getrandbits(64)
-    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 3))) for _ in range(500)]
+    flips = [sum(1 << b for b in draw.sample(range(64), draw.randint(1, 3))) for _ in range(500)]
     prints = sorted({(centre ^ flip) - 2**63 for flip in flips})
     classes = literal_table(spark, enumerate(prints), "node long, bits long")
     expected = [
@@ -74,7 +74,7 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark, nothing_is_small
     assert rows_of(simhash.close_pairs(classes, max_bucket=50).distinct()) == sorted(expected)
 
 
-def test_a_long_chain_and_a_hub_are_resolved(spark, many_tasks, configure):
+def test_a_long_chain_and_a_hub_are_resolved(spark, nothing_is_small, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     draw = random.Random(6)
     chain = draw.sample(range(-100, 200), 300)
