@@ -6,8 +6,9 @@ that holds much of the table is spread over tasks.
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -38,9 +39,10 @@ CHAT_ML = r"""
 {%- endif -%}
 """
 
+_ROW_BYTES = 200
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 _SPANS = "loss_spans array<struct<start long, end long>>"
-_PART_COLUMNS = f"part long, n_turns long, text string, {_SPANS}"
+_PART_COLUMNS = f"part long, is_whole boolean, n_turns long, text string, {_SPANS}"
 _DIGEST_COLUMNS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -66,7 +68,8 @@ def format_conversations(
 
     The template sees ``messages`` with ``role`` and ``content``, the ``variables``, and the
     filters ``escape`` and ``escape_role``. A part covers ``turns_per_part`` consecutive turn
-    numbers. Pass ``None`` for a template that must see a conversation whole.
+    numbers, and ``is_whole`` says that it is the only one. Pass ``None`` for a template that
+    must always see a conversation whole.
 
     Rows are ordered by ``turn``, nulls last, and ties by role and text; repeated rows all stay.
     A null role or text is empty, and long texts stay whole. Rows without ``conv_id`` form one
@@ -77,10 +80,11 @@ def format_conversations(
     def format_part(rows: Iterator[dict]) -> dict:
         rows = list(rows)
         messages = [{"role": row["role"], "content": row["text"]} for row in rows]
-        if len(rows) < rows[0]["total"]:
+        is_whole = len(rows) == rows[0]["total"]
+        if not is_whole:
             messages = Excerpt(messages, rows[0]["start"], rows[0]["total"])
         text, spans = render(messages=messages, **variables)
-        return {"n_turns": len(rows), "text": text, "loss_spans": spans}
+        return {"is_whole": is_whole, "n_turns": len(rows), "text": text, "loss_spans": spans}
 
     placed = _in_parts(turns, turns_per_part).sortWithinPartitions(
         "conversation", "block", F.asc_nulls_last("turn"), "role", "text"
@@ -92,33 +96,36 @@ def format_conversations(
 def read_back(formatted: DataFrame) -> DataFrame:
     """Parse ``CHAT_ML`` output and digest, per conversation, its turns and its masked text.
 
-    The digests show that formatting lost nothing and that no text forged a turn. SHA-256 must
-    read in order, so the parts of a conversation stream through one task, one at a time.
+    The digests show that formatting lost nothing and that no text forged a turn. Whole
+    conversations are digested where they are. SHA-256 must read in order, so the parts of a
+    longer one stream through one task, one at a time.
     """
 
-    def digest(parts: Iterator[dict]) -> dict:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for part in parts:
-            text = part["text"]
-            found = _TURN.findall(text)
-            masked = "".join(unescape(text[s["start"] : s["end"]]) for s in part["loss_spans"])
-            turns.update("".join(f"{unquote(r)}\n{unescape(said)}\n" for r, said in found).encode())
-            loss.update(masked.encode())
-            n_turns += len(found)
-            loss_chars += len(masked)
-            formatted_chars += len(text)
-        return {
-            "n_turns": n_turns,
-            "turns_sha256": turns.hexdigest(),
-            "loss_chars": loss_chars,
-            "loss_sha256": loss.hexdigest(),
-            "formatted_chars": formatted_chars,
-        }
-
-    parts = formatted.select("conv_id", "part", "text", "loss_spans").repartition("conv_id")
-    in_order = parts.sortWithinPartitions("conv_id", "part")
-    return _map_runs(in_order, ["conv_id"], digest, _DIGEST_COLUMNS)
+    def digest_if_whole(parts: Iterator[dict]) -> dict:
+        (part,) = parts
+        return {"text": "", "digest": _digest([part])} if part["is_whole"] else part
+
+    def finish(parts: Iterator[dict]) -> dict:
+        first = next(parts)
+        return first["digest"] or _digest(chain([first], parts))
+
+    parts = formatted.select("conv_id", "part", "is_whole", "text", "loss_spans")
+    columns = f"part long, text string, {_SPANS}, digest struct<{_DIGEST_COLUMNS}>"
+    reduced = _map_runs(parts, ["conv_id", "part"], digest_if_whole, columns)
+    in_order = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_runs(in_order, ["conv_id"], finish, _DIGEST_COLUMNS)
+
+
+def _digest(parts: Iterable[dict]) -> dict:
+    turns, loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+    for part in parts:
+        text = part["text"]
+        found = [f"{unquote(role)}\n{unescape(said)}\n" for role, said in _TURN.findall(text)]
+        masked = "".join(unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
+        turns.update("".join(found).encode())
+        loss.update(masked.encode())
+        counts.update(n_turns=len(found), loss_chars=len(masked), formatted_chars=len(text))
+    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
@@ -160,7 +167,7 @@ def _map_runs(
         done, size = [], 0
         for key, members in groupby(records(batches), lambda row: [row[name] for name in keys]):
             done.append(dict(zip(keys, key)) | reduce(members))
-            size += sum(len(value) if isinstance(value, str) else 8 for value in done[-1].values())
+            size += len(done[-1].get("text", "")) + _ROW_BYTES
             if size >= CHUNK_BYTES:
                 yield pa.RecordBatch.from_pylist(done, arrow_schema)
                 done, size = [], 0
