@@ -7,6 +7,7 @@ lets thousands of short fragments take each merge step together as arrays.
 """
 
 import heapq
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -162,7 +163,7 @@ def _merge_in_lockstep(
 def _merge_from_heap(symbols: list[int], ranks: dict[int, int], merged_ids: list[int]) -> list[int]:
     """Merge one fragment of any length, leaving ``_ABSORBED`` where a symbol was swallowed."""
     end = len(symbols)
-    following, preceding, heap = list(range(1, end + 1)), list(range(-1, end)), []
+    following, preceding, heap = array("i", range(1, end + 1)), array("i", range(-1, end)), []
 
     def rank_at(place: int) -> int | None:
         if place < 0 or following[place] == end or symbols[place] == _ABSORBED:

@@ -135,7 +135,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity_model(
     texts: Sequence[str], is_toxic: np.ndarray, settings: ToxicitySettings
 ) -> ToxicityModel:
-    """Minimise the log loss of whole texts, on batches with equally many of both labels.
+    """Minimise the log loss of whole texts, with both labels weighing the same in every batch.
 
     With examples of one label or none there is nothing to tell apart, and every text with words
     gets the smoothed share of toxic examples.
@@ -150,8 +150,9 @@ def fit_toxicity_model(
         return ToxicityModel(settings, weights)
 
     moments = {name: np.zeros((2, *value.shape), np.float32) for name, value in network.items()}
+    per_label = settings.texts_per_step // 2
     for step in range(1, settings.steps + 1):
-        batch = np.ravel([random.choice(pool, settings.texts_per_step // 2) for pool in pools])
+        batch = np.hstack([random.permutation(pool)[:per_label] for pool in pools])
         windows = _Windows(_words([texts[index] for index in batch]), settings)
         vectors = windows.embed(weights)
         # Noise drowns the faint traces by which the network could recognise single examples.
@@ -201,7 +202,9 @@ def _gradients(
     of_windows, of_texts = windows.logits(weights, vectors)
     owners = windows.owners
     shares = np.exp(of_windows - of_texts[owners]) / windows.counts[owners]
-    d_windows = ((sigmoid(of_texts) - is_toxic)[owners] * shares / len(is_toxic)).astype(np.float32)
+    of_same_label = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
+    d_texts = (sigmoid(of_texts) - is_toxic) / (2 * of_same_label)
+    d_windows = (d_texts[owners] * shares).astype(np.float32)
 
     total = {name: np.zeros_like(value) for name, value in weights.items()}
     d_vectors = np.zeros_like(vectors.T)

@@ -16,6 +16,7 @@ class SampleBound:
     texts: int = 4_000
     characters: int = 12_000_000
     labels: int = 500
+    longest_text: int = 200_000
 
 
 def draw_sample(examples: DataFrame, bound: SampleBound) -> tuple[list[str], list[str]]:
@@ -23,7 +24,7 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> tuple[list[str], lis
 
     Each label's texts are taken in the order of their hashes until its share is used up, so the
     sample does not depend on the table's layout. Rows without a label or a text are not
-    examples, nor is a text that alone exceeds a share.
+    examples, nor is a text that exceeds a share or ``bound.longest_text``.
     """
     usable = examples.select(F.col("label").cast("string"), whole_text().alias("text")).where(
         F.col("label").isNotNull() & (F.col("text") != "")
@@ -42,7 +43,8 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> tuple[list[str], lis
     limits = literal_table(examples.sparkSession, rates, "label string, rate double")
     thinned = usable.join(F.broadcast(limits), "label").where(draw < F.col("rate"))
     in_order = Window.partitionBy("label").orderBy(draw, "text")
-    ranked = thinned.where(F.length("text") <= max_characters).distinct().withColumns(
+    fits = F.length("text") <= min(max_characters, bound.longest_text)
+    ranked = thinned.where(fits).distinct().withColumns(
         {"place": F.row_number().over(in_order), "used": F.sum(F.length("text")).over(in_order)}
     )
     chosen = ranked.where((F.col("place") <= max_texts) & (F.col("used") <= max_characters))
