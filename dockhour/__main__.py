@@ -30,6 +30,7 @@ OPTIONS = {
 def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's own documentation."""
     parser = argparse.ArgumentParser(prog="dockhour", description="Run one job of the library.")
+    parser.set_defaults(years=None)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job)
@@ -38,7 +39,8 @@ def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--out", required=True, help="folder to publish into")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-        command.add_argument("--years", help="years whose hours are valid (default: 2019-2025)")
+        if name in all_jobs():
+            command.add_argument("--years", help="years whose hours are valid (default: 2019-2025)")
         for option in sorted(OPTIONS.keys() & inspect.signature(job).parameters.keys()):
             kind, meaning = OPTIONS[option]
             flag = f"--{option.replace('_', '-')}"
