@@ -10,6 +10,13 @@ from tests import odd_tables
 from tests.building import write_tables
 from tests.settings import MANY_TASKS, changed_settings
 
+# Thousands of small queries spend most of their time compiling code and collecting garbage.
+SMALL_QUERIES = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +24,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **SMALL_QUERIES,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             # Keeps the working folder off the path of Python workers, as on a cluster.
