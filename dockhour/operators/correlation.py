@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockhour.literals import literal_table
 from dockhour.operators.cleaning import drop_incomplete
+from dockhour.operators.moments import correlate_pairs
 from dockhour.operators.ordering import running_counts, top_ranked
 from dockhour.schemas import BIKES, DOCKS, HISTORY, OBS_COUNT, WEATHER
 from dockhour.storage import checkpoint
@@ -23,29 +24,10 @@ _MATRIX_SCHEMA = "column_a string, column_b string, n_pairs long, correlation do
 def _correlate(
     df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
 ) -> DataFrame:
-    """``n_pairs`` and Pearson's ``correlation`` for each listed pair of column indexes.
-
-    Every pair is one group of a running aggregate, so a task sends one row per pair to the shuffle.
-    """
-    firsts, seconds = (F.lit(list(indexes)) for indexes in zip(*pairs))
-    rows = df.select(F.array(*[F.col(name).cast("double") for name in columns]).alias("values"))
-    points = rows.select("values", F.posexplode(firsts).alias("pair", "first")).select(
-        "pair",
-        F.col("values")[F.col("first")].alias("x"),
-        F.col("values")[seconds[F.col("pair")]].alias("y"),
-    )
-    # Rounding can leave a constant column with a tiny variance, so the extremes decide.
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    spread = F.sqrt(F.regr_sxy("x", "x") * F.regr_sxy("y", "y"))
-    coefficient = F.greatest(
-        F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.regr_sxy("x", "y"), spread))
-    )
-    per_pair = drop_incomplete(points, ["x", "y"]).groupBy("pair")
-    measured = per_pair.agg(
-        F.count("*").alias("n_pairs"), F.when(varies, coefficient).alias("correlation")
-    )
+    """``n_pairs`` and Pearson's ``correlation`` for each listed pair of column indexes."""
+    measured = correlate_pairs(df, columns, pairs)
     names = [(pair, columns[first], columns[second]) for pair, (first, second) in enumerate(pairs)]
-    listed = literal_table(df.sparkSession, names, "pair int, column_a string, column_b string")
+    listed = literal_table(df.sparkSession, names, "pair long, column_a string, column_b string")
     return listed.join(F.broadcast(measured), "pair", "left").drop("pair").fillna(0, ["n_pairs"])
 
 

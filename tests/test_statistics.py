@@ -101,6 +101,15 @@ def test_a_column_that_is_constant_only_beside_its_partner_has_no_correlation(sp
     assert ("x", "y", 3, None) in rows_of(correlation.pearson(rows, ["x", "y"]))
 
 
+def test_pearson_pools_small_batches_far_from_zero(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    x = np.arange(500.0)
+    y = x % 97 + x // 5
+    rows = spark.createDataFrame(pa.table({"x": [*x + 1e9, np.nan], "y": [*y - 1e9, 1e15]}))
+    _, (*_, n_pairs, found), _, _ = rows_of(correlation.pearson(rows, ["x", "y"]))
+    assert (n_pairs, found) == (500, pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-8))
+
+
 def test_histogram_edges(spark):
     binned = distributions.clipped_histogram(
         numbers(spark, -4, 0.3 - 1e-12, 0.29, 0.9, None), "x", 3, lower=0.0
