@@ -27,8 +27,9 @@ def test_unnamed_outputs_go_to_the_shared_folder(spark, odd_dir, shared):
     assert files and all(path.is_relative_to(shared) for path in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.shared_folder(cluster)
