@@ -2,7 +2,8 @@
 
 The result is sandboxed by construction. No Python source is generated or evaluated, look-ups
 reach only into dictionaries and sequences, and the only functions are the operators and filters
-listed here or handed to the compiler.
+listed here or handed to the compiler. What a template builds, writes and loops over is charged to a
+budget that grows with its input, so a runaway template fails before it exhausts an executor.
 """
 
 import operator
@@ -26,6 +27,15 @@ from dockhour.llm.template_syntax import (
 
 Functions = Mapping[str, Callable]
 
+# A rendering may spend this many characters, and so many more for each one that it is given.
+BASE_BUDGET = 2**24
+BUDGET_PER_CHARACTER = 64
+MAX_FOLDED_COST = 2**16
+
+_LOOP_COST = 32
+# The budget lies in the scope, under a name that no template can spell.
+_BUDGET = "#budget"
+
 
 class Rendered(NamedTuple):
     """A text, and the code-point spans of its ``generation`` blocks with the end excluded."""
@@ -40,6 +50,7 @@ class Excerpt:
 
     A loop over it counts as if the whole list were there. What comes before that loop is kept
     only in the first part and what follows only in the last, so the parts add up to the whole.
+    Without such a loop, the first part holds all the text.
     """
 
     items: Sequence
@@ -50,7 +61,43 @@ class Excerpt:
         return self.total
 
 
+@dataclass
+class _Budget:
+    left: int
+
+    def spend(self, characters: int) -> None:
+        self.left -= characters
+        if self.left < 0:
+            raise TemplateError("the template builds far more than it was given")
+
+
+def _size(value: object) -> int:
+    """The characters in a value, and one more for each of its parts."""
+    match value:
+        case str():
+            return len(value) + 1
+        case list() | tuple():
+            return sum(map(_size, value)) + 1
+        case dict():
+            return sum(map(_size, value.values())) + 1
+        case Excerpt():
+            return _size(value.items)
+    return 1
+
+
+def _cost(name: str, operands: list) -> int:
+    """About the size of what an operator or a filter would build, without building it."""
+    match name, operands:
+        case "|replace", [value, str(old), str(new)]:
+            return _size(operands) + _as_text(value).count(old) * len(new)
+        case "|length" | "|default", _:
+            return 0
+    return _size(operands) if name in ("+", "~", "list") or name.startswith("|") else 0
+
+
 def _as_text(value: object) -> str:
+    if isinstance(value, Excerpt):
+        raise TemplateError("a list in parts cannot be turned into text as a whole")
     return "" if value is None else str(value)
 
 
@@ -108,11 +155,17 @@ def compile_template(source: str, filters: Functions | None = None) -> Callable[
     ``filters`` adds pure functions for ``value | name``. A name that is not set renders as empty.
     """
     functions = _FUNCTIONS | {f"|{name}": apply for name, apply in (filters or {}).items()}
-    run = _block(fold(parse_template(source), functions), functions)
+    try:
+        run = _block(fold(parse_template(source), functions), functions)
+    except RecursionError:
+        raise TemplateError("the template is nested too deeply") from None
 
     def render(**variables: object) -> Rendered:
-        page = _Page()
-        run(variables, page)
+        page, budget = _Page(), _Budget(BASE_BUDGET + BUDGET_PER_CHARACTER * _size(variables))
+        run(variables | {_BUDGET: budget}, page)
+        is_later_part = any(isinstance(v, Excerpt) and v.start for v in variables.values())
+        if is_later_part and not page.has_excerpt:
+            return Rendered("", [])
         return Rendered("".join(page.pieces), page.spans)
 
     return render
@@ -157,7 +210,9 @@ def _folded(value: object, functions: Functions) -> object:
         case Apply(name, operands):
             operands = tuple(_folded(operand, functions) for operand in operands)
             if all(isinstance(operand, Constant) for operand in operands):
-                return Constant(_evaluator(Apply(name, operands), functions)({}))
+                values = [operand.value for operand in operands]
+                if _cost(name, values) <= MAX_FOLDED_COST:
+                    return Constant(_applied(name, functions[name], values))
             return Apply(name, operands)
         case Choice(test, then, otherwise):
             test, then, otherwise = (_folded(part, functions) for part in (test, then, otherwise))
@@ -197,6 +252,13 @@ class _Page:
         self.is_closed = items.start + len(items.items) < items.total
 
 
+def _applied(name: str, function: Callable, operands: list) -> object:
+    try:
+        return function(*operands)
+    except (TypeError, ZeroDivisionError) as error:
+        raise TemplateError(f"{name} cannot be applied: {error}") from error
+
+
 def _evaluator(value: object, functions: Functions) -> Callable[[dict], object]:
     match value:
         case Constant(constant):
@@ -207,10 +269,9 @@ def _evaluator(value: object, functions: Functions) -> Callable[[dict], object]:
             function, parts = functions[name], [_evaluator(part, functions) for part in operands]
 
             def apply(scope: dict) -> object:
-                try:
-                    return function(*[part(scope) for part in parts])
-                except (TypeError, ZeroDivisionError) as error:
-                    raise TemplateError(f"{name} cannot be applied: {error}") from error
+                values = [part(scope) for part in parts]
+                scope[_BUDGET].spend(_cost(name, values))
+                return _applied(name, function, values)
 
             return apply
         case Choice(test, then, otherwise):
@@ -237,8 +298,7 @@ def _block(statements: tuple, functions: Functions) -> Callable[[dict, _Page], N
 def _step(statement: object, functions: Functions) -> Callable[[dict, _Page], None]:
     match statement:
         case Output(value):
-            value = _evaluator(value, functions)
-            return lambda scope, page: page.write(_as_text(value(scope)))
+            return _output(_evaluator(value, functions))
         case Assign(name, value):
             value = _evaluator(value, functions)
             return lambda scope, page: scope.update({name: value(scope)})
@@ -252,10 +312,22 @@ def _step(statement: object, functions: Functions) -> Callable[[dict, _Page], No
             return _marked(_block(body, functions))
 
 
+def _output(value: Callable) -> Callable[[dict, _Page], None]:
+    def run(scope: dict, page: _Page) -> None:
+        shown = value(scope)
+        scope[_BUDGET].spend(_size(shown))
+        page.write(_as_text(shown))
+
+    return run
+
+
 def _loop(name: str, items: Callable, body: Callable) -> Callable[[dict, _Page], None]:
     def run(scope: dict, page: _Page) -> None:
         listed = items(scope) or []
+        if not isinstance(listed, Sequence | dict | Excerpt):
+            raise TemplateError(f"a loop cannot run over a value of type {type(listed).__name__}")
         for index, item in page.walk(listed):
+            scope[_BUDGET].spend(_LOOP_COST)
             loop = {
                 "index0": index,
                 "index": index + 1,

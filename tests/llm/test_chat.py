@@ -11,7 +11,7 @@ from dockhour.__main__ import main
 from dockhour.jobs import all_jobs
 from dockhour.literals import literal_table
 from dockhour.llm import chat, jobs
-from dockhour.llm.template_compiler import Excerpt, compile_template, fold
+from dockhour.llm.template_compiler import BASE_BUDGET, Excerpt, compile_template, fold
 from dockhour.llm.template_syntax import Constant, Name, Output, TemplateError, parse_template
 from tests.building import parquet_records, rows_of
 
@@ -53,6 +53,7 @@ def test_templates_render(source, text):
         "{{ x | eval }}",
         "{{ '%999999999d' % 1 }}",
         "{{ 1 + 'a' }}",
+        pytest.param("{{ " + "(" * 5_000 + "1" + ")" * 5_000 + " }}", id="deep nesting"),
     ],
 )
 def test_malformed_and_unsafe_templates_do_not_compile(source):
@@ -60,6 +61,30 @@ def test_malformed_and_unsafe_templates_do_not_compile(source):
         compile_template(source)
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        pytest.param("{% set x = x ~ x %}" * 60, id="doubled text"),
+        pytest.param("{% set x = [x, x] %}" * 60 + "{{ x }}", id="doubled list"),
+        pytest.param("{{ 'a'" + " | replace('a', 'aaaaaaaaaa')" * 20 + " }}", id="constant"),
+        pytest.param("{% for c in x %}" * 8 + "{% endfor %}" * 8, id="nested loops"),
+    ],
+)
+def test_a_runaway_template_is_stopped(source):
+    with pytest.raises(TemplateError, match="far more than it was given"):
+        compile_template(source)(x="a" * 100)
+
+
+def test_the_budget_grows_with_the_text():
+    text = "a" * (2 * BASE_BUDGET)
+    assert len(compile_template("{{ '<' + x | trim + '>' }}")(x=text).text) == len(text) + 2
+
+
+def test_a_loop_over_a_number_is_a_template_error():
+    with pytest.raises(TemplateError, match="loop"):
+        compile_template("{% for n in x %}{% endfor %}")(x=7)
+
+
 def test_constants_and_dead_branches_are_folded():
     source = "a{{ 'b' | upper ~ 1 }}{% if 2 > 3 and y %}{{ y }}{% else %}c{% endif %}{{ '' or x }}"
     assert fold(parse_template(source)) == (Output(Constant("aB1c")), Output(Name("x")))
@@ -75,7 +100,14 @@ def test_parts_add_up_to_the_whole():
     assert parts == [("[0😀", [(2, 3)]), ("1b", [(1, 2)]), ("2c.]", [(1, 2), (3, 4)])]
 
 
-@pytest.mark.parametrize("source", ["{{ items[0] }}", "{% for m in items %}{% endfor %}" * 2])
+def test_text_without_a_loop_is_not_repeated_in_every_part():
+    render = compile_template("{{ items | length }} turns")
+    assert [render(items=Excerpt(["a"], start, 2)).text for start in (0, 1)] == ["2 turns", ""]
+
+
+@pytest.mark.parametrize(
+    "source", ["{{ items[0] }}", "{{ items }}", "{% for m in items %}{% endfor %}" * 2]
+)
 def test_a_template_that_needs_the_whole_list_refuses_a_part(source):
     with pytest.raises(TemplateError, match="part"):
         compile_template(source)(items=Excerpt(["b"], 1, 3))
