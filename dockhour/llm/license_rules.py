@@ -16,6 +16,7 @@ CUES = (
     "rights",
     "permission",
     "redistribut",
+    "advertising",
     "warrant",
     "domain",
     "gpl",
@@ -40,6 +41,7 @@ _GRANT = (
     rf"(?:under|subject to|governed by|{_TAG}|{_FURTHER_TAG}|^license)"
     r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
+_ANY_LICENSE = r"(?<=released |distributed |available )under [a-z0-9. ]{1,80} license"
 _GNU = r"(?:gnu )?(?:{words}general public license|{letter}gpl)"
 _CONDITIONS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv[a-z]*"}
 _AFTER_CONDITION = "(?<=(?:by|nc|sa|nd|attribution|commercial|alike|derivs|derivatives) )"
@@ -75,27 +77,35 @@ SENTENCES = {
     "copyright": r"copyright (?:c )?\d{4}",
     "rights_reserved": r"all rights reserved",
     "apache_2_grant": rf"{_GRANT} apache(?: software)?(?: license)?{_version('2')}",
+    "apache_grant": _named("apache(?: software)?"),
     "apache_compliance": r"you may not use this file except in compliance with the license",
     "license_copy": r"you may obtain a copy of the license at",
-    "mit_grant": _named("(?:mit|expat)"),
+    "mit_grant": _named("(?:mit|expat)(?: style)?"),
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"the above copyright notice and this permission notice shall be included",
     "isc_grant": _named("isc"),
     "isc_permission": r"permission to use copy modify and (?:or )?distribute this software for any",
     "bsd_3_grant": rf"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd)",
     "bsd_2_grant": rf"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "bsd_grant": _named("bsd(?: style)?"),
     "bsd_permission": r"redistribution and use in source and binary forms with or without",
     "bsd_source": r"redistributions of source code must retain",
     "bsd_binary": r"redistributions in binary form must reproduce",
+    "bsd_advertising": r"all advertising materials mentioning features or use of this software",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
     "agpl_3_grant": _gnu("affero ", "a", "3"),
+    "agpl_grant": _gnu("affero ", "a"),
     "lgpl_3_grant": _gnu("lesser ", "l", "3"),
     "lgpl_2_grant": _gnu("lesser ", "l", r"2\.1"),
+    "lgpl_grant": _gnu("(?:lesser|library) ", "l"),
     "gpl_3_grant": _gnu(version="3"),
     "gpl_2_grant": _gnu(version="2"),
     "gpl_grant": _gnu(),
     "later_version": r"or (?:at your option )?any later version|(?<=\d )or later",
     "mpl_2_grant": rf"{_GRANT} (?:mozilla public license|mpl){_version('2')}",
+    "mpl_grant": rf"{_GRANT} (?:mozilla public license|mpl)\b",
+    "epl_grant": rf"{_GRANT} (?:eclipse public license|epl \d)",
+    "gfdl_grant": rf"{_GRANT} (?:gnu free documentation license|gfdl)",
     "cc_by_nc_sa_grant": _commons("nc", "sa"),
     "cc_by_nc_nd_grant": _commons("nc", "nd"),
     "cc_by_nc_grant": _commons("nc"),
@@ -106,35 +116,47 @@ SENTENCES = {
     "cc_version_3": rf"{_AFTER_CONDITION}3\.0",
     "cc0_grant": rf"{_GRANT} (?:cc0|creative commons (?:zero|cc0))",
     "unlicense_release": r"this is free and unencumbered software",
-    "public_domain": r"(?:released|dedicated|placed) (?:in|into|to) the public domain",
+    "public_domain": r"(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
     "no_warranty": r"provided (?:[a-z ]{1,60} )?as is|without any warranty|on an as is basis",
-    "other_grant": rf"(?<=licensed )under|{_TAG}",
+    "other_grant": rf"(?<=licensed )under|{_ANY_LICENSE}|{_TAG}",
 }
 
 # Rules are tried in this order, and each uses up the sentences that it matches.
 RULES = (
+    Rule(
+        "BSD-4-Clause",
+        "permissive",
+        "bsd_permission bsd_source bsd_binary bsd_advertising bsd_endorsement?",
+    ),
     Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "bsd_permission bsd_source bsd_binary"),
     Rule("BSD-3-Clause", "permissive", "bsd_3_grant"),
     Rule("BSD-2-Clause", "permissive", "bsd_2_grant"),
+    Rule("BSD", "permissive", "bsd_grant"),
     Rule("MIT", "permissive", "mit_permission mit_notice no_warranty?"),
     Rule("MIT-0", "permissive", "mit_permission no_warranty"),
     Rule("MIT", "permissive", "mit_grant"),
     Rule("ISC", "permissive", "isc_permission no_warranty"),
     Rule("ISC", "permissive", "isc_grant"),
     Rule("Apache-2.0", "permissive", "apache_2_grant apache_compliance? license_copy?"),
+    Rule("Apache", "permissive", "apache_grant"),
     Rule("AGPL-3.0-or-later", "copyleft", "agpl_3_grant later_version"),
     Rule("AGPL-3.0-only", "copyleft", "agpl_3_grant"),
+    Rule("AGPL", "copyleft", "agpl_grant"),
     Rule("LGPL-3.0-or-later", "copyleft", "lgpl_3_grant later_version"),
     Rule("LGPL-3.0-only", "copyleft", "lgpl_3_grant"),
     Rule("LGPL-2.1-or-later", "copyleft", "lgpl_2_grant later_version"),
     Rule("LGPL-2.1-only", "copyleft", "lgpl_2_grant"),
+    Rule("LGPL", "copyleft", "lgpl_grant"),
     Rule("GPL-3.0-or-later", "copyleft", "gpl_3_grant later_version"),
     Rule("GPL-3.0-only", "copyleft", "gpl_3_grant"),
     Rule("GPL-2.0-or-later", "copyleft", "gpl_2_grant later_version"),
     Rule("GPL-2.0-only", "copyleft", "gpl_2_grant"),
     Rule("GPL", "copyleft", "gpl_grant"),
     Rule("MPL-2.0", "copyleft", "mpl_2_grant"),
+    Rule("MPL", "copyleft", "mpl_grant"),
+    Rule("EPL", "copyleft", "epl_grant"),
+    Rule("GFDL", "copyleft", "gfdl_grant"),
     *_commons_rules("CC-BY-NC-SA", "noncommercial", "cc_by_nc_sa_grant"),
     *_commons_rules("CC-BY-NC-ND", "noncommercial", "cc_by_nc_nd_grant"),
     *_commons_rules("CC-BY-NC", "noncommercial", "cc_by_nc_grant"),

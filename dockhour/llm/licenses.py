@@ -20,6 +20,7 @@ NO_LICENSE = "none"
 
 _SENTENCE_END = r"\.(?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*+\n"
 _PUNCTUATION = r"[^\p{L}\p{N}.]+|(?<!\d)\.|\.(?!\d)"
+_PLUS_AFTER_VERSION = r"(?<=\d)\+"
 _DENIAL = r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|available) under"
 
 
@@ -56,7 +57,8 @@ def scan_licenses(
 
 
 def _normalised(sentence: Column) -> Column:
-    spaced = F.regexp_replace(F.regexp_replace(sentence, _PUNCTUATION, " "), " {2,}", " ")
+    worded = F.regexp_replace(sentence, _PLUS_AFTER_VERSION, " or later ")
+    spaced = F.regexp_replace(F.regexp_replace(worded, _PUNCTUATION, " "), " {2,}", " ")
     spelled = F.replace(F.trim(spaced), F.lit("licence"), F.lit("license"))
     return F.regexp_replace(spelled, _DENIAL, "denied")
 

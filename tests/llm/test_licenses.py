@@ -13,6 +13,10 @@ BSD = [
     "3. Neither the name of Example nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission.",
 ]
+ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by Example."
+)
 NOTICE = "Copyright (c) 2020 Example, Inc. All rights reserved."
 MIT = (
     "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this.\n"
@@ -44,12 +48,26 @@ CASES = {
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "Licensed under the Example Licence.": (["Unknown"], "unknown"),
+    "Released under the Example Community Licence.": (["Unknown"], "unknown"),
+    "It is not distributed under the Example Licence.": ([], "none"),
+    "The bird was released under a bridge. It needs no licence.": ([], "none"),
+    "// SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
+    "Distributed under the GNU Affero General Public License.": (["AGPL"], "copyleft"),
+    "Released under the LGPL.": (["LGPL"], "copyleft"),
+    "It is subject to the Mozilla Public License Version 1.1.": (["MPL"], "copyleft"),
+    "Made available under the terms of the Eclipse Public License 2.0.": (["EPL"], "copyleft"),
+    "Text is available under the GNU Free Documentation License.": (["GFDL"], "copyleft"),
+    "Released under the Apache License.": (["Apache"], "permissive"),
+    "// Use of this code is governed by a BSD-style\n// license.": (["BSD"], "permissive"),
+    "This work is in the public domain.": (["Public-Domain"], "public_domain"),
+    "This work is not in the public domain.": ([], "none"),
     NOTICE: (["All-Rights-Reserved"], "reserved"),
     "Licensed under MIT.\nAll rights reserved.": (["All-Rights-Reserved", "MIT"], "reserved"),
     MIT: (["MIT"], "permissive"),
     GPL.format("", 3): (["GPL-3.0-or-later"], "copyleft"),
     MIT + "\n" + GPL.format("Lesser ", 2.1): (["LGPL-2.1-or-later", "MIT"], "copyleft"),
     comment(NOTICE, *BSD): (["BSD-3-Clause"], "permissive"),
+    comment(*BSD[:3], ADVERTISING, BSD[3]): (["BSD-4-Clause"], "permissive"),
     comment(*BSD[:3]): (["BSD-2-Clause"], "permissive"),
     comment(BSD[0], BSD[2], BSD[1]): (["Unknown"], "unknown"),
 }
