@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from dockhour.llm.batches import CHUNK_BYTES, chunks
 from dockhour.llm.corpus import whole_text
-from dockhour.llm.template_compiler import Excerpt, compile_template
+from dockhour.llm.template_compiler import Excerpt, compile_template, renders_in_parts
 
 TURNS_PER_PART = 256
 
@@ -68,14 +68,16 @@ def format_conversations(
 
     The template sees ``messages`` with ``role`` and ``content``, the ``variables``, and the
     filters ``escape`` and ``escape_role``. A part covers ``turns_per_part`` consecutive turn
-    numbers, and ``is_whole`` says that it is the only one. Pass ``None`` for a template that
-    must always see a conversation whole.
+    numbers, and ``is_whole`` says that it is the only one. With ``None``, or a template that
+    looks at other turns such as ``messages[0]``, each conversation is one part in one task.
 
     Rows are ordered by ``turn``, nulls last, and ties by role and text; repeated rows all stay.
     A null role or text is empty, and long texts stay whole. Rows without ``conv_id`` form one
     conversation. Other columns are ignored, and an empty table gives no rows.
     """
     render = compile_template(template, {"escape": escape, "escape_role": quote})
+    if not renders_in_parts(template, "messages"):
+        turns_per_part = None
 
     def format_part(rows: Iterator[dict]) -> dict:
         rows = list(rows)

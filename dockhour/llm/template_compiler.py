@@ -22,6 +22,7 @@ from dockhour.llm.template_syntax import (
     Name,
     Output,
     TemplateError,
+    nodes_of,
     parse_template,
 )
 
@@ -171,6 +172,18 @@ def compile_template(source: str, filters: Functions | None = None) -> Callable[
     return render
 
 
+def renders_in_parts(source: str, name: str) -> bool:
+    """Whether a template can take the list ``name`` as an ``Excerpt``, whatever the list holds.
+
+    It can if it only asks for the list's length and loops over it once, outside any other tag.
+    """
+    statements, listed = parse_template(source), Name(name)
+    nodes = list(nodes_of(statements))
+    n_loops = sum(isinstance(node, For) and node.items == listed for node in statements)
+    n_lengths = nodes.count(Apply("|length", (listed,)))
+    return n_loops <= 1 and nodes.count(listed) == n_loops + n_lengths
+
+
 def fold(statements: tuple, functions: Functions = _FUNCTIONS) -> tuple:
     """Work out constant values, drop branches that cannot run, and join neighbouring texts."""
     folded = []

@@ -8,7 +8,8 @@ remainders, comparisons, ``in``, ``is defined``, ``is none``, ``and``, ``or``, `
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, is_dataclass
 
 
 class TemplateError(ValueError):
@@ -98,6 +99,16 @@ def parse_template(source: str) -> tuple:
     return _statements(iter(parts), until=())[0]
 
 
+def nodes_of(tree: object) -> Iterator:
+    """Every statement and value in a syntax tree."""
+    if is_dataclass(tree):
+        yield tree
+        tree = tuple(vars(tree).values())
+    if isinstance(tree, tuple):
+        for branch in tree:
+            yield from nodes_of(branch)
+
+
 def _statements(parts, until: tuple[str, ...]) -> tuple[tuple, "_Tag | None"]:
     """The statements up to a tag that starts with one of ``until``, and that tag."""
     body = []

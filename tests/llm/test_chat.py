@@ -11,7 +11,13 @@ from dockhour.__main__ import main
 from dockhour.jobs import all_jobs
 from dockhour.literals import literal_table
 from dockhour.llm import chat, jobs
-from dockhour.llm.template_compiler import BASE_BUDGET, Excerpt, compile_template, fold
+from dockhour.llm.template_compiler import (
+    BASE_BUDGET,
+    Excerpt,
+    compile_template,
+    fold,
+    renders_in_parts,
+)
 from dockhour.llm.template_syntax import Constant, Name, Output, TemplateError, parse_template
 from tests.building import parquet_records, rows_of
 
@@ -109,6 +115,7 @@ def test_text_without_a_loop_is_not_repeated_in_every_part():
     "source", ["{{ items[0] }}", "{{ items }}", "{% for m in items %}{% endfor %}" * 2]
 )
 def test_a_template_that_needs_the_whole_list_refuses_a_part(source):
+    assert not renders_in_parts(source, "items")
     with pytest.raises(TemplateError, match="part"):
         compile_template(source)(items=Excerpt(["b"], 1, 3))
 
@@ -153,6 +160,17 @@ def test_odd_and_long_conversations_are_read_back(spark, many_tasks, turns_per_p
     assert digests == [expected(*conversation) for conversation in conversations.items()]
 
 
+def test_a_template_that_looks_at_other_turns_works_on_long_conversations(spark):
+    template = (
+        "{% for m in messages %}"
+        "{{ messages[0].content ~ messages[loop.index0 - 1].content }}"
+        "{% endfor %}"
+    )
+    turns = literal_table(spark, [(1, n, "user", text) for n, text in enumerate("abcde")], TURNS)
+    (row,) = chat.format_conversations(turns, template, turns_per_part=2).collect()
+    assert row.text == "aeaaabacad"
+
+
 def test_no_turns_give_no_conversations(spark):
     assert rows_of(chat.read_back(chat.format_conversations(literal_table(spark, [], TURNS)))) == []
 
