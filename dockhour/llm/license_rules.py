@@ -9,23 +9,6 @@ from typing import NamedTuple
 # From the most to the least restrictive.
 CATEGORIES = ("noncommercial", "reserved", "copyleft", "unknown", "permissive", "public_domain")
 
-# Every known sentence holds one of these, so texts and sentences without any are passed over.
-CUES = (
-    "licen",
-    "copyright",
-    "rights",
-    "permission",
-    "redistribut",
-    "advertising",
-    "warrant",
-    "domain",
-    "gpl",
-    "commons",
-    "cc by",
-    "cc-by",
-    "cc0",
-)
-
 
 class Rule(NamedTuple):
     """Sentence identifiers that must follow each other; one that ends in ``?`` may be absent."""

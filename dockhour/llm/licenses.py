@@ -6,7 +6,7 @@ against ordered rules. Comment marks, line wraps and spelling therefore do not m
 missing or reordered clause does.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 from dockhour.functions.parsing import parsed_once
 from dockhour.llm import license_rules
 from dockhour.llm.corpus import whole_text
+from dockhour.llm.cues import cues_of
 from dockhour.llm.license_rules import CATEGORIES, NOTICE, Rule
 
 NO_LICENSE = "none"
 
 _SENTENCE_END = r"\.(?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*+\n"
 _PUNCTUATION = r"[^\p{L}\p{N}.]+|(?<!\d)\.|\.(?!\d)"
-_PLUS_AFTER_VERSION = r"(?<=\d)\+"
+_PLUS_AFTER_VERSION = r"\+(?<=\d\+)"
 _DENIAL = r"\b(?:not|never|no longer|isn t) (?:licensed|released|distributed|available) under"
+_DENIED = "denied"
 
 
 def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = license_rules.SENTENCES,
     rules: Sequence[Rule] = license_rules.RULES,
-    cues: Sequence[str] = license_rules.CUES,
 ) -> DataFrame:
     """Per row: ``doc_id``, its sorted ``licenses``, their strictest ``category``, ``sentence_ids``.
 
@@ -39,9 +40,9 @@ def scan_licenses(
     """
 
     def has_cue(text: Column) -> Column:
-        return F.exists(F.lit(list(cues)), text.contains)
+        return _may_match(text, sentences.values())
 
-    lowered = docs.select("doc_id", parsed_once(text=F.lower(whole_text())))
+    lowered = docs.select("doc_id", parsed_once(text=_respelled(whole_text())))
     legal = F.when(has_cue(F.col("text")), F.filter(F.split("text", _SENTENCE_END), has_cue))
     normalised = F.transform(F.coalesce(legal, F.array()), _normalised)
     identifiers = F.flatten(F.transform(normalised, lambda text: _identifiers(text, sentences)))
@@ -56,16 +57,34 @@ def scan_licenses(
     )
 
 
+def _respelled(text: Column) -> Column:
+    worded = F.regexp_replace(F.lower(text), _PLUS_AFTER_VERSION, " or later ")
+    return F.replace(worded, F.lit("licence"), F.lit("license"))
+
+
 def _normalised(sentence: Column) -> Column:
-    worded = F.regexp_replace(sentence, _PLUS_AFTER_VERSION, " or later ")
-    spaced = F.regexp_replace(F.regexp_replace(worded, _PUNCTUATION, " "), " {2,}", " ")
-    spelled = F.replace(F.trim(spaced), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(spelled, _DENIAL, "denied")
+    spaced = F.regexp_replace(F.regexp_replace(sentence, _PUNCTUATION, " "), " {2,}", " ")
+    return F.regexp_replace(F.trim(spaced), _DENIAL, _DENIED)
+
+
+def _may_match(text: Column, patterns: Iterable[str]) -> Column:
+    """False only where none of the patterns can match a respelled text once it is normalised.
+
+    Normalising joins no letters or digits, and the only word that it adds is ``_DENIED``.
+    """
+    cues = {"" if cue in _DENIED else cue for pattern in patterns for cue in cues_of(pattern)}
+    shortest = [cue for cue in sorted(cues) if not any(part in cue for part in cues - {cue})]
+    return F.exists(F.lit(sorted(shortest, key=len)), text.contains)
 
 
 def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """The known sentences in one sentence; a heading without a full stop can run into the next."""
-    places = F.array(*[F.regexp_instr(sentence, F.lit(rf"\b(?:{p})")) for p in sentences.values()])
+
+    def place(pattern: str) -> Column:
+        start = F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})"))
+        return F.when(_may_match(sentence, [pattern]), start).otherwise(0)
+
+    places = F.array(*map(place, sentences.values()))
     names = F.lit(list(sentences))
 
     def in_reading_order(found: Column) -> Column:

@@ -2,7 +2,11 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from dockhour.llm import license_rules, licenses
+from dockhour.llm.cues import cues_of
 from tests.llm.building import by_id, plan_text, prose, texts_table
 
 BSD = [
@@ -72,6 +76,18 @@ CASES = {
     comment(BSD[0], BSD[2], BSD[1]): (["Unknown"], "unknown"),
 }
 
+WITHOUT_LEGAL_WORDS = {
+    "Released under MIT.": (["MIT"], "permissive"),
+    "Released under ISC.": (["ISC"], "permissive"),
+    "Released under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Distributed under BSD-3-Clause.": (["BSD-3-Clause"], "permissive"),
+    "Distributed under MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "Available under EPL 2.0.": (["EPL"], "copyleft"),
+    "Text is available under the GFDL.": (["GFDL"], "copyleft"),
+    "Available under CC\n * BY-NC 4.0.": (["CC-BY-NC-4.0"], "noncommercial"),
+    "Licensed under MIT. Parts are distributed under MPL 2.0.": (["MIT", "MPL-2.0"], "copyleft"),
+}
+
 
 def test_sentence_sequences_name_their_licences(spark):
     scanned = licenses.scan_licenses(texts_table(spark, CASES))
@@ -82,6 +98,41 @@ def test_sentence_sequences_name_their_licences(spark):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_text(scanned))
 
 
+def test_grants_count_without_a_legal_word(spark):
+    rows = by_id(licenses.scan_licenses(texts_table(spark, WITHOUT_LEGAL_WORDS)))
+    assert [(row.licenses, row.category) for row in rows] == list(WITHOUT_LEGAL_WORDS.values())
+
+
+def test_own_sentences_are_found_whatever_their_words_and_groups(spark):
+    sentences = {"gift": "(take|have) it", "echo": r"(\w+) and \1"}
+    rules = [license_rules.Rule("Gift", "permissive", "gift echo")]
+    docs = texts_table(spark, ["Take it. Again and again."])
+    assert licenses.scan_licenses(docs, sentences, rules).first().licenses == ["Gift"]
+
+
+def test_passing_over_unknown_sentences_changes_no_result(spark, monkeypatch):
+    docs = texts_table(spark, [*CASES, *WITHOUT_LEGAL_WORDS])
+    filtered = by_id(licenses.scan_licenses(docs))
+    monkeypatch.setattr(licenses, "_may_match", lambda text, patterns: F.lit(True))
+    assert by_id(licenses.scan_licenses(docs)) == filtered
+
+
+@pytest.mark.parametrize(
+    "pattern, cues",
+    [
+        ("all rights reserved", {"reserved"}),
+        ("(?:mit|expat)(?: licensed)?", {"mit", "expat"}),
+        ("(?<=released )under|terms?", {"under", "term"}),
+        ("free(?:ware){0,1}", {"free"}),
+        (r"gpl|\d+", {"gpl", ""}),
+        ("(?i)MIT", {""}),
+        ("[a[b]cd]", {""}),
+    ],
+)
+def test_cues_are_only_what_a_match_cannot_do_without(pattern, cues):
+    assert cues_of(pattern) == cues
+
+
 def test_rules_use_only_known_sentences_and_categories():
     for rule in license_rules.RULES:
         assert set(rule.sentences.replace("?", "").split()) <= license_rules.SENTENCES.keys()
