@@ -2,8 +2,8 @@
 
 A credential has up to three parts: an access identifier, a secret and an endpoint. Some spellings
 give themselves away and are always reported. Others, such as a user name, a random-looking word or
-a URL, are weak: they are reported only where an interval join finds a complementary part nearby
-in the same scope. A scope is a paragraph, or a section of a configuration file.
+a URL, are weak: they are reported only where an interval join finds a complementary part
+elsewhere in the same scope. A scope is a paragraph, or a section of a configuration file.
 """
 
 from typing import NamedTuple
@@ -17,7 +17,6 @@ from dockhour.llm.joins import lookup_join
 from dockhour.storage import checkpoint
 
 IDENTIFIER, SECRET, ENDPOINT, BREAK = "identifier", "secret", "endpoint", "break"
-REACH = 200
 PLACEHOLDER = "[REDACTED]"
 
 
@@ -76,25 +75,25 @@ BASE_KINDS = ("assign", "access", "hex")
 _SPANS_TYPE = "array<struct<kind: string, role: string, start: long, end: long>>"
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans`` of ``kind``, ``role``, ``start`` and ``end``.
 
     Offsets count code points from 0 and exclude the end. Spans are ordered by start and then as
-    in ``KINDS``, and those of different kinds may overlap. Linked parts are at most ``reach``
-    code points apart. Null and empty texts have no spans, and long texts are scanned whole.
+    in ``KINDS``, and those of different kinds may overlap. Parts of one scope are linked
+    at any distance. Null and empty texts have no spans, and long texts are scanned whole.
     Repeated rows and null ids get a row each. Other columns are ignored, and an empty table
     gives no rows. Only offsets are shuffled, never a text or a secret.
     """
-    return _with_spans(docs.select(row_key(docs)), docs, reach).select("row_key.doc_id", "spans")
+    return _with_spans(docs.select(row_key(docs)), docs).select("row_key.doc_id", "spans")
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def redact_secrets(docs: DataFrame) -> DataFrame:
     """All rows and columns, with reported secrets and identifiers replaced by ``PLACEHOLDER``.
 
     Overlapping spans give one placeholder, and endpoints stay readable. ``n_chars``, if there is
     one, follows the new text. A row without findings, null text included, is left as it is.
     """
-    found = _with_spans(packed(docs), docs, reach)
+    found = _with_spans(packed(docs), docs)
     hidden = F.filter("spans", lambda span: span.role != ENDPOINT)
     marked = found.select("document", parsed_once(hidden=hidden))
     has_spans = F.size("hidden") > 0
@@ -132,10 +131,10 @@ def _between_spans() -> Column:
     return F.array_join(F.transform(uncovered, piece), PLACEHOLDER)
 
 
-def _with_spans(rows: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
+def _with_spans(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to ``rows`` the reported ``spans`` of the document with their ``row_key``."""
     parts = checkpoint(_located(_matches(docs)))
-    reported = parts.where(F.size(_of_kind("needs")) == 0).unionByName(_linked(parts, reach))
+    reported = parts.where(F.size(_of_kind("needs")) == 0).unionByName(_linked(parts))
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind_no", "end")))
     spans = F.transform(
         in_order,
@@ -194,22 +193,15 @@ def _located(matches: DataFrame) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a complementary part beside them, within ``reach`` and their scope.
+def _linked(parts: DataFrame) -> DataFrame:
+    """The weak parts that have a complementary part wholly before or after them in their scope.
 
-    Intervals are joined cell by cell, so a part meets only its neighbours however many parts
-    its document has.
+    The first end and the last start of a role decide that, so a part meets one row for each role
+    it needs, however many parts its scope has.
     """
-
-    def cells(margin: int) -> Column:
-        first, last = F.col("start") - margin, F.col("end") + margin
-        covered = F.sequence(F.floor(first / (reach + 1)), F.floor(last / (reach + 1)))
-        return F.explode(covered).alias("cell")
-
-    weak = parts.withColumn("role", F.explode(_of_kind("needs"))).select("*", cells(reach))
-    others = parts.select("*", _of_kind("role").alias("role"), cells(0))
-    keys = ("row_key", "scope", "role", "cell")
-    shared = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in keys]
-    gap = F.greatest(F.col("b.start") - F.col("a.end"), F.col("a.start") - F.col("b.end"))
-    met = weak.alias("a").join(others.alias("b"), [*shared, gap.between(0, reach)], "left_semi")
-    return met.select(parts.columns).distinct()
+    keys = ["row_key", "scope", "role"]
+    weak = parts.withColumn("role", F.explode(_of_kind("needs")))
+    by_role = parts.withColumn("role", _of_kind("role")).groupBy(keys)
+    extents = by_role.agg(F.min("end").alias("first_end"), F.max("start").alias("last_start"))
+    is_apart = (F.col("first_end") <= F.col("start")) | (F.col("last_start") >= F.col("end"))
+    return weak.join(extents, keys).where(is_apart).select(parts.columns).distinct()

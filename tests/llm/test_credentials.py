@@ -26,7 +26,7 @@ LINKS = {
     f"{ACCESS}\n \n{OPAQUE}": [("access", ACCESS)],
     f"{ACCESS}\n[other]\n{OPAQUE}": [("access", ACCESS)],
     f"{OPAQUE}{' ' * 200}{ACCESS}": [("opaque", OPAQUE), ("access", ACCESS)],
-    f"{OPAQUE}{' ' * 201}{ACCESS}": [("access", ACCESS)],
+    f"{OPAQUE}{' ' * 201}{ACCESS}": [("opaque", OPAQUE), ("access", ACCESS)],
     f"see https://example.org?{OPAQUE}": [],
     "😀 Server=db.example.org;Uid=bob;Pwd=a!b;": [
         ("endpoint", "Server=db.example.org"),
@@ -65,7 +65,7 @@ def test_base_spans_equal_plain_regular_expressions(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
 
 
-def test_weak_parts_need_a_complement_within_reach_and_scope(spark, nothing_is_small):
+def test_weak_parts_need_a_complement_within_their_scope(spark, nothing_is_small):
     rows = by_id(credentials.find_secrets(texts_table(spark, LINKS)))
     found = {
         text: [(span.kind, text[span.start : span.end]) for span in row.spans]
@@ -74,6 +74,20 @@ def test_weak_parts_need_a_complement_within_reach_and_scope(spark, nothing_is_s
     assert found == LINKS
 
 
+def test_parts_of_one_scope_are_linked_at_any_distance(spark):
+    settings = "RETRIES=3\n" * 5_000
+    block = f"AWS_ACCESS_{{}}\n{settings}AWS_SECRET_ACCESS_KEY={{}}"
+    cases = {
+        block.format(f"KEY_ID={ACCESS}", OPAQUE): block.format("[REDACTED]", "[REDACTED]"),
+        f"pwd=a!b\n{settings}host=db.example.org": f"[REDACTED]\n{settings}host=db.example.org",
+        f"{ACCESS}\n{settings}\n{OPAQUE}": f"[REDACTED]\n{settings}\n{OPAQUE}",
+        f"user={OPAQUE}\n{settings}": f"user={OPAQUE}\n{settings}",
+        f"user={OPAQUE}\n{settings}uid=bob": f"user=[REDACTED]\n{settings}[REDACTED]",
+    }
+    redacted = by_id(credentials.redact_secrets(texts_table(spark, cases)))
+    assert [row.text for row in redacted] == list(cases.values())
+
+
 def test_redaction_hides_each_run_of_spans_and_nothing_else(spark):
     cases = {
         None: None,
