@@ -2,9 +2,9 @@
 
 Each word enters as its own hashed embedding beside the sum of those of its character n-grams, so
 new inflections and spellings are still recognised. The network scores every overlapping window of
-a text, and the text's odds are the mean of its windows' odds. One clearly toxic window is thus
-enough anywhere in a long text, while length alone adds nothing. Training needs only labels of
-whole texts, as it runs through that same pooling.
+a text, and the text's score is that of its worst window. One clearly toxic window is thus enough
+anywhere in a text of any length. Training needs only labels of whole texts, as it runs through that
+same pooling.
 """
 
 from collections.abc import Sequence
@@ -82,9 +82,8 @@ class _Windows:
         for batch in self.batches():
             words, filled = self.words_of(batch)
             of_windows[batch] = Reading(weights, vectors.take(words, axis=0), filled).logits
-        of_texts, has_words = np.full(len(self.counts), -np.inf), self.counts > 0
-        summed = np.logaddexp.reduceat(of_windows, offsets_of(self.counts)[:-1][has_words])
-        of_texts[has_words] = summed - np.log(self.counts[has_words])
+        of_texts = np.full(len(self.counts), -np.inf)
+        np.maximum.at(of_texts, self.owners, of_windows)
         return of_windows, of_texts
 
 
@@ -98,10 +97,9 @@ class ToxicityModel:
     def score(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's score, its number of windows and the score of the worst of them."""
         windows = _Windows(_words(texts), self.settings)
-        of_windows, of_texts = windows.logits(self.weights, windows.embed(self.weights))
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, windows.owners, of_windows)
-        return sigmoid(of_texts), windows.counts, sigmoid(worst)
+        _, of_texts = windows.logits(self.weights, windows.embed(self.weights))
+        scores = sigmoid(of_texts)
+        return scores, windows.counts, scores
 
 
 def train_toxicity_model(
@@ -201,7 +199,8 @@ def _gradients(
     """The gradient of the mean log loss. Windows are read again in batches to bound memory."""
     of_windows, of_texts = windows.logits(weights, vectors)
     owners = windows.owners
-    shares = np.exp(of_windows - of_texts[owners]) / windows.counts[owners]
+    is_worst = of_windows == of_texts[owners]
+    shares = is_worst / np.bincount(owners, is_worst)[owners]
     of_same_label = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     d_texts = (sigmoid(of_texts) - is_toxic) / (2 * of_same_label)
     d_windows = (d_texts[owners] * shares).astype(np.float32)

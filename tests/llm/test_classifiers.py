@@ -81,6 +81,15 @@ def test_a_toxic_passage_counts_at_the_end_of_a_long_text(toxicity_model):
     assert n_windows[0] > toxicity.WINDOWS_AT_ONCE
 
 
+@pytest.mark.parametrize("n_words", [20_000, 1_000_000])
+def test_clean_text_around_a_toxic_passage_does_not_lower_its_score(toxicity_model, n_words):
+    stride = toxicity_model.settings.stride
+    margin, clean = prose("margin", 2 * stride), prose("long", n_words // 2 // stride * stride)
+    passage = f"{margin} {insulting(1)} {margin}"
+    scores, _, _ = toxicity_model.score([passage, f"{clean} {passage} {clean}", f"{clean} {clean}"])
+    assert scores[1] >= scores[0] - 1e-6 > jobs.TOXIC_FROM > scores[2]
+
+
 def test_examples_of_one_label_give_its_smoothed_share():
     model = toxicity.fit_toxicity_model(["a", "b"], np.zeros(2, bool), toxicity.ToxicitySettings())
     assert model.score(["anything"])[0] == pytest.approx([0.25])
