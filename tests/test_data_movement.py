@@ -6,7 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from dockhour.plans import deliveries
+from dockhour.plans import deliveries, gold, sizing
+from dockhour.plans.inputs import Inputs
+from dockhour.sql_statements import sql_for
+from tests.comparison import assert_same_table, run_sql
+
+SIZED_JOBS = [
+    gold.gold_dedup_within_months,
+    gold.gold_dedup_avg_max,
+]
 
 
 @pytest.fixture
@@ -30,3 +38,22 @@ def test_stored_months_are_rewritten_without_a_shuffle(spark, odd_dir, configure
     assert "REBALANCE" not in first_load
     assert "SortMergeJoin" not in staging
     assert "Exchange" not in publishing
+
+
+@pytest.mark.parametrize("job", SIZED_JOBS)
+def test_a_large_table_gets_more_tasks_than_cores(spark, odd_dir, configure, monkeypatch, job):
+    cores, read, n_tasks = spark.sparkContext.defaultParallelism, Inputs.hours, []
+    size = Path(odd_dir, "station_hours.parquet").stat().st_size
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", size // (3 * cores))
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+
+    def counted(inputs):
+        n_tasks.append(read(inputs).rdd.getNumPartitions())
+        return read(inputs)
+
+    monkeypatch.setattr(Inputs, "hours", counted)
+    settings = spark.conf.getAll
+    assert_same_table(job(spark, odd_dir), run_sql(sql_for(job), odd_dir))
+    assert min(n_tasks) >= 3 * cores
+    assert spark.conf.getAll == settings
