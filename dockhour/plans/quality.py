@@ -7,6 +7,7 @@ from dockhour.operators.cleaning import drop_incomplete
 from dockhour.operators.coverage import stage_profile
 from dockhour.operators.enrich import calendar_features, join_holiday_scopes, join_weather
 from dockhour.plans.inputs import Inputs
+from dockhour.plans.sizing import sized_to_hours
 from dockhour.schemas import KEY, MEASURES, WEATHER
 from dockhour.sources.sinks import Outputs
 
@@ -19,6 +20,7 @@ def _hours_with_holidays(inputs: Inputs) -> DataFrame:
     return join_holiday_scopes(calendar_features(inputs.hours()), inputs.holidays())
 
 
+@sized_to_hours
 def duplicate_key_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from dockhour.plans import deliveries, gold, sizing
+from dockhour.plans import deliveries, gold, quality, sizing
 from dockhour.plans.inputs import Inputs
 from dockhour.sql_statements import sql_for
 from tests.comparison import assert_same_table, run_sql
@@ -14,6 +14,8 @@ from tests.comparison import assert_same_table, run_sql
 SIZED_JOBS = [
     gold.gold_dedup_within_months,
     gold.gold_dedup_avg_max,
+    gold.gold_dedup_and_relag,
+    quality.duplicate_key_report,
 ]
 
 
