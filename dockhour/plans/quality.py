@@ -10,6 +10,7 @@ from dockhour.plans.inputs import Inputs
 from dockhour.plans.sizing import sized_to_hours
 from dockhour.schemas import KEY, MEASURES, WEATHER
 from dockhour.sources.sinks import Outputs
+from dockhour.storage import checkpoint
 
 
 def _hours_with_weather(inputs: Inputs) -> DataFrame:
@@ -35,9 +36,10 @@ def time_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.range_audit(inputs.hours(), inputs.period)
 
 
+@sized_to_hours
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows de-duplication removes inside the monthly files and across them."""
-    return quality.duplicate_audit(drop_incomplete(Inputs(spark, data_dir).hours()))
+    return checkpoint(quality.duplicate_audit(drop_incomplete(Inputs(spark, data_dir).hours())))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

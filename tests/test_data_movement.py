@@ -16,6 +16,7 @@ SIZED_JOBS = [
     gold.gold_dedup_avg_max,
     gold.gold_dedup_and_relag,
     quality.duplicate_key_report,
+    quality.dedup_audit,
 ]
 
 
