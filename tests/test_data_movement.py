@@ -17,6 +17,7 @@ SIZED_JOBS = [
     gold.gold_dedup_and_relag,
     quality.duplicate_key_report,
     quality.dedup_audit,
+    gold.gold_plus_build,
 ]
 
 
@@ -60,3 +61,8 @@ def test_a_large_table_gets_more_tasks_than_cores(spark, odd_dir, configure, mon
     assert_same_table(job(spark, odd_dir), run_sql(sql_for(job), odd_dir))
     assert min(n_tasks) >= 3 * cores
     assert spark.conf.getAll == settings
+
+
+def test_holidays_are_added_to_stored_months_in_place(spark, odd_dir, writes):
+    gold.gold_plus_build(spark, odd_dir)
+    assert not re.search(r"Exchange \w+\((event_month|station_id)", dict(writes)["gold_plus"])
