@@ -29,11 +29,22 @@ def station_directory(information: DataFrame) -> DataFrame:
     )
 
 
-def check_against_capacity(status: DataFrame, information: DataFrame) -> DataFrame:
-    """Per station, compare bike counts with the largest capacity published in the same fetch."""
-    listed = drop_incomplete(information, [STATION])
-    capacities = listed.groupBy("fetch", STATION).agg(F.max("capacity").alias("capacity"))
-    readings = drop_incomplete(status, [STATION]).join(capacities, ["fetch", STATION], "left")
+def check_against_capacity(
+    status: DataFrame, information: DataFrame, n_tasks: int | None = None
+) -> DataFrame:
+    """Per station, compare bike counts with the largest capacity published in the same fetch.
+
+    Both sides grow with the fetches, however small their files look, so neither is broadcast.
+    They are matched in ``n_tasks`` tasks, or in as many as Spark chooses.
+    """
+    listing = ["fetch", STATION]
+
+    def spread(rows: DataFrame) -> DataFrame:
+        named = drop_incomplete(rows, [STATION])
+        return named.repartition(n_tasks, *listing) if n_tasks else named
+
+    capacities = spread(information).groupBy(*listing).agg(F.max("capacity").alias("capacity"))
+    readings = spread(status).join(capacities.hint("merge"), listing, "left")
     bikes, capacity = F.col("num_bikes_available"), F.col("capacity")
     return readings.groupBy(STATION).agg(
         F.count("*").alias("n_readings"),

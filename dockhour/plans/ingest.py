@@ -22,6 +22,8 @@ from dockhour.sources.upsert import UpsertTable
 # The sensor sites that serve the city.
 CITY_SITES = ("X2", "X4", "X8", "D5")
 
+JSON_BYTES_PER_TASK = 64 * 2**20
+
 
 def _replace_files(out: Outputs, name: str, rows: DataFrame, files: DataFrame) -> DataFrame:
     """Store ``rows`` in place of whatever the table holds for ``files``, and return the table."""
@@ -107,9 +109,13 @@ def snapshot_station_directory(
 
 def snapshot_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per station the live bike counts that its published capacity cannot explain."""
-    files = Inputs(spark, data_dir).documents("feed_snapshots")
+    inputs = Inputs(spark, data_dir)
+    files = inputs.documents("feed_snapshots")
+    # Snapshots repeat each other, so their stored size says little about the rows that they hold.
+    (text_bytes,) = inputs.table("feed_snapshots").agg(F.sum(F.octet_length("json_text"))).first()
+    n_tasks = max(spark.sparkContext.defaultParallelism, (text_bytes or 0) // JSON_BYTES_PER_TASK)
     return check_against_capacity(
-        _listed_stations(files, "status"), _listed_stations(files, "information")
+        _listed_stations(files, "status"), _listed_stations(files, "information"), n_tasks
     )
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from dockhour.plans import deliveries, gold, quality, sizing
+from dockhour.plans import deliveries, gold, ingest, quality, sizing
 from dockhour.plans.inputs import Inputs
 from dockhour.sql_statements import sql_for
 from tests.comparison import assert_same_table, run_sql
@@ -66,3 +66,16 @@ def test_a_large_table_gets_more_tasks_than_cores(spark, odd_dir, configure, mon
 def test_holidays_are_added_to_stored_months_in_place(spark, odd_dir, writes):
     gold.gold_plus_build(spark, odd_dir)
     assert not re.search(r"Exchange \w+\((event_month|station_id)", dict(writes)["gold_plus"])
+
+
+def test_capacities_are_matched_in_tasks_that_follow_the_text(spark, odd_dir, monkeypatch, capsys):
+    job, cores = ingest.snapshot_capacity_check, spark.sparkContext.defaultParallelism
+    files = Inputs(spark, odd_dir).table("feed_snapshots").collect()
+    size = sum(len(file.json_text or "") for file in files)
+    monkeypatch.setattr(ingest, "JSON_BYTES_PER_TASK", size // (3 * cores))
+    checked = job(spark, odd_dir)
+    assert_same_table(checked, run_sql(sql_for(job), odd_dir))
+    checked.explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan
+    assert min(map(int, re.findall(r"hashpartitioning\(fetch.*?, (\d+)\)", plan))) >= 3 * cores
