@@ -13,7 +13,7 @@ _SHARED_TABLES = Path(__file__).parent / "plans" / "sql" / "shared_tables.sql"
 
 def sql_for(job: Callable) -> str | None:
     """The complete statement for ``job``; ``None`` if SQL cannot state its result."""
-    own = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    own = Path(inspect.getfile(inspect.unwrap(job))).parent / "sql" / f"{job.__name__}.sql"
     if not own.exists():
         return None
     shared = _SHARED_TABLES.read_text(encoding="utf-8")

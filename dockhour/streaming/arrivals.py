@@ -64,19 +64,21 @@ def merge_stream(
     part: str,
     prepare: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
+    rebalance: bool = True,
 ) -> DataFrame:
     """Fold each batch into a stored table exactly once, and return the table.
 
     ``prepare`` gives a batch's rows their ``part`` and a form that can be combined. ``combine``
     gets them together with the stored rows of those parts and gives one row per key. The table
     is the only state, so a row may arrive however late without a state store that never shrinks.
+    Turn ``rebalance`` off if ``combine`` leaves its rows grouped by ``part``.
     """
     spark = stream.sparkSession
     schema = combine(prepare(empty_table(spark, stream.schema))).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = prepare(batch)
-        UpsertTable(batch.sparkSession, table_dir, schema, part).merge(
+        UpsertTable(batch.sparkSession, table_dir, schema, part, rebalance=rebalance).merge(
             f"batch-{batch_id}",
             touched=arrived,
             combine=lambda stored: combine(stored.select(arrived.columns).union(arrived)),

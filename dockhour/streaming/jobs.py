@@ -15,6 +15,7 @@ from dockhour.operators.quality import faults_per_arrival_day
 from dockhour.operators.rollup import valid_reports
 from dockhour.operators.stations import latest_status
 from dockhour.plans.inputs import Inputs
+from dockhour.plans.sizing import sized_to_hours
 from dockhour.schemas import EVENT_MONTH, HOUR, KEY, MEASURES, STATION, WEATHER
 from dockhour.sources.landing import LANDED_TABLES, load_fetch_notes, watch_landing
 from dockhour.sources.sinks import Outputs
@@ -111,6 +112,7 @@ def stream_latest_station_status(
     return stored.drop("bucket")
 
 
+@sized_to_hours
 def stream_gold_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -127,6 +129,7 @@ def stream_gold_upsert(
         EVENT_MONTH,
         prepare=totals.station_hour_sums,
         combine=lambda sums: join_weather(totals.weighted_means(sums), weather),
+        rebalance=False,
     )
     return stored.select(*KEY, *MEASURES, "n_merged", *WEATHER)
 

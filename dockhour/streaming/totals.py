@@ -50,8 +50,12 @@ def station_hour_sums(hours: DataFrame) -> DataFrame:
 
 
 def weighted_means(sums: DataFrame) -> DataFrame:
-    """Means weighted by report counts per station and hour from ``station_hour_sums``."""
-    return _add_up(sums, KEY).withColumns({mean: weighted_mean(mean) for mean in MEANS})
+    """Means weighted by report counts per station and hour from ``station_hour_sums``.
+
+    The rows are grouped by month while they hold only sums, before means and context widen them.
+    """
+    hours = _add_up(sums, KEY).hint("rebalance", EVENT_MONTH)
+    return hours.withColumns({mean: weighted_mean(mean) for mean in MEANS})
 
 
 def error_sums(judged: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from dockhour.plans import deliveries, gold, ingest, quality, sizing
 from dockhour.plans.inputs import Inputs
 from dockhour.sql_statements import sql_for
+from dockhour.streaming.jobs import stream_gold_upsert
 from tests.comparison import assert_same_table, run_sql
 
 SIZED_JOBS = [
@@ -79,3 +80,9 @@ def test_capacities_are_matched_in_tasks_that_follow_the_text(spark, odd_dir, mo
     plan = capsys.readouterr().out
     assert "Broadcast" not in plan
     assert min(map(int, re.findall(r"hashpartitioning\(fetch.*?, (\d+)\)", plan))) >= 3 * cores
+
+
+def test_streamed_hours_get_their_weather_after_the_last_shuffle(spark, odd_dir, writes):
+    stream_gold_upsert(spark, odd_dir)
+    plan = dict(writes)["live_gold"]
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(event_month")
