@@ -14,6 +14,7 @@ from dockhour.operators.series import add_history, add_history_of_any_length, ad
 from dockhour.operators.splits import sides, split_at_time
 from dockhour.operators.views import bi_view, ml_features, with_dashboard_flags
 from dockhour.plans.inputs import Inputs
+from dockhour.plans.sizing import sized_to_hours
 from dockhour.schemas import BIKES, HISTORY, HOUR, KEY, MEASURES, TARGET, WEATHER
 from dockhour.sources.monthly import read_layer
 from dockhour.sources.sinks import Outputs
@@ -29,6 +30,7 @@ def _stored_panel(spark: SparkSession, gold_dir: str) -> DataFrame:
     return gold
 
 
+@sized_to_hours
 def bi_view_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def bi_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bi_totals(rows)
 
 
+@sized_to_hours
 def reliable_station_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -65,6 +68,7 @@ def reliable_station_views(
     return flagged
 
 
+@sized_to_hours
 def ml_features_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, gold_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from dockhour.plans import deliveries, gold, ingest, quality, sizing
+from dockhour.plans import deliveries, gold, ingest, quality, sizing, views
 from dockhour.plans.inputs import Inputs
 from dockhour.sql_statements import sql_for
 from dockhour.streaming.jobs import stream_gold_upsert
@@ -19,6 +19,9 @@ SIZED_JOBS = [
     quality.duplicate_key_report,
     quality.dedup_audit,
     gold.gold_plus_build,
+    gold.gold_dedup_keep_first,
+    gold.gold_finalize,
+    views.ml_features_build,
 ]
 
 
