@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +134,16 @@ def test_the_next_hour_is_forecast_as_it_will_be_scored(spark, data_dir, warehou
         assert_same_table(own, scored.select(own.columns))
 
 
+def test_both_issuing_models_learn_from_one_training_table(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "FULL_BOOSTING", SHORT_BOOSTING)
+    with patch.object(Inputs, "features", autospec=True, side_effect=Inputs.features) as builds:
+        issued = training.next_hour_forecasts_issue(spark, data_dir, tmp_path)
+    assert builds.call_count == 1
+    assert rows_of(issued, "model_name") == [("boosted",)] * 2 + [("ridge",)] * 2
+    for name in ("ridge_metrics", "ridge_segment_errors", "boosted_metrics"):
+        assert csv_records(tmp_path / f"{name}.csv")
+
+
 @pytest.mark.parametrize(
     ("job", "layers"),
     [
