@@ -13,6 +13,7 @@ from dockhour.forecast.scoring import predict, score_recent
 from dockhour.plans import deliveries, gold, refresh, training, views
 from dockhour.plans.inputs import Inputs
 from dockhour.schemas import EVENT_MONTH, HOUR, KEY, MEASURES, PREDICTION
+from dockhour.sources import upsert
 from dockhour.sources.sinks import Outputs
 from dockhour.sql_statements import sql_for
 from tests.building import csv_records, data_files, hour, hourly_row, report, rows_of, write_tables
@@ -165,3 +166,23 @@ def test_a_layer_with_a_key_twice_is_refused(spark, data_dir, tmp_path):
     out.monthly("gold_hourly", inputs.panel().union(inputs.panel().limit(1)))
     with pytest.raises(DataQualityError, match="more than once"):
         deliveries.update_views(inputs, out)
+
+
+def test_views_of_all_months_need_no_search_and_no_shuffle_by_station_and_month(
+    spark, data_dir, tmp_path, configure, capsys, monkeypatch
+):
+    inputs, out, write = Inputs(spark, data_dir), Outputs(spark, tmp_path), upsert.write_parquet
+    deliveries.open_hourly_table(out.path(deliveries.HOURLY_TABLE), inputs.panel())
+
+    def explained(rows, *how):
+        rows.explain()
+        write(rows, *how)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(upsert, "write_parquet", explained)
+    with stop_at_call(deliveries, "months_within_reach", 1):
+        deliveries.update_views(inputs, out)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in join for join in joins)
+    expected = run_sql(sql_for(views.ml_features_build), data_dir)
+    assert_same_table(stored(spark, tmp_path / "ml_features"), expected)
